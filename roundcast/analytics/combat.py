@@ -47,8 +47,9 @@ def trade_kills(deaths: DataFrame, max_delay: int = FIVE_SECONDS) -> DataFrame:
 
 def death_isolation(deaths: DataFrame, ticks: DataFrame, near: float = SUPPORT_RANGE) -> DataFrame:
     """For each victim: living team-mates, how many were ``near``, and who was nearest."""
-    on_field = ticks.where(F.col("team_num").isin(*game.TEAMS) & game.has_position())
-    # One struct keeps both uses below identical up to the shuffle, so the states are read once.
+    # Both uses of the states below must filter them alike, or they would not share one scan.
+    is_player = F.col("steamid").isNotNull() & F.col("team_num").isin(*game.TEAMS)
+    on_field = ticks.where(is_player & game.has_position())
     body = F.struct("is_alive", *game.AXES).alias("body")
     states = at_moments(on_field.select(*MOMENT, "team_num", "steamid", body), deaths).distinct()
     team = [*MOMENT, "team_num"]

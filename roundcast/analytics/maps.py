@@ -11,6 +11,7 @@ from roundcast.extraction.plants import coded_plants
 from roundcast.extraction.rounds import in_rounds, is_decided, played_rounds
 from roundcast.extraction.state import side_strength
 from roundcast.functions import game
+from roundcast.operators.ordered import tick_block
 from roundcast.operators.temporal import MOMENT, at_moments
 from roundcast.sources.tables import Telemetry
 
@@ -136,11 +137,12 @@ def place_control(telemetry: Telemetry) -> DataFrame:
         F.col("is_alive") & F.col("team_num").isin(*game.TEAMS) & (place != "")
     ).select(*MOMENT, "steamid", place.alias("place"), game.side_name("team_num").alias("side"))
     won = (F.col("winner") == F.col("side")).alias("won")
+    # Repeated states are dropped by a set of ticks, which a block's length keeps small.
     visits = (
         in_rounds(samples, rounds)
         .where(is_decided())
-        .groupBy("match_id", "round", "place", "side", "steamid", won)
-        .agg(F.count_distinct("tick").alias("samples"))
+        .groupBy("match_id", "round", "place", "side", "steamid", won, tick_block())
+        .agg(F.size(F.collect_set("tick")).alias("samples"))
     )
     return (
         _with_map(visits, telemetry.headers)

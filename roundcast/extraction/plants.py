@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roundcast.extraction.rounds import in_rounds, played_rounds, round_spans
 from roundcast.extraction.state import agreed_clock, round_clock
 from roundcast.functions import game
-from roundcast.operators.temporal import MOMENT, as_of_join, at_moments
+from roundcast.operators.temporal import MOMENT, as_of_candidates, as_of_join, at_moments
 from roundcast.sources.tables import Telemetry
 
 
@@ -41,9 +41,9 @@ def locate_plants(plants: DataFrame, ticks: DataFrame) -> DataFrame:
         ticks.where(game.has_position())
         .withColumns({"user_steamid": F.col("steamid"), "state_tick": F.col("tick")})
         .select(*planter, "tick", *found)
-        .join(plants, planter, "left_semi")
     )
-    located = as_of_join(plants.select(*planter, "tick"), positions, planter)
+    candidates = as_of_candidates(plants, positions, planter)
+    located = as_of_join(plants.select(*planter, "tick"), candidates, planter)
     return located.select(*MOMENT, "user_steamid", *found)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.functions.game import SIDES, t_won
-from roundcast.operators.temporal import count_up_to, with_covering_span
+from roundcast.operators.temporal import count_up_to, join_spans
 
 
 def latest_starts(starts: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def is_decided() -> Column:
 
 def in_rounds(events: DataFrame, rounds: DataFrame, prefer: str = "round") -> DataFrame:
     """The events that lie inside a round, with that round's columns."""
-    return with_covering_span(events, rounds, prefer).where(F.col("round").isNotNull())
+    return join_spans(events, rounds, prefer)
 
 
 def match_bounds(starts: DataFrame, ends: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def assign_death_rounds(deaths: DataFrame, starts: DataFrame, ends: DataFrame) -
         .otherwise("kill")
     )
     copied = ["match_id", "tick", "attacker_name", "user_name"]
-    placed = with_covering_span(deaths.select(*copied), round_spans(starts, ends), prefer="seq")
+    placed = join_spans(deaths.select(*copied), round_spans(starts, ends), "seq", "left")
     return placed.join(match_bounds(starts, ends), "match_id", "left").select(
         *copied, "round", "winner", "reason", t_won().alias("t_won_round"), status.alias("status")
     )

@@ -44,9 +44,12 @@ def alive_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def is_alive_on(team: int) -> Column:
-    """Whether a player state is that of a living player of the team."""
-    return F.col("is_alive") & (F.col("team_num") == team)
+def living_players(team: int) -> Column:
+    """An aggregate over one tick of a match: the distinct ids of a team's living players.
+
+    The set is no larger than a game server, and it absorbs repeated rows before the shuffle.
+    """
+    return F.collect_set(F.when(F.col("is_alive") & (F.col("team_num") == team), F.col("steamid")))
 
 
 def side_strength(ticks: DataFrame) -> DataFrame:
@@ -55,16 +58,13 @@ def side_strength(ticks: DataFrame) -> DataFrame:
     ``t_alive`` and ``ct_alive`` count the living players, and ``t_player`` and ``ct_player`` name
     one of them. ``clock`` is as in `agreed_clock`.
     """
-    reading = F.when(is_live(), elapsed_seconds()).alias("elapsed")
-    players = ticks.select(*MOMENT, "steamid", "team_num", "is_alive", reading).distinct()
-    t_player = F.when(is_alive_on(T_TEAM), F.col("steamid"))
-    ct_player = F.when(is_alive_on(CT_TEAM), F.col("steamid"))
-    return players.groupBy(*MOMENT).agg(
-        F.count(t_player).alias("t_alive"),
-        F.count(ct_player).alias("ct_alive"),
-        F.min(t_player).alias("t_player"),
-        F.min(ct_player).alias("ct_player"),
-        whole_seconds(F.min("elapsed")).alias("clock"),
+    t_players, ct_players = living_players(T_TEAM), living_players(CT_TEAM)
+    return ticks.groupBy(*MOMENT).agg(
+        F.size(t_players).cast("bigint").alias("t_alive"),
+        F.size(ct_players).cast("bigint").alias("ct_alive"),
+        F.array_min(t_players).alias("t_player"),
+        F.array_min(ct_players).alias("ct_player"),
+        whole_seconds(F.min(F.when(is_live(), elapsed_seconds()))).alias("clock"),
     )
 
 

@@ -63,6 +63,11 @@ class TreeParameters:
         depth_for_leaves = math.ceil(math.log2(self.num_leaves))
         return min(self.max_depth, depth_for_leaves) if self.max_depth > 0 else depth_for_leaves
 
+    @property
+    def n_passes(self) -> int:
+        """The cost of a fit: at most one pass over the rows per level of each tree."""
+        return self.n_estimators * self.depth
+
     def estimator(self, n_rows: int) -> GBTClassifier:
         """The MLlib estimator for a training set of this size.
 

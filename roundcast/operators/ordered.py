@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from roundcast.sources.scratch import checkpoint
 
 BLOCK = "_block"
-# 8,192 ticks are about two minutes of play: a round or two.
-TICK_BLOCK_BITS = 13
+# About two minutes of play: a round or two.
+TICKS_PER_BLOCK = 8192
 
 
-def tick_block(tick: Column | str = "tick", bits: int = TICK_BLOCK_BITS) -> Column:
-    """The stretch of a match that a tick lies in."""
-    return F.shiftright(tick, bits)
+def tick_block() -> Column:
+    """The stretch of a match that a row's ``tick`` lies in."""
+    return F.expr(f"tick div {TICKS_PER_BLOCK}")
 
 
 def with_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -11,17 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.operators.ordered import (
-    TICK_BLOCK_BITS,
+    BLOCK,
+    TICKS_PER_BLOCK,
     tick_block,
     with_previous,
     with_running_sums,
 )
 
 MOMENT = ["match_id", "tick"]
-# A span over more blocks than this (a day and a half) comes from a corrupt tick. It is looked up
-# in one block that takes in the whole match, so that it cannot blow up the index.
-MAX_BLOCKS_PER_SPAN = 1024
-_WHOLE_MATCH_BITS = 63
+# The blocks of the span index keep their length for about this many blocks, a day and a half.
+_EVEN_BLOCKS = 1024
 
 
 def at_moments(rows: DataFrame, *events: DataFrame) -> DataFrame:
@@ -32,48 +31,78 @@ def at_moments(rows: DataFrame, *events: DataFrame) -> DataFrame:
     return rows.join(moments, MOMENT, "left_semi")
 
 
-def _with_nearby_spans(points: DataFrame, spans: DataFrame, bits: int, name: str) -> DataFrame:
-    """Give each point an array of the spans that reach into its block.
+def _index_block(tick: str) -> Column:
+    """A tick's block in the span index.
 
-    Of the spans that cover the same part of a block, only the preferred one is listed.
+    Far beyond the length of any match the blocks grow geometrically, so that a span with a
+    corrupt tick lies in 30,000 of them at most.
     """
-    start, end = F.col("span.start_tick"), F.col("span.end_tick")
-    first, last = tick_block(start, bits), tick_block(end, bits)
-    index = (
-        spans.withColumn("_block", F.explode(F.sequence(first, last)))
+    even_stretch = _EVEN_BLOCKS * TICKS_PER_BLOCK
+    return F.expr(f"floor({_EVEN_BLOCKS} * log1p(greatest({tick}, 0) / {even_stretch}))")
+
+
+def _span_index(spans: DataFrame, prefer: str) -> DataFrame:
+    """Each block's timeline as disjoint pieces ``(_after, _until]`` with their preferred span."""
+    columns = [prefer, *(name for name in spans.columns if name not in ("match_id", prefer))]
+    first, last = _index_block("start_tick"), _index_block("end_tick")
+    # Of the spans that cover the same part of a block only one can win, so few reach its array.
+    by_block = (
+        spans.where(F.col("start_tick") < F.col("end_tick"))
+        .withColumn(BLOCK, F.explode(F.sequence(first, last)))
         .groupBy(
             "match_id",
-            "_block",
-            F.when(first == F.col("_block"), start),
-            F.when(last == F.col("_block"), end),
+            BLOCK,
+            F.when(first == F.col(BLOCK), F.col("start_tick")),
+            F.when(last == F.col(BLOCK), F.col("end_tick")),
+        )
+        .agg(F.min(F.struct(*columns)).alias("span"))
+        .groupBy("match_id", BLOCK)
+        .agg(F.collect_list("span").alias("spans"))
+    )
+    cuts = F.sort_array(F.array_union("spans.start_tick", "spans.end_tick"))
+    covering = "filter(spans, span -> span.start_tick < _until AND _until <= span.end_tick)"
+    return (
+        by_block.withColumn("cuts", cuts)
+        .select("*", F.posexplode("cuts").alias("n", "_until"))
+        .selectExpr(
+            "match_id AS _match_id",
+            BLOCK,
+            "get(cuts, n - 1) AS _after",
+            "_until",
+            f"explode(slice(sort_array({covering}), 1, 1)) AS _span",
         )
-        .agg(F.min("span").alias("span"))
-        .groupBy("match_id", "_block")
-        .agg(F.collect_list("span").alias(name))
     )
-    located = points.withColumn("_block", tick_block("tick", bits))
-    return located.join(index, ["match_id", "_block"], "left").drop("_block")
 
 
-def with_covering_span(points: DataFrame, spans: DataFrame, prefer: str) -> DataFrame:
-    """Add the columns of the span that covers each point's tick; null where none does.
+def join_spans(points: DataFrame, spans: DataFrame, prefer: str, how: str = "inner") -> DataFrame:
+    """Join each point, 'inner' or 'left', to the span that covers its tick.
 
-    Where spans overlap, the one with the lowest ``prefer`` wins. Points are neither dropped nor
-    multiplied.
+    Where spans overlap, the one with the lowest ``prefer`` wins. Overlaps are settled on the
+    spans alone, so the points go through one plain join and are never multiplied.
     """
-    columns = [prefer, *(name for name in spans.columns if name not in ("match_id", prefer))]
-    packed = spans.where(F.col("start_tick") < F.col("end_tick")).select(
-        "match_id", F.struct(*columns).alias("span")
+    is_inside = (
+        (F.col("match_id") == F.col("_match_id"))
+        & (_index_block("tick") == F.col(BLOCK))
+        & (F.col("_after") < F.col("tick"))
+        & (F.col("tick") <= F.col("_until"))
     )
-    is_long = tick_block("span.end_tick") - tick_block("span.start_tick") >= MAX_BLOCKS_PER_SPAN
-    located = _with_nearby_spans(points, packed.where(~is_long), TICK_BLOCK_BITS, "_short")
-    located = _with_nearby_spans(located, packed.where(is_long), _WHOLE_MATCH_BITS, "_long")
+    return points.join(_span_index(spans, prefer), is_inside, how).select(*points.columns, "_span.*")
+
 
-    def covers(span: Column) -> Column:
-        return (span["start_tick"] < F.col("tick")) & (F.col("tick") <= span["end_tick"])
+def as_of_candidates(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few distinct rows of a large ``right`` table that `as_of_join` could pick.
 
-    best = F.least(*(F.array_min(F.filter(name, covers)) for name in ("_short", "_long")))
-    return located.select(*points.columns, F.inline_outer(F.array(best)))
+    Those are the rows in the same block as a left row, and the last row of every other block.
+    """
+    cell = [*keys, BLOCK]
+    asked = left.select(*keys, tick_block().alias(BLOCK), F.lit(True).alias("_asked")).distinct()
+    return (
+        right.withColumn(BLOCK, tick_block())
+        .join(asked, cell, "left")
+        .groupBy(*cell, F.when(F.col("_asked"), F.col("tick")))
+        .agg(F.max_by(F.struct(*right.columns), "tick").alias("_row"))
+        .select("_row.*")
+    )
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from roundcast.streaming.feeds import replay_table
 
 def stream_match_features(spark: SparkSession, folder: str) -> DataFrame:
     """Kill features, extracted as each finished recording is announced by its header."""
-    headers, telemetry = replay_table(spark, folder, "demo_headers"), Telemetry.read(spark, folder)
-    return matches.follow_features(headers, telemetry, new_folder(spark, "features")).result()
+    headers, path = replay_table(spark, folder, "demo_headers"), new_folder(spark, "features")
+    at_rest = Telemetry.read(spark, folder)
+    return matches.follow_features(headers, lambda: at_rest, path).result()
 
 
 def stream_alive_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partitions of a join even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables bucketed by match can be joined on match and tick without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs checkpoint every step; let Spark drop the steps that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is ever too late for the streams, so their state belongs on disk, not on the heap.

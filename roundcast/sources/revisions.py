@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from roundcast.sources import files
 
 _REVISION_IN_PATH = r"-(\d+)-[0-9a-f]{32}/[^/]+$"
+_KEY_MARK = "is_revision_key"
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class RevisionTable:
     job that stops half-way leaves a folder that readers ignore, and nothing is ever rewritten.
 
     With a ``key``, a revision's rows replace all earlier rows with the same key. Without one they
-    are appended. ``schema`` is only needed to read a table that may still be empty.
+    are appended. Writers give the key and the ``schema``; readers use `open`.
     """
 
     spark: SparkSession
@@ -31,6 +32,12 @@ class RevisionTable:
     key: Sequence[str] = ()
     schema: StructType | str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "RevisionTable":
+        """An existing table, with the key and schema that it was written with."""
+        schema = cls(spark, path).read().schema
+        return cls(spark, path, [field.name for field in schema if _KEY_MARK in field.metadata], schema)
+
     def last_revision(self) -> int:
         """The highest stored revision; -1 for an empty table."""
         return max([*self._finished("changes"), *self._finished("snapshot")], default=-1)
@@ -78,6 +85,8 @@ class RevisionTable:
 
     def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
         folder = f"{self.path}/{kind}-{revision:010d}-{uuid.uuid4().hex}"
+        for name in self.key:
+            rows = rows.withMetadata(name, {_KEY_MARK: True})
         files.marked_writer(rows).parquet(folder)
 
     def _finished(self, kind: str) -> dict[int, str]:

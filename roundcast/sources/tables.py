@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roundcast.sources import files
 from roundcast.sources.schemas import TABLES, ddl, nan_to_null, require_columns
 
+TELEMETRY_TABLES = tuple(name for name, schema in TABLES.items() if "match_id" in schema)
 # Up to this many match ids are written into a scan's filter; more are joined.
 MAX_LISTED_MATCHES = 1000
 
@@ -63,6 +64,30 @@ class Telemetry:
         """The telemetry stored in a folder of Parquet tables."""
         return cls(lambda name: read_table(spark, folder, name))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Telemetry":
+        """The telemetry in a catalog database, such as one filled by `append_to_catalog`."""
+
+        def open_table(name: str) -> DataFrame:
+            table = spark.table(f"{database}.{name}")
+            require_columns(table, TABLES[name], f"table {database}.{name}")
+            typed = (F.col(column).cast(kind).alias(column) for column, kind in TABLES[name].items())
+            return nan_to_null(table.select(*typed))
+
+        return cls(open_table)
+
+    def append_to_catalog(self, database: str, n_buckets: int) -> None:
+        """Add these matches to catalog tables that are bucketed by match and sorted by it.
+
+        That is one shuffle now, and none later for the player states: every aggregate and join
+        on them includes the match, so it runs where the rows lie.
+        """
+        for name in TELEMETRY_TABLES:
+            writer = self.table(name).repartition(n_buckets, "match_id").write.mode("append")
+            writer.bucketBy(n_buckets, "match_id").sortBy("match_id").saveAsTable(
+                f"{database}.{name}", format="parquet"
+            )
+
     @property
     def headers(self) -> DataFrame:
         """One row per recording."""

@@ -4,6 +4,8 @@ Recordings are uploaded hours or weeks after play and ticks are no wall-clock ti
 watermark: no row is ever too late, and the result does not depend on order or batching.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from roundcast.analytics.combat import merge_fights, single_death_fights
 from roundcast.extraction.kills import DEFAULT_OPTIONS, FeatureOptions, kill_features
 from roundcast.extraction.participants import both_viewpoints, duel_reports
 from roundcast.extraction.rounds import pair_round_events, round_events
-from roundcast.extraction.state import is_alive_on
+from roundcast.extraction.state import living_players
 from roundcast.functions import game
 from roundcast.operators.temporal import MOMENT
 from roundcast.sources.revisions import RevisionTable
@@ -23,15 +25,19 @@ from roundcast.streaming.sink import LiveTable, keep_current, upsert
 
 def follow_features(
     headers: DataFrame,
-    telemetry: Telemetry,
+    open_telemetry: Callable[[], Telemetry],
     path: str,
     interval: str | None = None,
     options: FeatureOptions = DEFAULT_OPTIONS,
 ) -> LiveTable:
-    """Append each match's kill features as its header announces that its telemetry is complete."""
+    """Append each match's kill features as its header announces that its telemetry is complete.
+
+    The other tables are opened anew for each batch, because a DataFrame never sees files that
+    were added after it was made.
+    """
 
     def extract(batch: DataFrame) -> DataFrame:
-        return kill_features(telemetry.of_matches(batch), options)
+        return kill_features(open_telemetry().of_matches(batch), options)
 
     table = RevisionTable(headers.sparkSession, path, schema=ddl(MATCH_FEATURES))
     return keep_current(headers.where(game.is_recording()), table, interval, extract)
@@ -39,17 +45,13 @@ def follow_features(
 
 def follow_alive_counts(ticks: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """The players, and the living ones of each side, at every tick outside warm-up."""
-    counts = (
-        ticks.where(game.is_live())
-        .select(*MOMENT, "steamid", "team_num", "is_alive")
-        .dropDuplicates([*MOMENT, "steamid"])
-        .groupBy(*MOMENT)
-        .agg(
-            F.count("*").alias("players"),
-            F.count_if(is_alive_on(game.T_TEAM)).alias("t_alive"),
-            F.count_if(is_alive_on(game.CT_TEAM)).alias("ct_alive"),
-        )
-    )
+    present = {
+        "players": F.collect_set("steamid"),
+        "t_alive": living_players(game.T_TEAM),
+        "ct_alive": living_players(game.CT_TEAM),
+    }
+    sizes = (F.size(players).cast("bigint").alias(name) for name, players in present.items())
+    counts = ticks.where(game.is_live()).groupBy(*MOMENT).agg(*sizes)
     return upsert(counts, path, MOMENT, interval)
 
 

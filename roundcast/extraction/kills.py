@@ -59,7 +59,8 @@ def _with_alive_counts(kills: DataFrame) -> DataFrame:
 def kill_alive_counts(deaths: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each kill, warm-up included, with the sides of killer and victim and their living mates."""
     kills = _kills(deaths)
-    return _with_alive_counts(kills.join(teams_at(ticks, kills), MOMENT, "left")).select(
+    teams = teams_at(ticks, kills, with_clocks=False)
+    return _with_alive_counts(kills.join(teams, MOMENT, "left")).select(
         *MOMENT,
         "attacker_name",
         "user_name",

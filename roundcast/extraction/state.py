@@ -68,14 +68,15 @@ def side_strength(ticks: DataFrame) -> DataFrame:
     )
 
 
-def teams_at(ticks: DataFrame, *events: DataFrame) -> DataFrame:
+def teams_at(ticks: DataFrame, *events: DataFrame, with_clocks: bool = True) -> DataFrame:
     """For the ticks of some events, ``teams``: each team's side, living rows and clock readings.
 
     Clocks and head counts travel in one column, so all who need either share one scan of the
     player states and one shuffle. `each_clock` and `each_alive_count` unpack it.
     """
     # Wrapped in a struct, an unknown time in live play stays apart from having no reading.
-    reading = F.when(is_live(), F.struct(whole_seconds(elapsed_seconds()).alias("clock")))
+    clock = F.struct(whole_seconds(elapsed_seconds()).alias("clock"))
+    reading = F.when(is_live() & with_clocks, clock)
     counted = ticks.groupBy(*MOMENT, "team_num", reading.alias("reading")).agg(
         F.count_if("is_alive").alias("alive")
     )

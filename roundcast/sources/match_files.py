@@ -31,7 +31,9 @@ def read_match_files(spark: SparkSession, folder: str, suffix: str = RECORDING_S
     files.require_path(spark, folder, "match folder")
     reader = spark.read.schema(ddl(_LINE_SCHEMA))
     lines = reader.options(pathGlobFilter=f"*{suffix}", mode="FAILFAST").json(folder)
-    return lines.withColumn("file_name", F.col("_metadata.file_name"))
+    # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return lines.withColumn("file_name", F.url_decode(encoded_name))
 
 
 def event_table(lines: DataFrame, event: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Variations on the win model that answer a question about its design."""
 
+from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundcast.evaluation.metrics import summarize
 from roundcast.functions.game import site_known_at_kill
 from roundcast.learning.boosting import TreeParameters, fit_side_by_side
 from roundcast.learning.encoding import LABEL, CodeTables
 from roundcast.learning.model import WinModel
-from roundcast.operators.sampling import TRAIN, VALIDATION, with_group_holdout, with_holdout
+from roundcast.learning.training import Holdout
+from roundcast.operators.sampling import TRAIN, with_group_holdout, with_holdout
 from roundcast.operators.stacking import stack
 
 EVEN_CHANCE = 0.5
@@ -42,28 +43,49 @@ def per_map_predictions(
     return stack(parts).select("row_id", "model_map", "split", LABEL, "probability")
 
 
-def site_leak_effect(kills: DataFrame, parameters: TreeParameters | None = None) -> DataFrame:
-    """Validation quality with and without knowing the bomb site before the plant.
-
-    Whole recordings are held out, so that neither variant can recognize a round it trained on.
-    """
+def _validate_variants(
+    kills: DataFrame, variants: Mapping[str, DataFrame], parameters: TreeParameters | None
+) -> DataFrame:
+    """Fit and validate on several versions of a feature table, each with its ``split`` column."""
     codes, n_rows = CodeTables.fit(kills), kills.count()
-    rows = with_group_holdout(kills, ["demo_file"])
 
-    def validate(variant: tuple[str, Column]) -> DataFrame:
-        name, site = variant
-        changed = rows.withColumn("bomb_site", site)
-        model = WinModel.fit(changed.where(F.col("split") == TRAIN), parameters, codes)
-        predictions = model.score(changed.where(F.col("split") == VALIDATION))
-        n_changed = kills.where(site != F.col("bomb_site")).count()
-        return summarize(predictions.withColumnRenamed(LABEL, "label")).select(
+    def validate(name: str) -> DataFrame:
+        trained = Holdout(variants[name], codes).train(parameters)
+        return trained.summary.select(
             F.lit(name).alias("variant"),
             F.lit(n_rows).cast("bigint").alias("n_rows"),
-            F.lit(n_changed).cast("bigint").alias("rows_changed"),
             F.col("n_rows").alias("n_validation"),
             "auc",
             "log_loss",
         )
 
-    variants = {"as_recorded": F.col("bomb_site"), "known_at_kill": site_known_at_kill()}
-    return stack(fit_side_by_side(kills.sparkSession, n_rows, validate, variants.items()))
+    return stack(fit_side_by_side(kills.sparkSession, n_rows, validate, variants))
+
+
+def site_leak_effect(kills: DataFrame, parameters: TreeParameters | None = None) -> DataFrame:
+    """Validation quality with and without knowing the bomb site before the plant.
+
+    Whole recordings are held out, so that neither variant can recognize a round it trained on.
+    """
+    rows = with_group_holdout(kills, ["demo_file"])
+    without_hindsight = rows.withColumn("bomb_site", site_known_at_kill())
+    n_changed = kills.where(site_known_at_kill() != F.col("bomb_site")).count()
+    changed = F.when(F.col("variant") == "as_recorded", 0).otherwise(n_changed).cast("bigint")
+    variants = {"as_recorded": rows, "known_at_kill": without_hindsight}
+    return _validate_variants(kills, variants, parameters).select(
+        "variant", "n_rows", changed.alias("rows_changed"), "n_validation", "auc", "log_loss"
+    )
+
+
+def split_leak_effect(kills: DataFrame, parameters: TreeParameters | None = None) -> DataFrame:
+    """Validation quality when single kills, whole rounds or whole recordings are held out.
+
+    The kills of a round share its label, so a split by kill may flatter the model. A gap between
+    the variants shows by how much.
+    """
+    variants = {
+        "by_kill": with_holdout(kills),
+        "by_round": with_group_holdout(kills, ["demo_file", "round"]),
+        "by_recording": with_group_holdout(kills, ["demo_file"]),
+    }
+    return _validate_variants(kills, variants, parameters)

@@ -7,16 +7,10 @@ work linear in a match's length and spreads a very long match over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundcast.operators.ordered import (
-    BLOCK,
-    TICKS_PER_BLOCK,
-    tick_block,
-    with_previous,
-    with_running_sums,
-)
+from roundcast.operators.ordered import BLOCK, TICKS_PER_BLOCK, tick_block, with_running_sums
 
 MOMENT = ["match_id", "tick"]
 # The blocks of the span index keep their length for about this many blocks, a day and a half.
@@ -89,19 +83,21 @@ def join_spans(points: DataFrame, spans: DataFrame, prefer: str, how: str = "inn
     return points.join(_span_index(spans, prefer), is_inside, how).select(*points.columns, "_span.*")
 
 
-def as_of_candidates(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The few distinct rows of a large ``right`` table that `as_of_join` could pick.
-
-    Those are the rows in the same block as a left row, and the last row of every other block.
-    """
-    cell = [*keys, BLOCK]
-    asked = left.select(*keys, tick_block().alias(BLOCK), F.lit(True).alias("_asked")).distinct()
+def _blocks_to_search(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each block with left rows, ``_searched``: itself and the last one before with right rows."""
+    cell = [*keys, tick_block().alias(BLOCK)]
+    blocks = (
+        left.select(*cell, F.lit(True).alias("is_left"))
+        .union(right.select(*cell, F.lit(False)))
+        .groupBy(*keys, BLOCK)
+        .agg(F.max("is_left").alias("has_left"), (~F.min("is_left")).alias("has_right"))
+    )
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max(F.when(F.col("has_right"), F.col(BLOCK))).over(before)
     return (
-        right.withColumn(BLOCK, tick_block())
-        .join(asked, cell, "left")
-        .groupBy(*cell, F.when(F.col("_asked"), F.col("tick")))
-        .agg(F.max_by(F.struct(*right.columns), "tick").alias("_row"))
-        .select("_row.*")
+        blocks.withColumn("earlier", earlier)
+        .where("has_left")
+        .select(*keys, BLOCK, F.explode(F.array(BLOCK, "earlier")).alias("_searched"))
     )
 
 
@@ -109,15 +105,28 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """Add to each left row the latest right row with the same keys at or before its tick.
 
     ``right`` has one row per keys and tick, which may be repeated. All its other columns are
-    added, as nulls where there is no such row.
+    added, as nulls where there is no such row. However old that row is, it lies in one of two
+    blocks, so ``right`` is never sorted and a left row meets a bounded part of it.
     """
     on = [*keys, "tick"]
-    payload = F.struct(*(name for name in right.columns if name not in on))
-    known = right.select(*on, F.lit(False).alias("_asks"), payload.alias("_payload"))
-    asked = left.select(*on).distinct().withColumn("_asks", F.lit(True))
-    timeline = known.unionByName(asked, allowMissingColumns=True)
-    answers = with_previous(timeline, keys, ["tick", "_asks"], "_payload", tick_block())
-    return left.join(answers.where("_asks").select(*on, "previous.*"), on, "left")
+    questions = (
+        left.select(*on, tick_block().alias(BLOCK))
+        .distinct()
+        .join(_blocks_to_search(left, right, keys), [*keys, BLOCK])
+    )
+    known = right.select(
+        *keys,
+        tick_block().alias("_searched"),
+        F.col("tick").alias("_known_at"),
+        F.struct(*(name for name in right.columns if name not in on)).alias("_known"),
+    )
+    answers = (
+        known.join(questions, [*keys, "_searched"])
+        .where(F.col("_known_at") <= F.col("tick"))
+        .groupBy(*on)
+        .agg(F.max_by("_known", "_known_at").alias("_known"))
+    )
+    return left.join(answers.select(*on, "_known.*"), on, "left")
 
 
 def count_up_to(events: DataFrame, moments: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roundcast.learning import encoding, profile
+from roundcast.extraction.kills import match_dataset
+from roundcast.learning import drift, encoding, profile
 from roundcast.learning.encoding import LABEL, CodeTables
 from roundcast.operators import sampling
 from roundcast.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -25,6 +26,12 @@ def approx_feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     return profile.feature_bins(read_kills(spark, folder))
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature in the new matches has moved from the training table."""
+    new_kills = match_dataset(Telemetry.read(spark, folder))
+    return drift.feature_drift(read_kills(spark, folder), new_kills)
+
+
 def feature_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table as training sees it after the hand-off as CSV."""
     path = new_folder(spark, "feature-csv")

@@ -112,6 +112,11 @@ def bomb_site_leak_effect(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.site_leak_effect(read_kills(spark, folder))
 
 
+def split_leak_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a split by kill flatters the model, beside splits by round and by recording."""
+    return experiments.split_leak_effect(read_kills(spark, folder))
+
+
 def logistic_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """What a living player, the plant and the clock do to T's odds on each map."""
     return logistic.odds_ratios(read_kills(spark, folder))

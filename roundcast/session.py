@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partitions of a join even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the player states a sort where the other side of a join turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tables bucketed by match can be joined on match and tick without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python line of every column expression doubles the time to build a plan.

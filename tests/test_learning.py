@@ -165,6 +165,18 @@ def test_hindsight_of_the_site_is_measured(spark):
     )
 
 
+def test_a_split_by_kill_rewards_memorizing_rounds(spark):
+    rounds = [
+        {"demo_file": f"{n // 2}.dem", "round": n % 2 + 2, "user_x": float(n), LABEL: n % 2}
+        for n in range(30)
+    ]
+    rows = [kill | {"row_id": i} for i, kill in enumerate(rounds * 10)]
+    memorizer = TreeParameters(n_estimators=1, num_leaves=2**29, min_data_in_leaf=1)
+    effect = experiments.split_leak_effect(frame(spark, "processed_kills", rows), memorizer)
+    auc = dict(effect.where("n_validation = 60").select("variant", "auc").collect())
+    assert auc["by_kill"] == 1 and max(auc["by_round"], auc["by_recording"]) < 0.7
+
+
 def test_a_finished_csv_is_reused_and_a_half_written_one_is_not(spark, tiny_folder, tmp_path):
     csv_path, model_path = f"{tmp_path}/csv", f"{tmp_path}/model"
     Path(csv_path).mkdir()

@@ -81,7 +81,7 @@ def _seed_centres(points: DataFrame, k: int, seed: int) -> DataFrame:
     return _grid_summary(points).groupBy("map").applyInPandas(cluster_grid, points.schema)
 
 
-def _assign_points(points: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+def _assign_points(points: DataFrame, centres: DataFrame) -> DataFrame:
     """One pass over all points: a row for each ``centre`` that is nearest to any of them."""
     point = F.struct("x", "y")
     by_map = checkpoint(centres.groupBy("map").agg(F.collect_list(point).alias("centres")))
@@ -93,7 +93,7 @@ def _assign_points(points: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     nearest = F.array_min(F.transform("centres", candidate))
     is_spread = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
     return (
-        join_lookup(points, by_map, ["map"], measured_bytes(by_map, payload_bytes=32 * k))
+        join_lookup(points, by_map, ["map"], measured_bytes(by_map))
         .select("map", "x", "y", F.inline(F.array(nearest)))
         .groupBy("map", "centre")
         .agg(
@@ -126,7 +126,7 @@ def kill_hotspots(
     centres = _seed_centres(points, k, seed)
     for _ in range(MAX_PASSES):
         clusters = checkpoint(
-            _assign_points(points, centres, k).withColumns(
+            _assign_points(points, centres).withColumns(
                 {
                     "offshoot": F.when(is_needed, F.col("outermost")),
                     "hotspot": F.row_number().over(whole_map.orderBy("centre")),

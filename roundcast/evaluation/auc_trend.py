@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from roundcast.evaluation.metrics import LABEL_COUNTS, area_under_curve, label_counts, summarize
 from roundcast.operators.binning import with_bins
-from roundcast.operators.lookup import join_null_safe
+from roundcast.operators.lookup import join_lookup, measured_bytes
 from roundcast.sources.scratch import checkpoint
 
 BIN_BITS = 10
 
 
+def _with_days(rows: DataFrame, days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add ``days``: the calendar of each row's group, as an array."""
+    calendars = checkpoint(days.groupBy(*keys).agg(F.collect_set(day).alias("days")))
+    return join_lookup(rows, calendars, keys, measured_bytes(calendars))
+
+
 def _cumulative_histograms(binned: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Per active day and bin, the label counts so far and whether they share one probability."""
     daily = checkpoint(
@@ -32,8 +38,8 @@ def _cumulative_histograms(binned: DataFrame, keys: Sequence[str], day: str) ->
         (F.min("lowest").over(by_day) == F.max("highest").over(by_day)).alias("is_tie"),
     )
     # A bin's counts hold for every active day until it next changes.
-    is_current = (F.col("since") <= F.col(day)) & F.coalesce(F.col(day) < F.col("until"), F.lit(True))
-    return join_null_safe(bins, daily.select(*keys, day).distinct(), keys).where(is_current)
+    unchanged = F.expr("filter(days, day -> day >= since AND (day < until OR until IS NULL))")
+    return _with_days(bins, daily, keys, day).withColumn(day, F.explode(unchanged))
 
 
 def cumulative_auc(
@@ -67,6 +73,6 @@ def cumulative_auc(
     redo = estimates.where(~F.col("is_close_enough")).select(*keys, day)
     if redo.isEmpty():
         return accepted
-    histories = join_null_safe(predictions.withColumnRenamed(day, "_made_on"), redo, keys)
-    exact = summarize(histories.where(F.col("_made_on") <= F.col(day)), [*keys, day])
-    return accepted.unionByName(exact.select(*columns))
+    later_days = F.filter("days", lambda candidate: candidate >= F.col(day))
+    histories = _with_days(predictions, redo, keys, day).withColumn(day, F.explode(later_days))
+    return accepted.unionByName(summarize(histories, [*keys, day]).select(*columns))

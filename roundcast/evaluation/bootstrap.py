@@ -54,7 +54,10 @@ def _resampled_histograms(
             files_in_range = min(high * chunk_size, n_files) - low * chunk_size
             share = (middle - low) * chunk_size / files_in_range
             lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
-            draws, low, high = (lower, low, middle) if chunk < middle else (draws - lower, middle, high)
+            if chunk < middle:
+                draws, high = lower, middle
+            else:
+                draws, low = draws - lower, middle
         return draws
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:

@@ -120,7 +120,7 @@ def _as_rows(rows: Sequence[dict[str, Column]]) -> Column:
 
 
 def classification_report(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support from a summary: per class, then as plain and weighted mean."""
+    """Precision, recall, F1 and support from a summary: per class, and as two kinds of mean."""
     entries = [{"entry": F.lit(entry), **cells} for entry, cells in _report_entries().items()]
     report = summary.select(*keys, _as_rows(entries), "accuracy")
     return report.where(F.col("support").isNotNull())

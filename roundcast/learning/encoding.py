@@ -116,11 +116,11 @@ def encode_new_kills(deaths: DataFrame, headers: DataFrame, codes: CodeTables) -
         .join(headers.select("match_id", F.col("map_name").alias("map")), "match_id", "left")
         .withColumns(game.team_names())
     )
-    unseen = [game.flag(F.col(code_column(name)) == code) for name, code in codes.unseen_codes.items()]
+    is_unseen = [F.col(code_column(name)) == code for name, code in codes.unseen_codes.items()]
     return codes.with_codes(kills).select(
         "match_id",
         "tick",
         "user_steamid",
         *map(code_column, CATEGORICAL),
-        sum(unseen, F.lit(0)).alias("n_unseen"),
+        sum(map(game.flag, is_unseen), F.lit(0)).alias("n_unseen"),
     )

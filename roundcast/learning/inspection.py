@@ -49,11 +49,12 @@ def permutation_importance(model: WinModel, validation: DataFrame, seed: int = S
         .join(donors, "position")
         .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1))))
     )
-    scores = summarize(with_probability(with_feature_vector(variants, mixed), model.trees), ["swapped"])
+    predictions = with_probability(with_feature_vector(variants, mixed), model.trees)
     # All variants have the same number of rows, so this window holds their 17 summary rows.
     base_auc = F.max(F.when(swapped == -1, F.col("auc"))).over(Window.partitionBy("n_rows"))
     return (
-        scores.withColumn("base_auc", base_auc)
+        summarize(predictions, ["swapped"])
+        .withColumn("base_auc", base_auc)
         .where(swapped >= 0)
         .select(
             F.get(F.lit(list(FEATURES)), swapped).alias("feature"),

@@ -15,7 +15,7 @@ MAX_PASSES = 100
 
 
 def _state_counts(kills: DataFrame) -> DataFrame:
-    """Rows and wins per map and distinct terms. There are few, so the passes over them are cheap."""
+    """Rows and wins per map and distinct terms. There are few, so passes over them are cheap."""
     minutes_left = (F.col("round_time_left") / 60).alias("minutes_left")
     return (
         with_side_counts(kills.where(F.col("round_time_left").isNotNull()))
@@ -77,7 +77,7 @@ def odds_ratios(kills: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         .agg(F.sum("n_rows").alias("n_rows"))
         .withColumns({"weights": zeros, "step": zeros, "least_loss": F.lit(float("inf"))})
     )
-    fit_bytes = measured_bytes(fits, payload_bytes=8 * (len(TERMS) + 2))
+    fit_bytes = measured_bytes(fits)
 
     overshot = F.col("loss") > F.col("least_loss") * (1 + 1e-9)
     half_step = F.transform("step", lambda change: change / 2)

@@ -24,10 +24,8 @@ def with_bins(rows: DataFrame, keys: Sequence[str], value: str, bits: int) -> Da
     Equal values always share a bin, and a value frequent enough to be several edges gets a bin
     to itself. ``rows`` is read twice.
     """
-    n_bins = 2**bits
-    edges = checkpoint(rows.groupBy(*keys).agg(bin_edges(value, n_bins).alias("_edges")))
-    edge_bytes = measured_bytes(edges.select(*keys), payload_bytes=8 * n_bins)
-    binned = join_lookup(rows, edges, keys, edge_bytes).withColumn("bin", F.lit(0))
+    edges = checkpoint(rows.groupBy(*keys).agg(bin_edges(value, 2**bits).alias("_edges")))
+    binned = join_lookup(rows, edges, keys, measured_bytes(edges)).withColumn("bin", F.lit(0))
 
     # A binary search for the number of edges below the value, unrolled so that it is compiled.
     position = F.col("bin")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from roundcast.sources.scratch import checkpoint
 
@@ -13,13 +14,21 @@ ROWS_PER_SALT = 2_000_000
 MAX_SALTED_KEYS = 10_000
 
 
-def measured_bytes(table: DataFrame, payload_bytes: int = 0) -> int:
-    """The size of a flat table in memory, with ``payload_bytes`` more for each of its rows."""
-    row_bytes = F.lit(16 + 8 * len(table.columns) + payload_bytes).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on what a value takes in Spark's row format."""
+    if isinstance(kind, StringType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: _value_bytes(item, kind.elementType) + 1)
+        return 24 + F.coalesce(F.aggregate(items, F.lit(0), lambda a, b: a + b), F.lit(0))
+    return F.lit(8)
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table in memory. Spark's own estimates ignore how long texts and arrays are."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
 
 
 def join_null_safe(

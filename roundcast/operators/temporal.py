@@ -80,11 +80,12 @@ def join_spans(points: DataFrame, spans: DataFrame, prefer: str, how: str = "inn
         & (F.col("_after") < F.col("tick"))
         & (F.col("tick") <= F.col("_until"))
     )
-    return points.join(_span_index(spans, prefer), is_inside, how).select(*points.columns, "_span.*")
+    joined = points.join(_span_index(spans, prefer), is_inside, how)
+    return joined.select(*points.columns, "_span.*")
 
 
 def _blocks_to_search(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each block with left rows, ``_searched``: itself and the last one before with right rows."""
+    """Where each left block must look: in itself, and in the last earlier one with right rows."""
     cell = [*keys, tick_block().alias(BLOCK)]
     blocks = (
         left.select(*cell, F.lit(True).alias("is_left"))

@@ -1,4 +1,4 @@
-"""Queries that judge the models in the prediction log."""
+"""Queries that measure the models in the prediction log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,7 +9,8 @@ cells AS (
         value FOR column_name IN (weapon, attacker_team_name, user_team_name, "map"))),
 coded AS (
     SELECT k.*, c.code IS NULL AS is_unseen,
-        coalesce(c.code, (SELECT count(*) FROM codes WHERE column_name = k.column_name))::INT AS code
+        coalesce(c.code, (SELECT count(*) FROM codes WHERE column_name = k.column_name))::INT
+            AS code
     FROM cells k
     LEFT JOIN codes c ON c.column_name = k.column_name AND c.value IS NOT DISTINCT FROM k.value)
 SELECT match_id, tick, user_steamid,

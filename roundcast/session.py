@@ -28,8 +28,9 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    # Boosting runs thousands of short stages, and each one allocates a whole broadcast block.
+    # Every stage allocates a whole broadcast block and memory page, however little it holds.
     "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "2m",
 }
 
 

@@ -11,6 +11,14 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call instead of one per entry."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
@@ -26,7 +34,7 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern. Meant for markers, not for data files."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted(_paths(spark, file_system.globStatus(location)))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -46,8 +54,9 @@ def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     Spark's own part files and markers is refused.
     """
     file_system, location = _resolve(rows.sparkSession, folder)
-    for status in file_system.listStatus(location) if file_system.exists(location) else ():
-        name = status.getPath().getName()
+    listing = file_system.listStatus(location) if file_system.exists(location) else None
+    for path in _paths(rows.sparkSession, listing):
+        name = path.rsplit("/", 1)[1]
         if not name.startswith(_SPARK_OUTPUT_PREFIXES):
             raise FileExistsError(f"will not replace {folder}: {name} is not an earlier output")
     return marked_writer(rows).mode("overwrite")

@@ -36,7 +36,8 @@ class RevisionTable:
     def open(cls, spark: SparkSession, path: str) -> "RevisionTable":
         """An existing table, with the key and schema that it was written with."""
         schema = cls(spark, path).read().schema
-        return cls(spark, path, [field.name for field in schema if _KEY_MARK in field.metadata], schema)
+        key = [field.name for field in schema if _KEY_MARK in field.metadata]
+        return cls(spark, path, key, schema)
 
     def last_revision(self) -> int:
         """The highest stored revision; -1 for an empty table."""

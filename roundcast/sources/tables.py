@@ -71,8 +71,8 @@ class Telemetry:
         def open_table(name: str) -> DataFrame:
             table = spark.table(f"{database}.{name}")
             require_columns(table, TABLES[name], f"table {database}.{name}")
-            typed = (F.col(column).cast(kind).alias(column) for column, kind in TABLES[name].items())
-            return nan_to_null(table.select(*typed))
+            typed = (F.col(column).cast(kind) for column, kind in TABLES[name].items())
+            return nan_to_null(table.select(*typed).toDF(*TABLES[name]))
 
         return cls(open_table)
 

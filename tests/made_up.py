@@ -273,10 +273,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         | position("user_")
         for row_id in rng.sample(range(-100_000, 300_000), 400)
     ]
+    models = ["a", "a", "a", "B", "\uff5a", "\U0001f98a", "one-class"]
     log = [
         {
             "prediction_id": prediction_id,
-            "model_name": (model := pick(["a", "a", "a", "B", "\uff5a", "\U0001f98a", "one-class"])),
+            "model_name": (model := pick(models)),
             "demo_file": pick(names[:12]),
             "map": pick(maps),
             "round": pick([1, 2, 13]),

@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_from_telemetry_to_scores(spark, tiny_folder, tmp_path, capsys):
-    checks, csv, model, scores = (f"{tmp_path}/{name}" for name in ("checks", "csv", "model", "scores"))
+    checks, csv, model, scores = (f"{tmp_path}/step-{number}" for number in range(4))
     assert main(["validate", tiny_folder, checks]) == 0
     assert main(["extract", tiny_folder, csv, "--no-hindsight"]) == 0
     assert main(["baseline", csv, model, "--parameters", '{"n_estimators": 2}']) == 0

@@ -32,7 +32,8 @@ def test_the_lowest_of_tied_thresholds_wins(spark):
 
 def test_isotonic_fit_is_the_least_squares_one(spark, messy_folder, as_if_large):
     fitted = evaluation.isotonic_calibration(spark, messy_folder).toPandas()
-    assert fitted["n_rows"].sum() == evaluable(read_table(spark, messy_folder, "prediction_log")).count()
+    log = read_table(spark, messy_folder, "prediction_log")
+    assert fitted["n_rows"].sum() == evaluable(log).count()
     for _, model in fitted.sort_values("probability").groupby("model_name"):
         wanted = brute_force.isotonic(model["n_t_won"], model["n_rows"])
         assert list(model["calibrated"]) == pytest.approx(wanted)

@@ -57,7 +57,8 @@ def test_pairing_by_position_shifts_rounds_when_the_dummy_end_is_lost(spark):
     ends = frame(spark, "round_end", match["round_end"][1:]).withColumn("seq", F.col("seq") - 1)
 
     def start_ticks(pair_by):
-        return dict(rounds.round_spans(starts, ends, pair_by).select("round", "start_tick").collect())
+        spans = rounds.round_spans(starts, ends, pair_by)
+        return dict(spans.select("round", "start_tick").collect())
 
     assert start_ticks("round") == {1: 100, 2: 2000}
     assert start_ticks("seq") == {1: None, 2: 100}
@@ -72,7 +73,10 @@ def test_clock_rounds_halves_to_even_after_dropping_repeats(spark):
 
 def test_teammates_of_one_tag(spark):
     listed = [("ann", 2), ("bo", 3), (None, 2), ("ann", 3)]
-    rows = [{"match_id": 1, "seq": i, "name": n, "team_number": t} for i, (n, t) in enumerate(listed)]
+    rows = [
+        {"match_id": 1, "seq": seq, "name": name, "team_number": team}
+        for seq, (name, team) in enumerate(listed)
+    ]
     rosters = frame(spark, "player_info", rows)
     mates = participants.teammates(rosters, "ann").select("seq", "teammate_name")
     assert_same_rows(mates, [(0, "ann"), (2, None)])

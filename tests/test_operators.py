@@ -38,7 +38,7 @@ def test_running_sums_continue_across_blocks(spark, keyed_values):
 
     assert_same_rows(
         ordered.with_running_sums(rows, ["key"], ["value"], ["n"]),
-        [(key, value, n, total(key, value), total(key, math.inf)) for key, value, n in keyed_values],
+        [(key, at, n, total(key, at), total(key, math.inf)) for key, at, n in keyed_values],
     )
 
 
@@ -52,7 +52,8 @@ def test_quantiles_are_exact(spark, keyed_values, fraction):
 
 
 def test_previous_value_is_carried_over_blocks_without_one(spark):
-    rows = spark.createDataFrame([(1, "a"), (2, None), (15, None), (47, "b"), (48, "c")], "t int, v string")
+    values = [(1, "a"), (2, None), (15, None), (47, "b"), (48, "c")]
+    rows = spark.createDataFrame(values, "t int, v string")
     found = ordered.with_previous(rows, [], ["t"], "v", F.expr("t div 10")).select("t", "previous")
     assert_same_rows(found, [(1, None), (2, "a"), (15, "a"), (47, "a"), (48, "b")])
 
@@ -64,7 +65,7 @@ def test_spans_are_open_at_the_start_and_the_preferred_one_wins(spark):
     points = [(1, tick) for tick in wanted] * 2 + [(2, 101)]
     joined = temporal.join_spans(
         spark.createDataFrame(points, "match_id bigint, tick bigint"),
-        spark.createDataFrame(spans, "match_id bigint, seq int, start_tick bigint, end_tick bigint"),
+        spark.createDataFrame(spans, ["match_id", "seq", "start_tick", "end_tick"]),
         prefer="seq",
         how="left",
     )
@@ -78,7 +79,7 @@ def test_a_long_match_is_joined_in_linear_work(spark):
     )
     points = spark.range(200_000).selectExpr("1L AS match_id", "id * 500 AS tick")
     joined = temporal.join_spans(points, spans, prefer="round")
-    assert joined.selectExpr("count(*)", "count_if(round = tick div 5000)").first() == (160_000,) * 2
+    assert joined.count() == joined.where("round = tick div 5000").count() == 160_000
 
 
 def test_salted_lookup_keeps_every_row_once(spark, keyed_values):

@@ -40,7 +40,7 @@ def scans_of_states(plan):
         ("death_isolation", 8),
     ],
 )
-def test_player_states_are_scanned_once_and_pruned(spark, tiny_folder, as_if_large, name, n_columns):
+def test_states_are_scanned_once_and_pruned(spark, tiny_folder, as_if_large, name, n_columns):
     plan = final_plan(named_queries()[name](spark, tiny_folder))
     (scan,) = scans_of_states(plan)
     assert re.search(r"ReadSchema: struct<(.*)>", scan).group(1).count(":") == n_columns
@@ -56,6 +56,6 @@ def test_the_matches_of_a_batch_reach_the_scan(spark, tiny_folder):
 def test_bucketed_states_are_not_shuffled(spark, tiny_folder, as_if_large):
     Telemetry.read(spark, tiny_folder).append_to_catalog("default", n_buckets=4)
     telemetry = Telemetry.from_catalog(spark, "default")
-    for result in (side_strength(telemetry.ticks), death_isolation(telemetry.deaths, telemetry.ticks)):
-        assert "Exchange" not in final_plan(result)
+    assert "Exchange" not in final_plan(side_strength(telemetry.ticks))
+    assert "Exchange" not in final_plan(death_isolation(telemetry.deaths, telemetry.ticks))
     assert_matches_sql(match_dataset(telemetry), statement("match_dataset"), tiny_folder)

@@ -54,7 +54,8 @@ def test_output_replaces_earlier_output_but_no_other_files(spark, tmp_path):
 def test_csv_keeps_awkward_text_and_exact_doubles(spark, tmp_path):
     rng = random.Random(7)
     # Made-up names, built from every character that CSV readers treat specially.
-    noise = ["".join(rng.choices('a ,"\\\n\r\t#\x00\ufeff\u2028', k=rng.randint(1, 5))) for _ in range(3000)]
+    alphabet = 'a ,"\\\n\r\t#\x00\ufeff\u2028'
+    noise = ["".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in range(3000)]
     doubles = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 2e23, None]
     rows = [
         {"row_id": i, "demo_file": name, "user_x": doubles[i % len(doubles)], "map": name}

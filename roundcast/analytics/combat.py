@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roundcast.extraction.participants import duel_reports, duels
 from roundcast.functions import game
-from roundcast.operators.ordered import quantile, with_running_sums
+from roundcast.operators.lookup import join_null_safe
+from roundcast.operators.quantiles import exact_quantiles
 from roundcast.operators.temporal import MOMENT, at_moments
 
 FIVE_SECONDS = 5 * game.TICKS_PER_SECOND
@@ -113,25 +114,11 @@ def weapon_stats(kills: DataFrame) -> DataFrame:
     side = F.col("attacker_team_name")
     weapon = ["attacker_team_name", "weapon"]
     by_sides = kills.where(side.isin(*game.SIDES))
-    by_distance = (
-        by_sides.withColumn("distance", game.distance("attacker_", "user_"))
-        .groupBy(*weapon, "distance")
-        .agg(
-            F.count("*").alias("kills"),
-            F.count_if((side == "T") == (F.col("t_won_round") == 1)).alias("wins"),
-            F.count("distance").alias("measured"),
-        )
-    )
-    weapons = (
-        with_running_sums(by_distance, weapon, ["distance"], ["measured"])
-        .groupBy(*weapon)
-        .agg(
-            F.sum("kills").alias("kills"),
-            (F.sum("wins") / F.sum("kills")).alias("win_rate"),
-            quantile("distance", "measured", 0.5).alias("median_distance"),
-            quantile("distance", "measured", 0.9).alias("p90_distance"),
-        )
-    )
+    distances = by_sides.withColumn("distance", game.distance("attacker_", "user_"))
+    reach = exact_quantiles(distances, weapon, "distance", median_distance=0.5, p90_distance=0.9)
+    won = ((side == "T") == (F.col("t_won_round") == 1)).cast("int")
+    usage = by_sides.groupBy(*weapon).agg(F.count("*").alias("kills"), F.avg(won).alias("win_rate"))
+    weapons = join_null_safe(usage, reach, weapon, "left")
     two_totals = by_sides.groupBy(side).agg(F.count("*").alias("side_kills"))
     share = (F.col("kills") / F.col("side_kills")).alias("share")
     return weapons.join(F.broadcast(two_totals), "attacker_team_name").select(

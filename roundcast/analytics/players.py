@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from roundcast.extraction.participants import both_viewpoints, duels
 from roundcast.extraction.rounds import in_rounds, is_decided, played_rounds
 from roundcast.functions import game
-from roundcast.operators.ordered import consecutive_states, quantile, with_running_sums
+from roundcast.operators.ordered import consecutive_states, with_running_sums
+from roundcast.operators.quantiles import exact_quantiles
 from roundcast.operators.temporal import MOMENT
+from roundcast.sources.scratch import stage
 from roundcast.sources.tables import Telemetry
 
 
@@ -126,25 +128,21 @@ def movement(ticks: DataFrame) -> DataFrame:
     is_moving = F.col("is_alive") & game.is_live() & game.has_position()
     spot = F.when(is_moving, F.struct("round_start_time", *game.AXES, "last_place_name"))
     pairs = consecutive_states(ticks.withColumn("spot", spot), ["match_id", "steamid"], ["spot"])
-    length = game.distance("earlier.spot.", "later.spot.")
-    seconds = game.seconds_between("earlier.tick", "later.tick")
-    moved_on = F.col("earlier.spot.last_place_name") != F.col("later.spot.last_place_name")
-    by_speed = (
-        pairs.where(F.col("earlier.spot.round_start_time") == F.col("later.spot.round_start_time"))
-        .groupBy("steamid", (length / seconds).alias("speed"))
-        .agg(
-            F.count("*").alias("steps"),
-            F.sum(length).alias("distance"),
-            F.sum(seconds).alias("seconds"),
-            F.count_if(moved_on).alias("place_changes"),
-        )
+    earlier, later = F.col("earlier.spot"), F.col("later.spot")
+    steps = pairs.where(earlier["round_start_time"] == later["round_start_time"]).select(
+        "steamid",
+        game.distance("earlier.spot.", "later.spot.").alias("distance"),
+        game.seconds_between("earlier.tick", "later.tick").alias("seconds"),
+        (earlier["last_place_name"] != later["last_place_name"]).alias("changes_place"),
     )
-    return (
-        with_running_sums(by_speed, ["steamid"], ["speed"], ["steps"])
-        .groupBy("steamid")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("steps", "distance", "seconds")),
-            quantile("speed", "steps", 0.5).alias("median_speed"),
-            F.sum("place_changes").alias("place_changes"),
-        )
+    steps = stage(steps, "steps").withColumn("speed", F.col("distance") / F.col("seconds"))
+    totals = steps.groupBy("steamid").agg(
+        F.count("*").alias("steps"),
+        F.sum("distance").alias("distance"),
+        F.sum("seconds").alias("seconds"),
+        F.count_if("changes_place").alias("place_changes"),
+    )
+    medians = exact_quantiles(steps, ["steamid"], "speed", median_speed=0.5)
+    return totals.join(medians, "steamid").select(
+        "steamid", "steps", "distance", "seconds", "median_speed", "place_changes"
     )

@@ -56,7 +56,7 @@ def isotonic_calibration(predictions: DataFrame, keys: Sequence[str]) -> DataFra
     0/1 labels, n predictions leave at most about n^(2/3) pools.
     """
     counts = label_counts(predictions, [*keys, "probability"])
-    scores = with_range_blocks(counts, *keys, "probability")
+    scores = checkpoint(with_range_blocks(counts, *keys, "probability"))
     last_block = scores.agg(F.max(BLOCK)).first()[0] or 0
     blocks_per_task = 1
     pools = _pool_violators(scores, keys, blocks_per_task)

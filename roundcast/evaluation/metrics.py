@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.functions.scores import predicts_t, ratio_or_zero, surprise
-from roundcast.operators.ordered import with_running_sums
+from roundcast.operators.ordered import BLOCK, sum_before, with_range_blocks
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 METRICS = ("accuracy", "f1", "balanced_accuracy", "log_loss", "auc")
@@ -26,62 +26,80 @@ def label_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def ranked_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`label_counts` per distinct probability, with the counts below it and in the whole group."""
-    counts = label_counts(predictions, [*keys, "probability"])
-    return with_running_sums(counts, keys, ["probability"], LABEL_COUNTS)
+def _well_ordered_pairs(negatives_below: Column) -> Column:
+    """An aggregate over label counts by score. Pairs outgrow 64 bits, so they are doubles."""
+    return F.sum(F.col("positives") * (negatives_below + F.col("negatives") / 2))
 
 
 def area_under_curve(negatives_below: Column) -> Column:
     """An aggregate over label counts by score: the share of well-ordered pairs, ties being half.
 
-    It is null if only one label occurs. Pairs are counted in doubles, as they outgrow 64 bits.
+    It is null if only one label occurs.
     """
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-    well_ordered = F.sum(positives * (negatives_below + negatives / 2))
-    return F.try_divide(well_ordered, F.sum(positives) * F.sum(negatives))
+    n_pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return F.try_divide(_well_ordered_pairs(negatives_below), n_pairs)
 
 
-def _summarize_counts(counts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    positives, negatives, probability = F.col("positives"), F.col("negatives"), F.col("probability")
+def _tallies(positives: Column, negatives: Column) -> list[Column]:
+    """Aggregates for the `CONFUSION` counts and the summed ``loss``."""
+    probability = F.col("probability")
 
     def total(count: Column, where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, count)), F.lit(0))
 
-    loss = F.sum(positives * surprise(probability) + negatives * surprise(1.0 - probability))
-    totals = counts.groupBy(*keys).agg(
+    loss = positives * surprise(probability) + negatives * surprise(1.0 - probability)
+    return [
         total(positives, predicts_t()).alias("tp"),
         total(negatives, predicts_t()).alias("fp"),
         total(positives, ~predicts_t()).alias("fn"),
         total(negatives, ~predicts_t()).alias("tn"),
-        (loss / F.sum(positives + negatives)).alias("log_loss"),
-        *more,
-    )
+        F.sum(loss).alias("loss"),
+    ]
+
+
+def _with_metrics(tallies: DataFrame) -> DataFrame:
     tp, fp, fn, tn = (F.col(name) for name in CONFUSION)
+    n_rows = tp + fp + fn + tn
     recall_1, recall_0 = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
-    return totals.withColumns(
-        {
-            "n_rows": tp + fp + fn + tn,
-            "accuracy": F.try_divide(tp + tn, tp + fp + fn + tn),
-            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-            "balanced_accuracy": F.coalesce((recall_1 + recall_0) / 2, recall_1, recall_0),
-        }
-    )
+    metrics = {
+        "n_rows": n_rows,
+        "accuracy": F.try_divide(tp + tn, n_rows),
+        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        "balanced_accuracy": F.coalesce((recall_1 + recall_0) / 2, recall_1, recall_0),
+        "log_loss": F.try_divide("loss", n_rows),
+    }
+    return tallies.withColumns(metrics).drop("loss")
 
 
 def summarize(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group: ``n_rows``, the `CONFUSION` counts of class 1 and all `METRICS`.
 
-    F1 is that of class 1, and balanced accuracy the mean recall of the labels that occur.
+    F1 is that of class 1, and balanced accuracy the mean recall of the labels that occur. For
+    AUC, each block of scores counts its own well-ordered pairs. Across blocks, every positive is
+    above all negatives of the blocks before.
     """
-    auc = area_under_curve(F.col("negatives_before")).alias("auc")
-    return _summarize_counts(ranked_scores(predictions, keys), keys, auc)
+    counts = label_counts(predictions, [*keys, "probability"])
+    positives, negatives = F.col("positives"), F.col("negatives")
+    blocks = (
+        with_range_blocks(counts, *keys, "probability")
+        .withColumn("below", sum_before(negatives, [*keys, BLOCK], ["probability"]))
+        .groupBy(*keys, BLOCK)
+        .agg(*_tallies(positives, negatives), _well_ordered_pairs(F.col("below")).alias("pairs"))
+    )
+    ones, zeros = (F.col("tp") + F.col("fn")).cast("double"), F.col("fp") + F.col("tn")
+    auc = F.try_divide(F.sum(F.col("pairs") + ones * F.col("below")), F.sum(ones) * F.sum(zeros))
+    return _with_metrics(
+        blocks.withColumn("below", sum_before(zeros, keys, [BLOCK]))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in (*CONFUSION, "loss")), auc.alias("auc"))
+        .fillna(0, list(CONFUSION))
+    )
 
 
 def summarize_unranked(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`summarize` without AUC, which makes it a single pass with no sort."""
-    counts = predictions.withColumns({"positives": F.col("label"), "negatives": 1 - F.col("label")})
-    return _summarize_counts(counts, keys)
+    label = F.col("label")
+    return _with_metrics(predictions.groupBy(*keys).agg(*_tallies(label, 1 - label)))
 
 
 def _class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:

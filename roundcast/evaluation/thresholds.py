@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundcast.evaluation.metrics import ranked_scores
+from roundcast.evaluation.metrics import LABEL_COUNTS, label_counts
+from roundcast.operators.ordered import with_running_sums
+
+
+def ranked_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`label_counts` per distinct probability, with the counts below it and in the whole group."""
+    counts = label_counts(predictions, [*keys, "probability"])
+    return with_running_sums(counts, keys, ["probability"], LABEL_COUNTS)
 
 
 def roc_curve(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running sums, ranks, neighbours and quantiles within groups of any size.
+"""Running sums, ranks and neighbours within groups of any size.
 
 A window function sends each group to one task, which does not work for a model that made a third
 of all predictions or a player who is in every match. Here a group is cut into consecutive
@@ -26,16 +26,21 @@ def tick_block() -> Column:
 def with_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `BLOCK`, which rises with ``order`` and cuts the rows into parts of similar size.
 
-    The cuts are sampled from the data, so the result is checkpointed: every later step must see
-    the same ones.
+    The cuts are sampled anew each time the rows are computed. A caller that reads the result more
+    than once must checkpoint it, so that all readers see the same blocks.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def _rows_before(partition: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def sum_before(value: Column, partition: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The sum over the earlier rows of a window, which must be one block or a list of blocks."""
+    return F.coalesce(F.sum(value).over(_rows_before(partition, order)), F.lit(0))
+
+
 def _with_cell(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Name each row's group and block in one struct, which joins on null keys too."""
     group = F.struct(*keys) if keys else F.lit(0)
@@ -56,21 +61,18 @@ def with_running_sums(
     """
     names = rows.columns
     if block is None:
-        rows, block = with_range_blocks(rows, *keys, *order), F.col(BLOCK)
+        rows, block = checkpoint(with_range_blocks(rows, *keys, *order)), F.col(BLOCK)
     rows = _with_cell(rows, keys, block)
 
-    earlier_blocks = _rows_before(["_cell.group"], ["_cell.block"])
-    all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_block = rows.groupBy("_cell").agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = per_block.select(
-        "_cell",
-        *(F.sum(name).over(earlier_blocks).alias(f"_{name}_offset") for name in columns),
-        *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in columns),
-    )
+    group = Window.partitionBy("_cell.group")
+    offsets = rows.groupBy("_cell").agg(*(F.sum(name).alias(name) for name in columns))
+    for name in columns:
+        offset = sum_before(F.col(name), ["_cell.group"], ["_cell.block"])
+        sums = {f"_{name}_offset": offset, f"{name}_total": F.sum(name).over(group)}
+        offsets = offsets.withColumns(sums).drop(name)
 
     def before(name: str) -> Column:
-        in_block = F.sum(name).over(_rows_before(["_cell"], order))
-        return F.coalesce(f"_{name}_offset", F.lit(0)) + F.coalesce(in_block, F.lit(0))
+        return F.col(f"_{name}_offset") + sum_before(F.col(name), ["_cell"], order)
 
     return rows.join(offsets, "_cell", "left").select(
         *names,
@@ -126,19 +128,3 @@ def consecutive_states(states: DataFrame, keys: Sequence[str], columns: Sequence
     end_of_previous = F.lag("last").over(Window.partitionBy(*keys).orderBy(BLOCK))
     across_blocks = edges.select(*keys, end_of_previous.alias("earlier"), "later")
     return inside_blocks.unionByName(across_blocks.where(F.col("earlier").isNotNull()))
-
-
-def quantile(value: str, count: str, fraction: float) -> Column:
-    """An aggregate for the exact, linearly interpolated quantile of each group.
-
-    It takes one row per distinct ``value`` with its ``count``, after `with_running_sums` of that
-    count in the order of the values.
-    """
-    position = (F.col(f"{count}_total") - 1) * fraction
-    first = F.col(f"{count}_before")
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((first <= index) & (index < first + F.col(count)), F.col(value)))
-
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))

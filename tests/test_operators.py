@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roundcast.operators import lookup, ordered, sampling, temporal
 from roundcast.operators.binning import with_bins
 from roundcast.operators.components import connected_components
+from roundcast.operators.quantiles import exact_quantiles
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -42,13 +43,20 @@ def test_running_sums_continue_across_blocks(spark, keyed_values):
     )
 
 
-@pytest.mark.parametrize("fraction", [0, 0.5, 0.9, 1])
-def test_quantiles_are_exact(spark, keyed_values, fraction):
-    rows = spark.createDataFrame(keyed_values, "key string, value int, n bigint")
-    summed = ordered.with_running_sums(rows, ["key"], ["value"], ["n"])
-    for key, found in summed.groupBy("key").agg(ordered.quantile("value", "n", fraction)).collect():
-        values = [value for other, value, n in keyed_values if other == key for _ in range(n)]
-        assert found == pytest.approx(np.quantile(values, fraction))
+def test_quantiles_are_exact(spark):
+    rng = np.random.default_rng(6)
+    groups = {
+        "spread": rng.normal(0, 1000, 500).tolist(),
+        "one bucket": (250 + rng.random(300) / 1000).tolist(),
+        "ties": [0.0] * 100 + [7.0] * 100,
+        None: [-3.5],
+    }
+    values = [(key, value) for key, group in groups.items() for value in [*group, None]]
+    rows = spark.createDataFrame([*values, ("no values", None)], "key string, value double")
+    found = exact_quantiles(rows, ["key"], "value", low=0, middle=0.5, high=0.9, top=1)
+    assert_same_rows(
+        found, [(key, *np.quantile(group, [0, 0.5, 0.9, 1])) for key, group in groups.items()]
+    )
 
 
 def test_previous_value_is_carried_over_blocks_without_one(spark):

@@ -37,6 +37,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_paths(spark, file_system.globStatus(location)))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -37,5 +37,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large tables of which later steps read only parts."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 2_000_000
 # Only the most frequent keys are salted. No other key can hold more than 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
+# The keys of a stream cannot be counted ahead, so each of them is spread over this many tasks.
+STREAM_SALTS = 16
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -40,6 +42,19 @@ def join_null_safe(
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
 
 
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join two tables in which ``_salts`` says over how many tasks to spread a row's key.
+
+    The salt depends on a row's input partition as well as its values. That parts equal rows too,
+    and unlike a random salt it comes out the same when a lost task is run again.
+    """
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+    spread = rows.withColumn("_salt", one_salt).drop("_salts")
+    copied = lookup.withColumn("_salt", every_salt).drop("_salts")
+    return join_null_safe(spread, copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int
 ) -> DataFrame:
@@ -51,8 +66,8 @@ def join_lookup(
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
     if rows.isStreaming:
-        # The keys of a stream cannot be counted ahead, and its batches are bounded anyway.
-        return join_null_safe(rows, lookup.hint("merge"), keys, "left")
+        everywhere = {"_salts": F.lit(STREAM_SALTS)}
+        return _join_salted(rows.withColumns(everywhere), lookup.withColumns(everywhere), keys)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = checkpoint(
@@ -62,13 +77,15 @@ def join_lookup(
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt_count(table: DataFrame) -> DataFrame:
-        return table.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+    def with_salts(table: DataFrame) -> DataFrame:
+        marked = table.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.drop("_key_hash").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-    spread = with_salt_count(rows).select(*rows.columns, one_salt.alias("_salt"))
-    copied = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return join_null_safe(spread, copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return _join_salted(with_salts(rows), with_salts(lookup), keys)
+
+
+def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`join_lookup` with a table that has yet to be computed and measured."""
+    lookup = checkpoint(lookup)
+    return join_lookup(rows, lookup, keys, measured_bytes(lookup))

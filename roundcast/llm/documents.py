@@ -45,10 +45,10 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Consecutive texts in lists of about `SLICE_BYTES`. A longer text stays whole."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Consecutive texts in lists of about ``n_bytes``. A longer text stays whole."""
     lengths = pc.binary_length(texts).to_numpy()
-    slice_of = (np.cumsum(lengths) - lengths) // SLICE_BYTES
+    slice_of = (np.cumsum(lengths) - lengths) // n_bytes
     _, starts, sizes = np.unique(slice_of, return_index=True, return_counts=True)
     for start, size in zip(starts, sizes, strict=True):
         yield texts.slice(start, size).to_pylist()

@@ -1,10 +1,14 @@
 """Named queries on a folder of text tables. Each takes ``(spark, folder)`` and uses the defaults."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundcast.llm import decontamination, pieces, quality, repeats, simhash
+from roundcast.llm import decontamination, language_model, pieces, quality, repeats, simhash
 from roundcast.llm.documents import text_bytes
+from roundcast.llm.toxicity import ToxicityModel
+from roundcast.llm.warc import Archive
+from roundcast.operators.lookup import join_measured
+from roundcast.sources.scratch import new_folder, stage
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out(one_in: int) -> Column:
+    """Whether a document is kept from training. It depends on the id alone, in any engine."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
+
+
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Each document's best segmentations, and whether the best decodes to its text again."""
     model = pieces.PieceModel.load()
@@ -66,3 +75,51 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, learnt from four fifths of the labels."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = ToxicityModel.fit(docs, labels.where(~is_held_out(5)))
+    return model.with_toxicity(docs).select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a Pitman-Yor model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    return language_model.score_documents(docs, ~is_held_out(10)).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive, and list what reading it back finds."""
+    archive = Archive.write(read_table(spark, folder, "pages"), new_folder(spark, "archive"))
+    size = F.length("payload").cast("bigint")
+    records = stage(archive.records().withColumn("size", size).drop("payload", "url"), "records")
+    responses = records.where("record_type = 'response'")
+    stored = responses.select("record_id", "page_id", "size").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("size")
+    revisited = stored.toDF("refers_to", "original", "size").join(
+        revisits.select("refers_to").distinct(), "refers_to"
+    )
+    resolved = join_measured(revisits, revisited, ["refers_to"])
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
+        "page_id",
+        F.col("size").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original").alias("refers_to"),
+    )

@@ -23,7 +23,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restore(edited: DataFrame, text: Column, is_changed: Column) -> DataFrame:
     """Undo `_set_aside` with a new text and its length. Rows that were cut to nothing go."""
-    row = F.col("row").withField("text", text)
+    row = F.col("row").withField("text", F.when(is_changed, text).otherwise(F.col("text")))
     if "n_chars" in edited.schema["row"].dataType.names:
         n_chars = F.when(is_changed, F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)

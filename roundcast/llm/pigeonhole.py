@@ -27,6 +27,7 @@ _HISTOGRAM_BITS = 12
 _ENTRIES_PER_TASK = 2_000_000
 _CANDIDATES_PER_STEP = 1_000_000
 _ENTRIES = "partition int, key bigint, fingerprint bigint, is_probe boolean"
+_LINKS = "first bigint, second bigint"
 
 
 def bits_of(values: np.ndarray) -> np.ndarray:
@@ -207,6 +208,20 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
+def _stars(values: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """A link from every value to the least one of its set."""
+    is_linked = roots != np.arange(len(values))
+    return pa.record_batch({"first": values[is_linked], "second": values[roots[is_linked]]})
+
+
+def _merge_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the stars that different tasks found around the same fingerprints."""
+    if received := list(batches):
+        ends = np.concatenate(pa.Table.from_batches(received).columns)
+        values, nodes = np.unique(ends, return_inverse=True)
+        yield _stars(values, _unite(np.arange(len(values)), *nodes.reshape(2, -1)))
+
+
 def _verify(entries: pa.Table, max_distance: int) -> pa.RecordBatch:
     """Compare each probe with its bucket, and keep only enough links to span what is connected."""
     buckets, is_probe = entries["bucket"].to_numpy(), entries["is_probe"].to_numpy()
@@ -221,8 +236,7 @@ def _verify(entries: pa.Table, max_distance: int) -> pa.RecordBatch:
         right = members[ranges(firsts[rows], sizes[rows])]
         is_near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
         roots = _unite(roots, left[is_near], right[is_near])
-    is_linked = roots != np.arange(len(values))
-    return pa.record_batch({"first": values[is_linked], "second": values[roots[is_linked]]})
+    return _stars(values, roots)
 
 
 def spanning_links(
@@ -244,4 +258,7 @@ def spanning_links(
         if received := list(batches):
             yield _verify(pa.Table.from_batches(received), max_distance)
 
-    return bounded.repartition(n_tasks, "bucket").mapInArrow(verify, "first bigint, second bigint")
+    links = stage(bounded.repartition(n_tasks, "bucket").mapInArrow(verify, _LINKS), "links")
+    # A fingerprint is first in at most one link per entry of its own, so no key here is hot.
+    n_tasks = max(1, math.ceil(links.count() / _ENTRIES_PER_TASK))
+    return links.repartition(n_tasks, "first").mapInArrow(_merge_stars, _LINKS)

@@ -43,6 +43,15 @@ class FeatureStore:
         features = self.revisions.read().where(F.col("batch").isNull()).select(*MATCH_FEATURES)
         return features.join(_newest_matches(self.uploads()), "match_id", "left_semi")
 
+    def compact(self) -> None:
+        """Store a snapshot without the features of uploads that later ones have replaced."""
+
+        def still_needed(rows: DataFrame) -> DataFrame:
+            uploads, features = (rows.where(f"batch IS {state}") for state in ("NOT NULL", "NULL"))
+            return uploads.unionByName(features.join(_newest_matches(uploads), "match_id", "semi"))
+
+        self.revisions.compact(still_needed)
+
     def _unseen(self, headers: DataFrame) -> DataFrame:
         return recordings(headers).join(self.uploads(), "match_id", "left_anti")
 
@@ -75,3 +84,10 @@ class FeatureStore:
             self.apply_batch(name, telemetry.headers.where(month == first_day), telemetry)
             applied.append(name)
         return applied
+
+
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Compact any stored table, and a feature store by its own rule."""
+    table = RevisionTable.open(spark, path)
+    is_feature_store = set(_UPLOAD_COLUMNS) <= set(table.schema.names)
+    (FeatureStore(spark, path) if is_feature_store else table).compact()

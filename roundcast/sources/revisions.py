@@ -1,9 +1,11 @@
 """A Parquet table that grows by numbered batches, each of which is stored whole or not at all."""
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,18 @@ from pyspark.sql.types import StructType
 from roundcast.sources import files
 
 _REVISION_IN_PATH = r"-(\d+)-[0-9a-f]{32}/[^/]+$"
+_FOLDER_NAME = re.compile(r"/(snapshot|changes|merged(\d+))-(\d+)-[0-9a-f]{32}$")
 _KEY_MARK = "is_revision_key"
+# This many folders of one size are merged into one of the next.
+MERGE_FAN_IN = 4
+
+
+class _Folder(NamedTuple):
+    """A finished folder, which stands for the ``span`` revisions that end with ``revision``."""
+
+    revision: int
+    span: float
+    path: str
 
 
 @dataclass(frozen=True)
@@ -20,8 +33,9 @@ class RevisionTable:
     """The target of streams and incremental jobs.
 
     Each batch is written to a new folder, ``changes-<revision>-<attempt>``, which counts once it
-    has Spark's success marker. A write costs as much as its batch, however large the table is. A
-    job that stops half-way leaves a folder that readers ignore, and nothing is ever rewritten.
+    has Spark's success marker. A job that stops half-way leaves a folder that readers ignore, and
+    nothing is ever rewritten. Runs of 4, 16, 64, ... revisions are also merged into one folder, so
+    the folders that a reader opens, and the times a row is copied, grow only with their logarithm.
 
     With a ``key``, a revision's rows replace all earlier rows with the same key. Without one they
     are appended. Writers give the key and the ``schema``; readers use `open`.
@@ -41,31 +55,46 @@ class RevisionTable:
 
     def last_revision(self) -> int:
         """The highest stored revision; -1 for an empty table."""
-        return max([*self._finished("changes"), *self._finished("snapshot")], default=-1)
+        return max((folder.revision for folder in self._finished()), default=-1)
 
     def commit(self, rows: DataFrame, revision: int) -> bool:
         """Store a batch unless its revision is there already. Returns whether it was written."""
         if revision <= self.last_revision():
             return False
         self._write(rows, "changes", revision)
+        span = 1
+        while (revision + 1) % (span * MERGE_FAN_IN) == 0:
+            span *= MERGE_FAN_IN
+        if span > 1:
+            self._merge(revision, span)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the key are pushed down to the files."""
-        return self._read_up_to(self.last_revision())
-
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, after which readers skip all older folders."""
-        revision = self.last_revision()
-        if revision >= 0 and revision not in self._finished("snapshot"):
-            self._write(self._read_up_to(revision), "snapshot", revision)
-
-    def _read_up_to(self, last: int) -> DataFrame:
-        snapshots = self._finished("snapshot")
-        base = max((revision for revision in snapshots if revision <= last), default=-1)
-        folders = [snapshots[base]] if base >= 0 else []
-        changes = self._finished("changes")
-        folders += [folder for revision, folder in changes.items() if base < revision <= last]
+        return self._read(self._cover())
+
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store the rows to ``keep`` as a snapshot, after which readers skip all older folders."""
+        cover = self._cover()
+        if cover and cover[0].span < math.inf:
+            self._write(keep(self._read(cover)), "snapshot", cover[0].revision)
+
+    def _cover(self) -> list[_Folder]:
+        """The fewest folders that hold every revision once, the newest first."""
+        cover: list[_Folder] = []
+        for folder in sorted(self._finished(), reverse=True):
+            if not cover or folder.revision <= cover[-1].revision - cover[-1].span:
+                cover.append(folder)
+        return cover
+
+    def _merge(self, revision: int, span: int) -> None:
+        run = [part for part in self._cover() if part.revision - part.span >= revision - span]
+        if len(run) > 1:
+            merged_span = revision - run[-1].revision + run[-1].span
+            self._write(self._read(run).hint("rebalance"), f"merged{merged_span}", revision)
+
+    def _read(self, cover: Sequence[_Folder]) -> DataFrame:
+        folders = [folder.path for folder in cover]
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"no finished revision at {self.path}")
@@ -90,9 +119,11 @@ class RevisionTable:
             rows = rows.withMetadata(name, {_KEY_MARK: True})
         files.marked_writer(rows).parquet(folder)
 
-    def _finished(self, kind: str) -> dict[int, str]:
-        markers = files.glob(self.spark, f"{self.path}/{kind}-*/{files.SUCCESS_MARKER}")
-        return {
-            int(re.search(_REVISION_IN_PATH, marker).group(1)): marker.rsplit("/", 1)[0]
-            for marker in markers
-        }
+    def _finished(self) -> list[_Folder]:
+        folders = []
+        for marker in files.glob(self.spark, f"{self.path}/*-*/{files.SUCCESS_MARKER}"):
+            if name := _FOLDER_NAME.search(marker.rsplit("/", 1)[0]):
+                kind, span, revision = name.groups("1")
+                span = math.inf if kind == "snapshot" else int(span)
+                folders.append(_Folder(int(revision), span, name.string))
+        return folders

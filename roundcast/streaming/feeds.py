@@ -24,9 +24,13 @@ def read_feed(
 def replay_table(spark: SparkSession, folder: str, name: str, n_batches: int = 3) -> DataFrame:
     """A table at rest as a stream of about ``n_batches`` batches, for backfills and rehearsals.
 
-    A stream takes whole files, so the rows are first copied, unchanged, into small enough ones.
+    A folder of enough parts is streamed in place. A stream takes whole files, so a table of fewer
+    is first copied, unchanged, into smaller ones.
     """
-    table, feed = read_table(spark, folder, name), new_folder(spark, f"{name}-feed")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(feed)
-    n_files = len(spark.read.schema(table.schema).parquet(feed).inputFiles())
+    table, feed = read_table(spark, folder, name), f"{folder}/{name}.parquet"
+    n_files = len(table.inputFiles())
+    if n_files < max(2, n_batches):
+        feed = new_folder(spark, f"{name}-feed")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(feed)
+        n_files = len(spark.read.schema(table.schema).parquet(feed).inputFiles())
     return read_feed(spark, feed, name, max(1, n_files // n_batches))

@@ -44,15 +44,30 @@ def follow_features(
 
 
 def follow_alive_counts(ticks: DataFrame, path: str, interval: str | None = None) -> LiveTable:
-    """The players, and the living ones of each side, at every tick outside warm-up."""
+    """The players, and the living ones of each side, at every tick outside warm-up.
+
+    The stream itself holds no state. The table keeps the ids behind each count, as ``_<count>``,
+    and a batch is merged with the stored rows of its own ticks, however long ago those came.
+    """
     present = {
-        "players": F.collect_set("steamid"),
-        "t_alive": living_players(game.T_TEAM),
-        "ct_alive": living_players(game.CT_TEAM),
+        "_players": F.collect_set("steamid"),
+        "_t_alive": living_players(game.T_TEAM),
+        "_ct_alive": living_players(game.CT_TEAM),
     }
-    sizes = (F.size(players).cast("bigint").alias(name) for name, players in present.items())
-    counts = ticks.where(game.is_live()).groupBy(*MOMENT).agg(*sizes)
-    return upsert(counts, path, MOMENT, interval)
+    counts = {name[1:]: F.size(name).cast("bigint") for name in present}
+    columns = dict.fromkeys([*MOMENT, *counts], "bigint") | dict.fromkeys(present, "array<bigint>")
+    table = RevisionTable(ticks.sparkSession, path, MOMENT, ddl(columns))
+
+    def revise(batch: DataFrame) -> DataFrame:
+        ids = (players.alias(name) for name, players in present.items())
+        arrived = checkpoint(batch.groupBy(*MOMENT).agg(*ids))
+        stored = match_filter(arrived.select("match_id").distinct())(table.read())
+        earlier = stored.select(*MOMENT, F.struct(*present).alias("earlier"))
+        merged = {name: F.coalesce(F.array_union(name, f"earlier.{name}"), name) for name in present}
+        joined = arrived.join(earlier, MOMENT, "left")
+        return joined.withColumns(merged).withColumns(counts).select(*columns)
+
+    return keep_current(ticks.where(game.is_live()), table, interval, revise)
 
 
 def follow_rounds(

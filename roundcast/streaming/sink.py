@@ -17,9 +17,10 @@ class LiveTable:
     query: StreamingQuery
 
     def result(self) -> DataFrame:
-        """Wait until the stream ends, then read the table."""
+        """Wait until the stream ends, then read the table without its ``_`` working columns."""
         self.query.awaitTermination()
-        return self.table.read()
+        rows = self.table.read()
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 def keep_current(

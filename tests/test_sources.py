@@ -150,3 +150,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("key", "n_batches"), [([], 18), (["key"], 50)])
+def test_few_folders_are_read_however_many_batches_came(spark, tmp_path, key, n_batches):
+    table, wanted = RevisionTable(spark, str(tmp_path), key, "key int, value int"), []
+    for revision in range(n_batches):
+        table.commit(spark.sql(f"SELECT {revision % 7} AS key, {revision} AS value"), revision)
+        wanted.append((revision % 7, revision))
+        if revision == 5 and not key:
+            table.compact()
+        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 8
+    assert_same_rows(table.read(), wanted[-7:] if key else wanted)

@@ -14,12 +14,36 @@ from roundcast.operators.ordered import with_running_sums
 from roundcast.operators.sampling import SEED
 from roundcast.sources.scratch import checkpoint
 
-BIN_BITS = 8
+# Scores are binned ever more finely, until that can move the AUC by no more than this.
+MAX_BINNING_ERROR = 0.0005
+_BIN_BITS = range(8, 14)
 FILES_PER_CHUNK = 4096
 # With fewer recordings than this, percentiles of resamples say nothing.
 MIN_FILES = 10
 
 
+def _binning_error(binned: DataFrame, keys: Sequence[str]) -> float:
+    """The most that any group's AUC can be off because unequal scores in a bin count as ties."""
+    is_mixed = F.min("probability") < F.max("probability")
+    positives, negatives = F.sum("label").cast("double"), F.sum(1 - F.col("label"))
+    bins = binned.groupBy(*keys, "bin").agg(
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.when(is_mixed, positives * negatives).alias("unsure"),
+    )
+    share = F.try_divide(F.sum("unsure"), F.sum("positives") * F.sum("negatives"))
+    return (bins.groupBy(*keys).agg(share.alias("share")).agg(F.max("share")).first()[0] or 0) / 2
+
+
+def _with_fine_bins(predictions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The predictions with a ``bin`` that keeps within `MAX_BINNING_ERROR`, and the bin count."""
+    for bits in _BIN_BITS:
+        binned = with_bins(predictions, keys, "probability", bits, "label")
+        if _binning_error(binned, keys) <= MAX_BINNING_ERROR:
+            return binned, 2**bits
+    raise RuntimeError(f"{2 ** _BIN_BITS[-1]} bins are too few for these scores")
+
+
 def _file_histograms(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label counts per recording and score bin, with the recordings dealt into bounded chunks."""
     files = predictions.select(*keys, "demo_file").distinct().withColumn("files", F.lit(1))
@@ -30,17 +54,16 @@ def _file_histograms(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.floor(F.col("files_before") / FILES_PER_CHUNK).alias("chunk"),
         (F.col("files_before") % FILES_PER_CHUNK).alias("slot"),
     )
-    binned = with_bins(predictions, keys, "probability", BIN_BITS)
-    counts = label_counts(binned, [*keys, "demo_file", "bin"])
+    counts = label_counts(predictions, [*keys, "demo_file", "bin"])
     enough = chunks.where(F.col("n_files") >= MIN_FILES)
     return join_null_safe(counts, enough, [*keys, "demo_file"]).drop("demo_file")
 
 
 def _resampled_histograms(
-    histograms: DataFrame, keys: Sequence[str], n_resamples: int, seed: int
+    histograms: DataFrame, keys: Sequence[str], n_bins: int, n_resamples: int, seed: int
 ) -> DataFrame:
     """Label counts per resample and bin: the recordings' histograms, weighted by their draws."""
-    chunk_size, n_bins = FILES_PER_CHUNK, 2**BIN_BITS
+    chunk_size = FILES_PER_CHUNK
 
     def draws_in_chunk(chunk: int, n_files: int) -> np.ndarray:
         """Halve the range of chunks down to this one, splitting the draws at each step.
@@ -97,7 +120,9 @@ def auc_interval(
     recordings are one matrix product.
     """
     predictions = checkpoint(predictions.select(*keys, "demo_file", "probability", "label"))
-    resampled = _resampled_histograms(_file_histograms(predictions, keys), keys, n_resamples, seed)
+    binned, n_bins = _with_fine_bins(predictions, keys)
+    histograms = _file_histograms(binned, keys)
+    resampled = _resampled_histograms(histograms, keys, n_bins, n_resamples, seed)
     up_to_bin = Window.partitionBy(*keys, "resample").orderBy("bin")
     tail = (1 - confidence) / 2
     intervals = (

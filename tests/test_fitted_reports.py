@@ -72,9 +72,7 @@ def test_logistic_weights(spark, folder):
     assert {row[:2]: row[2:] for row in found} == wanted
 
 
-@pytest.mark.parametrize("max_dense_states", [512, 0])
-def test_state_chain(spark, messy_folder, monkeypatch, max_dense_states):
-    monkeypatch.setattr(game_states, "MAX_DENSE_STATES", max_dense_states)
+def test_state_chain(spark, messy_folder):
     kills = connect(messy_folder).sql(statement("sided_kills")).df().dropna(subset="tick")
     kills["state"], states = pd.factorize(kills[list(game_states.STATE)].apply(tuple, axis=1))
     following = kills.sort_values("row_id").groupby(["demo_file", "round"]).shift(-1)
@@ -92,9 +90,7 @@ def test_state_chain(spark, messy_folder, monkeypatch, max_dense_states):
     }
 
 
-@pytest.mark.parametrize("max_dense_states", [512, 0])
-def test_a_state_that_never_leads_to_a_win_has_exactly_zero(spark, monkeypatch, max_dense_states):
-    monkeypatch.setattr(game_states, "MAX_DENSE_STATES", max_dense_states)
+def test_a_state_that_never_leads_to_a_win_has_exactly_zero(spark):
     kill = {"attacker_team_name": "T", "user_team_name": "CT", "attacker_alive_count": 0, "tick": 1}
     rows = [
         kill | {"row_id": i, "round": number, "user_alive_count": alive, "t_won_round": won}

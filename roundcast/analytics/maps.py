@@ -116,7 +116,7 @@ def post_plant_outcomes(telemetry: Telemetry) -> DataFrame:
         .agg(F.min(F.struct("tick", "bomb_site")).alias("plant"))
         .select("match_id", "end_tick", "winner", "plant.*")
     )
-    advantages = at_moments(side_strength(telemetry.ticks), telemetry.plants).select(
+    advantages = side_strength(at_moments(telemetry.ticks, telemetry.plants)).select(
         *MOMENT, (F.col("t_alive") - F.col("ct_alive")).alias("t_advantage")
     )
     return (

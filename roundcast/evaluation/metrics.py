@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.functions.scores import predicts_t, ratio_or_zero, surprise
-from roundcast.operators.ordered import BLOCK, sum_before, with_range_blocks
+from roundcast.operators.ordered import BLOCK, sum_before
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 METRICS = ("accuracy", "f1", "balanced_accuracy", "log_loss", "auc")
 LABEL_COUNTS = ("positives", "negatives")
 _CLASS_SCORES = ("precision", "recall", "f1")
+# Blocks of scores are even in log odds, so they are narrowest where confident scores crowd.
+_BLOCKS_PER_LOG_ODDS = 4096
 
 
 def label_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,10 +80,11 @@ def summarize(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     AUC, each block of scores counts its own well-ordered pairs. Across blocks, every positive is
     above all negatives of the blocks before.
     """
-    counts = label_counts(predictions, [*keys, "probability"])
+    log_odds = surprise(1.0 - F.col("probability")) - surprise(F.col("probability"))
     positives, negatives = F.col("positives"), F.col("negatives")
     blocks = (
-        with_range_blocks(counts, *keys, "probability")
+        label_counts(predictions, [*keys, "probability"])
+        .withColumn(BLOCK, F.floor(_BLOCKS_PER_LOG_ODDS * log_odds))
         .withColumn("below", sum_before(negatives, [*keys, BLOCK], ["probability"]))
         .groupBy(*keys, BLOCK)
         .agg(*_tallies(positives, negatives), _well_ordered_pairs(F.col("below")).alias("pairs"))
@@ -144,6 +147,27 @@ def classification_report(summary: DataFrame, keys: Sequence[str] = ()) -> DataF
     return report.where(F.col("support").isNotNull())
 
 
+def detailed_report(summary: DataFrame) -> DataFrame:
+    """One model's classification report with the counts behind it, its AUC and its log loss."""
+    tp, fp, fn, tn = (F.col(name) for name in CONFUSION)
+
+    def per_class(zero: Column, one: Column) -> Column:
+        entry = F.col("entry")
+        return F.when(entry == "0", zero).when(entry == "1", one).otherwise(zero + one)
+
+    carried = [*CONFUSION, "auc", "log_loss"]
+    return classification_report(summary.where("n_rows > 0"), carried).select(
+        "entry",
+        "support",
+        per_class(tn + fn, tp + fp).alias("n_predicted"),
+        per_class(tn, tp).alias("n_right"),
+        *_CLASS_SCORES,
+        "accuracy",
+        "auc",
+        "log_loss",
+    )
+
+
 def metrics_table(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The classification report turned on its side, with accuracy and AUC on each of its rows."""
     entries = _report_entries()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from roundcast.functions.game import (
     CT_TEAM,
     T_TEAM,
+    TEAMS,
     elapsed_seconds,
+    flag,
     is_live,
     side_name,
     whole_seconds,
@@ -69,31 +71,26 @@ def side_strength(ticks: DataFrame) -> DataFrame:
 
 
 def teams_at(ticks: DataFrame, *events: DataFrame, with_clocks: bool = True) -> DataFrame:
-    """For the ticks of some events, ``teams``: each team's side, living rows and clock readings.
+    """For the ticks of some events, ``teams``: the living rows of each team and the clock readings.
 
     Clocks and head counts travel in one column, so all who need either share one scan of the
-    player states and one shuffle. `each_clock` and `each_alive_count` unpack it.
+    player states and one shuffle, of a row per tick. `each_clock` and `each_alive_count` unpack it.
     """
+    team, alive = F.col("team_num"), flag(F.col("is_alive")).cast("bigint").alias("alive")
     # Wrapped in a struct, an unknown time in live play stays apart from having no reading.
     clock = F.struct(whole_seconds(elapsed_seconds()).alias("clock"))
-    reading = F.when(is_live() & with_clocks, clock)
-    counted = ticks.groupBy(*MOMENT, "team_num", reading.alias("reading")).agg(
-        F.count_if("is_alive").alias("alive")
-    )
-    team = F.struct("team_num", side_name("team_num").alias("side"), "alive", "readings")
-    return (
-        at_moments(counted, *events)
-        .repartition(*MOMENT)
-        .groupBy(*MOMENT, "team_num")
-        .agg(F.sum("alive").alias("alive"), F.collect_list("reading").alias("readings"))
-        .groupBy(*MOMENT)
-        .agg(F.collect_list(team).alias("teams"))
+    teams = F.struct(
+        F.collect_set(F.when(is_live() & with_clocks, clock)).alias("readings"),
+        F.sum(F.when(team == T_TEAM, alive)).alias("t_alive"),
+        F.sum(F.when(team == CT_TEAM, alive)).alias("ct_alive"),
+        F.collect_list(F.when(~team.isin(*TEAMS), F.struct(team, alive))).alias("onlookers"),
     )
+    return at_moments(ticks.groupBy(*MOMENT).agg(teams.alias("teams")), *events)
 
 
 def each_clock() -> Column:
     """One row per distinct clock reading in ``teams``; one null if there is none."""
-    return F.explode_outer(F.array_distinct(F.flatten("teams.readings")["clock"]))
+    return F.explode_outer("teams.readings.clock")
 
 
 def each_alive_count(side: str) -> Column:
@@ -101,8 +98,14 @@ def each_alive_count(side: str) -> Column:
 
     Someone without a side is matched with every team of onlookers.
     """
+    onlookers = F.col("teams.onlookers")
 
-    def is_on_side(team: Column) -> Column:
-        return team["team_num"].isNotNull() & team["side"].eqNullSafe(F.col(side))
+    def living(team: Column) -> Column:
+        own = F.filter(onlookers, lambda row: (row["team_num"] == team) & (row["alive"] == 1))
+        return F.size(own).cast("bigint")
 
-    return F.explode_outer(F.filter("teams", is_on_side)["alive"])
+    return F.explode_outer(
+        F.when(F.col(side) == "T", F.array("teams.t_alive"))
+        .when(F.col(side) == "CT", F.array("teams.ct_alive"))
+        .otherwise(F.transform(F.array_distinct(onlookers["team_num"]), living))
+    )

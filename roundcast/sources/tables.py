@@ -21,7 +21,9 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     files.require_path(spark, path, f"table {name}")
     require_columns(spark.read.parquet(path), TABLES[name], f"table {name} at {path}")
-    return nan_to_null(spark.read.schema(ddl(TABLES[name])).parquet(path))
+    rows = spark.read.schema(ddl(TABLES[name])).parquet(path)
+    # Logged probabilities only count inside [0, 1]. Left as stored, that filter reaches the files.
+    return rows if name == "prediction_log" else nan_to_null(rows)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundcast.extraction.rounds import in_rounds, played_rounds
+from roundcast.extraction.rounds import in_rounds, is_decided, played_rounds
 from roundcast.extraction.state import side_strength
 from roundcast.functions import game
-from roundcast.operators.temporal import MOMENT
+from roundcast.operators.temporal import MOMENT, at_moments
 from roundcast.sources.scratch import checkpoint
 from roundcast.sources.tables import Telemetry
 
@@ -52,6 +52,42 @@ def round_summary(telemetry: Telemetry) -> DataFrame:
     return _with_running_score(summary)
 
 
+def match_results(telemetry: Telemetry) -> DataFrame:
+    """Each match's decided rounds by winning team, with teams numbered as in the roster.
+
+    The players' states at a round's end vote on whether the teams have swapped sides. A round on
+    which they are silent or split stays ``unassigned``.
+    """
+    rounds = played_rounds(telemetry.starts, telemetry.ends).where(is_decided())
+    ends = rounds.select("match_id", F.col("end_tick").alias("tick"), "winner")
+    seats = (
+        telemetry.rosters.groupBy("match_id", "steamid")
+        .agg(F.min_by("team_number", "seq").alias("team"))
+        .where(F.col("team").isin(*game.TEAMS))
+    )
+    votes = (
+        at_moments(telemetry.ticks.where(F.col("team_num").isin(*game.TEAMS)), ends)
+        .select(*MOMENT, "steamid", "team_num")
+        .distinct()
+        .join(seats, ["match_id", "steamid"])
+        .groupBy(*MOMENT)
+        .agg(F.expr("sum(if(team_num = team, 1, -1))").alias("unswapped"))
+    )
+    for_team_2 = F.expr("if(winner = 'T', 1, -1) * coalesce(unswapped, 0)")
+    lead = F.col("team_2_wins") - F.col("team_3_wins")
+    return (
+        ends.join(votes, MOMENT, "left")
+        .groupBy("match_id")
+        .agg(
+            F.count("*").alias("rounds"),
+            F.count_if(for_team_2 > 0).alias("team_2_wins"),
+            F.count_if(for_team_2 < 0).alias("team_3_wins"),
+            F.count_if(for_team_2 == 0).alias("unassigned"),
+        )
+        .withColumn("winning_team", F.when(lead > 0, game.T_TEAM).when(lead < 0, game.CT_TEAM))
+    )
+
+
 def state_timeline(telemetry: Telemetry) -> DataFrame:
     """The labelled game state at every recorded tick of a round, for win-probability curves."""
     rounds = played_rounds(telemetry.starts, telemetry.ends).drop("reason")

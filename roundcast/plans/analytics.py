@@ -22,6 +22,11 @@ def round_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rounds.round_summary(Telemetry.read(spark, folder))
 
 
+def match_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match's final score and winner by team, across the swaps of sides."""
+    return rounds.match_results(Telemetry.read(spark, folder))
+
+
 def round_state_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled game state at every recorded tick of a round."""
     return rounds.state_timeline(Telemetry.read(spark, folder))

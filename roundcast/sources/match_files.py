@@ -1,7 +1,7 @@
-"""A folder with one file of decoded events per match.
+"""A folder with one file of decoded telemetry per match.
 
-Each file is JSON Lines. A line holds the columns of one event and, under ``event``, the name of
-the table it belongs to::
+Each file is JSON Lines. A line holds the columns of one event, player state, roster entry or
+header and, under ``event``, the name of the table it belongs to::
 
     {"event": "round_start", "match_id": 7, "tick": 960, "round": 1}
 """
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from roundcast.functions.game import RECORDING_SUFFIX
 from roundcast.operators.stacking import stack
 from roundcast.sources import files
-from roundcast.sources.schemas import TABLES, ddl
+from roundcast.sources.schemas import TABLES, ddl, nan_to_null
+from roundcast.sources.tables import TELEMETRY_TABLES, Telemetry
 
 EVENT_TABLES = ("round_start", "round_end", "bomb_planted", "player_death")
 _LINE_SCHEMA = {
     "event": "string",
-    **{column: kind for table in EVENT_TABLES for column, kind in TABLES[table].items()},
+    **{column: kind for table in TELEMETRY_TABLES for column, kind in TABLES[table].items()},
 }
 
 
@@ -41,11 +42,18 @@ def event_table(lines: DataFrame, event: str) -> DataFrame:
     return lines.where(F.col("event") == event).select(*TABLES[event], "file_name")
 
 
+def telemetry_of(lines: DataFrame) -> Telemetry:
+    """The tables in stored lines. A recording is known by the name of the file that was read."""
+    named = lines.withColumn("path", F.col("file_name"))
+    return Telemetry(lambda name: nan_to_null(event_table(named, name).drop("file_name")))
+
+
 def load_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What was loaded: one row per file and event, with its row count and range of ticks."""
     rows = stack(
         table.select("file_name", F.lit(event).alias("event"), "match_id", "tick")
         for event, table in tables.items()
+        if event in EVENT_TABLES
     )
     return rows.groupBy("file_name", "event").agg(
         F.min("match_id").alias("match_id"),

@@ -6,20 +6,25 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roundcast.extraction import jobs as extraction
-from roundcast.extraction.incremental import FeatureStore
+from roundcast.extraction.incremental import FeatureStore, compact_table
 from roundcast.extraction.kills import FeatureOptions
 from roundcast.learning import jobs as learning
-from roundcast.learning.boosting import TreeParameters
+from roundcast.learning.encoding import ModelColumns
+from roundcast.learning.explanation import explain
 from roundcast.learning.inspection import split_importance
 from roundcast.learning.model import WinModel
+from roundcast.learning.parameters import TreeParameters
+from roundcast.learning.promotion import retrain_and_promote
 from roundcast.learning.search_space import DEFAULT_SPACE, Range, SearchSpace
+from roundcast.learning.training import train_on_columns
 from roundcast.learning.tuning import TUNING_METRICS
 from roundcast.plans import named_queries
 from roundcast.session import build_session
-from roundcast.sources.revisions import RevisionTable
+from roundcast.sources.feature_csv import read_feature_csv
+from roundcast.sources.files import require_path
 from roundcast.sources.schemas import SchemaError
 from roundcast.sources.tables import Telemetry, write_table
 from roundcast.streaming import matches, models
@@ -40,8 +45,9 @@ STREAMS = {
 
 _PATHS = {
     "input": "folder that holds each table as <name>.parquet",
-    "folder": "folder with one JSON Lines file of events per match",
+    "folder": "folder with one JSON Lines file of telemetry per match",
     "csv": "the feature CSV",
+    "rows": "a Parquet table if the name ends in .parquet, else a feature CSV",
     "model": "folder of the saved model",
     "table": "folder of the stored table",
     "output": "folder to write to",
@@ -63,11 +69,21 @@ def _options(args: Namespace) -> FeatureOptions:
     return FeatureOptions(site_in_hindsight=not args.no_hindsight, pair_by=args.pair_by)
 
 
+def _read_rows(spark: SparkSession, path: str) -> DataFrame:
+    require_path(spark, path, "table")
+    return spark.read.parquet(path) if path.endswith(".parquet") else read_feature_csv(spark, path)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load per-match event files into one table per event name."""
+    """Load per-match files into the tables that the other commands read."""
     extraction.ingest_match_files(spark, args.folder, args.output)
 
 
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Go from per-match files straight to the feature CSV."""
+    extraction.extract_match_files(spark, args.folder, args.csv, _options(args))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Sort matches into accepted and quarantined ones."""
     extraction.sort_out_matches(spark, args.input, args.output).groupBy("accepted").count().show()
@@ -92,13 +108,34 @@ def _baseline(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune, refit and save a model, and validate it beside the untuned one."""
-    learning.train_tuned(
-        spark, args.csv, args.model, args.space, args.trials, args.metric, args.adaptive
-    )
+    search = args.space, args.trials, args.metric, args.adaptive
+    learning.train_tuned(spark, args.csv, args.model, *search, args.validation)
+
+
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a model on chosen columns of any table."""
+    columns = ModelColumns(args.label, tuple(args.features), tuple(args.encode))
+    train_on_columns(_read_rows(spark, args.rows), columns, args.parameters).save(args.model)
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Show how a saved model does on labelled rows."""
+    learning.evaluate_saved_model(args.model, _read_rows(spark, args.rows)).show()
+
+
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Write how much each feature adds to a saved model's log odds for each row."""
+    write_table(explain(args.model, _read_rows(spark, args.rows)), args.output)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain with the matches of a stored feature table, and keep the better model."""
+    store = FeatureStore(spark, args.table, _options(args))
+    retrain_and_promote(args.model, _read_rows(spark, args.rows), store).show()
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Extract and train in one go, reusing a finished CSV."""
+    """Extract and train in one go, reusing a finished CSV of the same input."""
     learning.extract_and_train(
         spark, args.input, args.csv, args.model, args.parameters, _options(args)
     )
@@ -106,7 +143,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write the win probability at each kill of newly decoded matches."""
-    learning.score_matches(spark, args.input, args.model, args.output, _options(args))
+    learning.score_matches(spark, args.input, args.model, args.output)
 
 
 def _importance(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +173,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Snapshot a stored table, so that readers need not go through all its revisions."""
-    RevisionTable.open(spark, args.table).compact()
+    compact_table(spark, args.table)
 
 
 def build_parser() -> ArgumentParser:
@@ -166,6 +203,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(_ingest, "folder", "output")
+    convert = command(_convert, "folder", "csv")
     command(_validate, "input", "output")
     extract = command(_extract, "input", "csv")
     extract.add_argument("--only", metavar="PATH", help="Parquet list of the match ids to take")
@@ -177,9 +215,18 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--trials", type=int, default=10)
     train.add_argument("--metric", choices=TUNING_METRICS, default="balanced_accuracy")
     train.add_argument("--adaptive", action="store_true", help="let scores steer later trials")
+    train.add_argument("--validation", metavar="CSV", help="validate on these kills, train on all")
+
+    fit = command(_fit, "rows", "model")
+    fit.add_argument("--label", required=True, help="the 0/1 column to predict")
+    fit.add_argument("--features", required=True, nargs="+", metavar="COLUMN")
+    fit.add_argument("--encode", default=[], nargs="+", metavar="COLUMN", help="features to code")
+    command(_evaluate, "model", "rows")
+    command(_explain, "model", "rows", "output")
+    promote = command(_promote, "model", "rows", "table")
 
     run_all = command(_run, "input", "csv", "model")
-    score = command(_score, "input", "model", "output")
+    command(_score, "input", "model", "output")
     command(_importance, "model").add_argument("--top", type=int, default=20)
     command(_query, "input", names=named_queries()).add_argument("--output", help=_PATHS["output"])
 
@@ -189,12 +236,12 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--model", help=f"{_PATHS['model']}, for win-probability")
     command(_compact, "table")
 
-    for extracting in (extract, upsert, run_all, score):
+    for extracting in (convert, extract, upsert, run_all, promote):
         extracting.add_argument(
             "--no-hindsight", action="store_true", help="give no bomb site before the plant"
         )
         extracting.add_argument("--pair-by", choices=("round", "seq"), default="round")
-    for fitting in (baseline, run_all):
+    for fitting in (baseline, fit, run_all):
         fitting.add_argument("--parameters", type=tree_parameters, metavar="JSON")
     return parser
 

@@ -1,101 +1,42 @@
-"""Gradient-boosted trees on MLlib, under the parameter names usual for histogram boosters."""
+"""Fitting gradient-boosted trees on encoded rows, and scoring rows with them."""
 
 import math
-import warnings
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundcast.learning.encoding import FEATURES, LABEL, feature_source
-from roundcast.operators.sampling import SEED
+from roundcast.learning.encoding import KILL_COLUMNS, ModelColumns
+from roundcast.learning.parameters import TreeParameters
+from roundcast.learning.shared_passes import BinnedRows, Fit
+from roundcast.learning.tree_tables import to_mllib_model
 from roundcast.sources.scratch import checkpoint
 
 # MLlib takes no missing values. A number below all real ones lets a tree split them off.
 MISSING = -1e30
-# Penalties on leaf values, for which MLlib has no counterpart.
-UNSUPPORTED_PARAMETERS = ("lambda_l1", "lambda_l2")
-# Every level of every tree is a Spark job, so partitions must be worth their scheduling.
+# Every level of a tree is a Spark job, so partitions must be worth their scheduling.
 MIN_ROWS_PER_PARTITION = 25_000
-MAX_ROWS_PER_PARTITION = 2_000_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 MAX_CONCURRENT_FITS = 8
 
 Job = TypeVar("Job")
 Result = TypeVar("Result")
 
 
-@dataclass(frozen=True)
-class TreeParameters:
-    """How to boost. The defaults are the untuned baseline."""
-
-    n_estimators: int = 100
-    learning_rate: float = 0.1
-    num_leaves: int = 31
-    max_depth: int = -1
-    min_data_in_leaf: int = 20
-    max_bin: int = 255
-    min_gain_to_split: float = 0.0
-    bagging_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    random_state: int = SEED
-
-    @classmethod
-    def of(cls, values: Mapping[str, Any] | None) -> "TreeParameters":
-        """Override some defaults. Unknown names are an error, unsupported ones a warning."""
-        values = dict(values or {})
-        for name in UNSUPPORTED_PARAMETERS:
-            if values.pop(name, None):
-                warnings.warn(f"{name} has no counterpart in MLlib and is ignored", stacklevel=2)
-        unknown = values.keys() - {field.name for field in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown tree parameters: {sorted(unknown)}")
-        return cls(**values)
-
-    @property
-    def depth(self) -> int:
-        """MLlib grows whole levels, so the leaf limit becomes the depth that has room for it."""
-        depth_for_leaves = math.ceil(math.log2(self.num_leaves))
-        return min(self.max_depth, depth_for_leaves) if self.max_depth > 0 else depth_for_leaves
-
-    @property
-    def n_passes(self) -> int:
-        """The cost of a fit: at most one pass over the rows per level of each tree."""
-        return self.n_estimators * self.depth
-
-    def estimator(self, n_rows: int) -> GBTClassifier:
-        """The MLlib estimator for a training set of this size.
-
-        ``min_gain_to_split`` is a drop in loss summed over rows. MLlib's gain is a drop in the
-        variance of gradients per row, which near even odds is 4/n of that.
-        """
-        return GBTClassifier(
-            maxIter=self.n_estimators,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_data_in_leaf,
-            maxBins=self.max_bin,
-            minInfoGain=4 * self.min_gain_to_split / (n_rows * self.bagging_fraction),
-            subsamplingRate=self.bagging_fraction,
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            seed=self.random_state,
-        )
-
-
-def feature_array() -> Column:
+def feature_array(columns: ModelColumns = KILL_COLUMNS) -> Column:
     """The model's inputs in order, from rows that went through `CodeTables.with_features`."""
-    numbers = (f"CAST({feature_source(name)} AS DOUBLE)" for name in FEATURES)
+    numbers = (f"CAST(`{columns.source(name)}` AS DOUBLE)" for name in columns.features)
     return F.array(*(F.expr(f"coalesce(nanvl({number}, NULL), {MISSING})") for number in numbers))
 
 
-def with_feature_vector(rows: DataFrame, array: Column | None = None) -> DataFrame:
+def with_feature_vector(rows: DataFrame, array: Column) -> DataFrame:
     """Add the ``features`` vector, in which codes are plain numbers like all the others."""
-    return rows.withColumn("features", array_to_vector(feature_array() if array is None else array))
+    return rows.withColumn("features", array_to_vector(array))
 
 
 def with_probability(vectors: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -112,30 +53,35 @@ def with_probability(vectors: DataFrame, trees: GBTClassificationModel) -> DataF
     )
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """One partition per core, unless that makes them too small to pay or too large to cache."""
-    fewest = math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
-    most = math.ceil(n_rows / MIN_ROWS_PER_PARTITION)
-    return max(1, fewest, min(spark.sparkContext.defaultParallelism, most))
+def partitions_for(n_rows: int) -> int:
+    """Partitions grow in number and size alike. Bags are drawn by partition, so cores play no part."""
+    balanced = math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_PARTITION))
+    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
-def training_vectors(rows: DataFrame, n_rows: int, *keep: str) -> DataFrame:
-    """``features`` and ``label`` of encoded rows, evenly spread, in a fixed order, checkpointed.
+def training_rows(rows: DataFrame, n_rows: int, columns: ModelColumns, fold: Column) -> DataFrame:
+    """``features``, ``label`` and ``fold`` of encoded rows, evenly spread and checkpointed.
 
     Boosting matches rows with their residuals by position. After the loss of an executor, the
     rows must therefore come back in the same order, which a shuffle does not guarantee.
     """
-    spread = rows.repartition(partitions_for(rows.sparkSession, n_rows), "row_id")
-    vectors = with_feature_vector(spread.sortWithinPartitions("row_id"))
-    return checkpoint(vectors.select("features", F.col(LABEL).alias("label"), *keep))
+    spread = rows.repartition(partitions_for(n_rows), "row_id").sortWithinPartitions("row_id")
+    selected = spread.select(feature_array(columns), F.col(columns.label).cast("int"), fold)
+    return checkpoint(selected.toDF("features", "label", "fold"))
 
 
-def fit_trees(rows: DataFrame, parameters: TreeParameters) -> GBTClassificationModel:
-    """Fit on encoded rows that have a ``row_id`` and the label."""
+def fit_trees(
+    rows: DataFrame, parameters: TreeParameters, columns: ModelColumns = KILL_COLUMNS
+) -> GBTClassificationModel:
+    """Fit on encoded rows with a ``row_id``: by MLlib, or by `BinnedRows` for what MLlib lacks."""
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    return parameters.estimator(n_rows).fit(training_vectors(rows, n_rows))
+    training = training_rows(rows, n_rows, columns, fold=F.lit(0))
+    if parameters.suits_mllib:
+        return parameters.estimator(n_rows).fit(with_feature_vector(training, F.col("features")))
+    binned = BinnedRows(training)
+    return to_mllib_model(rows.sparkSession, binned.fit(Fit(parameters)), binned.edges)
 
 
 def fit_side_by_side(
@@ -145,7 +91,7 @@ def fit_side_by_side(
 
     Each fit caches its own binned copy of the rows, so the larger they are, the fewer run at once.
     """
-    room = 4 * spark.sparkContext.defaultParallelism // partitions_for(spark, n_rows)
+    room = 4 * spark.sparkContext.defaultParallelism // partitions_for(n_rows)
     with ThreadPoolExecutor(max(1, min(room, MAX_CONCURRENT_FITS))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit), job) for job in jobs]
         try:

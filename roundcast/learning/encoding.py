@@ -1,16 +1,19 @@
-"""Turning the feature table into the 16 numbers that the model takes."""
+"""Turning a table into the numbers that a model takes; by default the 16 of a kill."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from roundcast.functions import game
-from roundcast.operators.lookup import join_lookup, measured_bytes
+from roundcast.operators.lookup import join_lookup, row_bytes
 from roundcast.operators.ordered import with_position
 from roundcast.sources import files
-from roundcast.sources.schemas import nan_to_null
+from roundcast.sources.schemas import SchemaError, nan_to_null
 from roundcast.sources.scratch import checkpoint
 from roundcast.sources.tables import write_table
 
@@ -41,9 +44,46 @@ def code_column(name: str) -> str:
     return f"{name.removesuffix('_name')}_code"
 
 
-def feature_source(name: str) -> str:
-    """The column that holds a feature's number after `CodeTables.with_features`."""
-    return code_column(name) if name in CATEGORICAL else name
+@dataclass(frozen=True)
+class ModelColumns:
+    """A model's 0/1 label, its features in order, and those of them that need codes."""
+
+    label: str
+    features: tuple[str, ...]
+    categorical: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if not self.features or self.label in self.features:
+            raise ValueError("a model needs features, and its label cannot be one of them")
+        if strays := set(self.categorical) - set(self.features):
+            raise ValueError(f"only features can be encoded, not {sorted(strays)}")
+
+    def source(self, name: str) -> str:
+        """The column that holds a feature's number after `CodeTables.with_features`."""
+        return code_column(name) if name in self.categorical else name
+
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """Add the features that follow from other columns, and check that none is amiss."""
+        if "is_pistol_round" in self.features and "round" in rows.columns:
+            rows = rows.withColumn("is_pistol_round", game.is_pistol_round())
+        _require(rows, self.features, "feature")
+        for field in rows.select(*set(self.features) - set(self.categorical)).schema:
+            if not isinstance(field.dataType, NumericType | BooleanType):
+                raise SchemaError(f"the feature column {field.name} is no number; encode it")
+        return rows
+
+    def require_label(self, rows: DataFrame) -> None:
+        """Raise a `SchemaError` if the rows lack the label."""
+        _require(rows, [self.label], "label")
+
+
+KILL_COLUMNS = ModelColumns(LABEL, FEATURES, CATEGORICAL)
+
+
+def _require(rows: DataFrame, names: Sequence[str], role: str) -> None:
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in names if name.lower() not in present]:
+        raise SchemaError(f"the table lacks the {role} column {', '.join(missing)}")
 
 
 @dataclass(frozen=True)
@@ -56,57 +96,67 @@ class CodeTables:
     """
 
     table: DataFrame
+    columns: ModelColumns = KILL_COLUMNS
 
     @classmethod
-    def fit(cls, kills: DataFrame) -> "CodeTables":
-        """Count and rank the values of all categorical columns in one scan."""
+    def fit(cls, rows: DataFrame, columns: ModelColumns = KILL_COLUMNS) -> "CodeTables":
+        """Count and rank the values of all categorical columns, as text, in one scan."""
+        _require(rows, columns.categorical, "feature")
+        texts = ((F.lit(name), F.col(name).cast("string")) for name in columns.categorical)
+        cells = F.create_map(*chain.from_iterable(texts)).cast("map<string, string>")
         values = (
-            kills.unpivot([], list(CATEGORICAL), "column_name", "value")
+            rows.select(F.explode(cells).alias("column_name", "value"))
             .groupBy("column_name", "value")
             .agg(F.count("*").alias("n_rows"))
         )
         ranked = with_position(values, ["column_name"], [F.asc_nulls_last("value")], "code")
         table = ranked.select("column_name", F.col("code").cast("int"), "value", "n_rows")
-        return cls(checkpoint(table))
+        return cls(checkpoint(table), columns)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CodeTables":
+    def load(
+        cls, spark: SparkSession, path: str, columns: ModelColumns = KILL_COLUMNS
+    ) -> "CodeTables":
         """Read what `save` wrote."""
         files.require_path(spark, path, "code tables")
-        return cls(checkpoint(spark.read.parquet(path)))
+        return cls(checkpoint(spark.read.parquet(path)), columns)
 
     def save(self, path: str) -> None:
         """Store the codes as a Parquet table, replacing earlier ones."""
         write_table(self.table, path)
 
     @cached_property
+    def _sizes(self) -> dict[str, tuple[int, int]]:
+        """Each column's number of values and bytes. One long tail must not make all look large."""
+        sizes = self.table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(self.table)))
+        found = {name: (n_values, n_bytes) for name, n_values, n_bytes in sizes.collect()}
+        return {name: found.get(name, (0, 0)) for name in self.columns.categorical}
+
+    @property
     def unseen_codes(self) -> dict[str, int]:
         """Per column, the code of all values that training never saw: one above the last."""
-        sizes = dict(self.table.groupBy("column_name").count().collect())
-        return {name: sizes.get(name, 0) for name in CATEGORICAL}
-
-    @cached_property
-    def _bytes(self) -> int:
-        return measured_bytes(self.table)
+        return {name: n_values for name, (n_values, _) in self._sizes.items()}
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add each categorical column's `code_column`. New values never shift known codes."""
-        for name in CATEGORICAL:
+        for name, (_, n_bytes) in self._sizes.items():
             codes = self.table.where(F.col("column_name") == name).select(
-                F.col("value").alias(name), F.col("code").alias(code_column(name))
+                F.col("value").alias("_value"), F.col("code").alias(code_column(name))
             )
-            rows = join_lookup(rows, codes, [name], self._bytes)
+            rows = rows.drop(code_column(name)).withColumn("_value", F.col(name).cast("string"))
+            rows = join_lookup(rows, codes, ["_value"], n_bytes).drop("_value")
         return rows.fillna({code_column(name): code for name, code in self.unseen_codes.items()})
 
-    def with_features(self, kills: DataFrame) -> DataFrame:
-        """Add the derived features to a feature table, keeping all its columns."""
-        return self.with_codes(kills).withColumn("is_pistol_round", game.is_pistol_round())
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the derived features and the codes to a table, keeping all its columns."""
+        return self.with_codes(self.columns.with_derived(rows))
 
 
 def training_matrix(kills: DataFrame, codes: CodeTables) -> DataFrame:
-    """``row_id``, the numeric `FEATURES` and the label. Missing values stay missing."""
-    features = (F.col(feature_source(name)).alias(name) for name in FEATURES)
-    return nan_to_null(codes.with_features(kills).select("row_id", *features, LABEL))
+    """``row_id``, the numeric features and the label. Missing values stay missing."""
+    columns = codes.columns
+    features = (F.col(columns.source(name)).alias(name) for name in columns.features)
+    return nan_to_null(codes.with_features(kills).select("row_id", *features, columns.label))
 
 
 def encode_new_kills(deaths: DataFrame, headers: DataFrame, codes: CodeTables) -> DataFrame:

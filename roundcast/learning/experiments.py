@@ -7,14 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.functions.game import site_known_at_kill
-from roundcast.learning.boosting import TreeParameters, fit_side_by_side
-from roundcast.learning.encoding import LABEL, CodeTables
+from roundcast.learning.boosting import fit_side_by_side
+from roundcast.learning.encoding import LABEL, CodeTables, ModelColumns
 from roundcast.learning.model import WinModel
-from roundcast.learning.training import Holdout
+from roundcast.learning.parameters import TreeParameters
+from roundcast.learning.training import Holdout, train_on_columns
 from roundcast.operators.sampling import TRAIN, with_group_holdout, with_holdout
 from roundcast.operators.stacking import stack
+from roundcast.sources.scratch import stage
 
 EVEN_CHANCE = 0.5
+STATE_COLUMNS = ModelColumns(
+    LABEL, ("t_alive", "ct_alive", "is_bomb_planted", "round_time_left", "map"), ("map",)
+)
+
+
+def win_curves(
+    timeline: DataFrame, headers: DataFrame, parameters: TreeParameters | None = None
+) -> DataFrame:
+    """T's chance at every tick of a state timeline, from a model with some matches held out."""
+    maps = headers.select("match_id", F.col("map_name").alias("map"))
+    rows = with_group_holdout(stage(timeline.join(maps, "match_id", "left"), "states"), ["match_id"])
+    codes, training = CodeTables.fit(rows, STATE_COLUMNS), rows.where(F.col("split") == TRAIN)
+    if training.isEmpty():
+        return codes.with_codes(rows).withColumn("probability", F.lit(EVEN_CHANCE))
+    model = train_on_columns(training, STATE_COLUMNS, parameters, codes)
+    return codes.with_codes(model.score(rows))
 
 
 def per_map_predictions(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roundcast.evaluation.metrics import summarize
 from roundcast.learning.boosting import feature_array, with_feature_vector, with_probability
-from roundcast.learning.encoding import FEATURES, LABEL
 from roundcast.learning.model import WinModel, saved_version
+from roundcast.learning.tree_tables import read_nodes
 from roundcast.operators.ordered import with_position
 from roundcast.operators.sampling import SEED, shuffle_key
 from roundcast.sources.scratch import checkpoint
@@ -14,10 +14,10 @@ from roundcast.sources.scratch import checkpoint
 
 def split_importance(spark: SparkSession, model_path: str, top_n: int = 20) -> DataFrame:
     """The features of a saved model, ranked by the number of tree nodes that split on them."""
-    nodes = spark.read.parquet(f"{saved_version(spark, model_path)}/trees/data")
-    splits = nodes.where(F.col("nodeData.leftChild") >= 0)
-    counts = dict(splits.groupBy("nodeData.split.featureIndex").count().collect())
-    by_name = {name: counts.get(index, 0) for index, name in enumerate(FEATURES)}
+    splits = read_nodes(spark, f"{saved_version(spark, model_path)}/trees").where("left >= 0")
+    counts = dict(splits.groupBy("feature").count().collect())
+    features = WinModel.load(spark, model_path).codes.columns.features
+    by_name = {name: counts.get(index, 0) for index, name in enumerate(features)}
     ranking = sorted(by_name, key=lambda name: (-by_name[name], name))[:top_n]
     return spark.createDataFrame(
         [(name, by_name[name], sum(counts.values()), rank) for rank, name in enumerate(ranking, 1)],
@@ -31,10 +31,10 @@ def permutation_importance(model: WinModel, validation: DataFrame, seed: int = S
     Two independent random orders are joined by position, which gives every row one donor row.
     That single permutation serves all features, and all variants are scored in the same pass.
     """
+    columns, n_features = model.codes.columns, len(model.codes.columns.features)
     encoded = model.codes.with_features(validation)
-    rows = checkpoint(
-        encoded.select("row_id", F.col(LABEL).alias("label"), feature_array().alias("own"))
-    )
+    rows = encoded.select("row_id", columns.label, feature_array(columns))
+    rows = checkpoint(rows.toDF("row_id", "label", "own"))
 
     def shuffled(order_seed: int) -> DataFrame:
         return with_position(rows, [], [shuffle_key("row_id", order_seed), "row_id"], "position")
@@ -42,12 +42,12 @@ def permutation_importance(model: WinModel, validation: DataFrame, seed: int = S
     donors = shuffled(seed + 1).select("position", F.col("own").alias("donated"))
     swapped = F.col("swapped")
     mixed = F.array(
-        *(F.expr(f"if(swapped = {i}, donated[{i}], own[{i}])") for i in range(len(FEATURES)))
+        *(F.expr(f"if(swapped = {i}, donated[{i}], own[{i}])") for i in range(n_features))
     )
     variants = (
         shuffled(seed + 2)
         .join(donors, "position")
-        .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1))))
+        .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(n_features - 1))))
     )
     predictions = with_probability(with_feature_vector(variants, mixed), model.trees)
     # All variants have the same number of rows, so this window holds their 17 summary rows.
@@ -57,7 +57,7 @@ def permutation_importance(model: WinModel, validation: DataFrame, seed: int = S
         .withColumn("base_auc", base_auc)
         .where(swapped >= 0)
         .select(
-            F.get(F.lit(list(FEATURES)), swapped).alias("feature"),
+            F.get(F.lit(list(columns.features)), swapped).alias("feature"),
             F.col("n_rows").alias("n_validation"),
             "base_auc",
             F.col("auc").alias("shuffled_auc"),
@@ -70,9 +70,11 @@ def loss_curve(model: WinModel, training: DataFrame, validation: DataFrame) -> D
     """The log loss of the first 1, 2, ... trees, marking the count that validates best."""
 
     def losses(kills: DataFrame) -> list[float]:
-        vectors = with_feature_vector(model.codes.with_features(kills))
+        columns = model.codes.columns
+        vectors = with_feature_vector(model.codes.with_features(kills), feature_array(columns))
+        labelled = vectors.select("features", F.col(columns.label).alias("label"))
         # MLlib reports the deviance, which is twice the log loss.
-        deviances = model.trees.evaluateEachIteration(vectors.withColumnRenamed(LABEL, "label"))
+        deviances = model.trees.evaluateEachIteration(labelled)
         return [deviance / 2 for deviance in deviances]
 
     on_training, on_validation = losses(training), losses(validation)

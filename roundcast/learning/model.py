@@ -1,21 +1,25 @@
 """The win model: boosted trees together with the codes that they were trained on."""
 
+import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundcast.extraction.kills import DEFAULT_OPTIONS, FeatureOptions
 from roundcast.functions.game import flag
 from roundcast.functions.scores import predicts_t
 from roundcast.learning.boosting import (
-    TreeParameters,
+    feature_array,
     fit_trees,
     with_feature_vector,
     with_probability,
 )
-from roundcast.learning.encoding import CodeTables
+from roundcast.learning.encoding import KILL_COLUMNS, CodeTables, ModelColumns
+from roundcast.learning.parameters import TreeParameters
 from roundcast.sources import files
+from roundcast.sources.schemas import SchemaError
 
 
 def saved_version(spark: SparkSession, path: str) -> str:
@@ -33,6 +37,7 @@ class WinModel:
     codes: CodeTables
     trees: GBTClassificationModel
     parameters: TreeParameters
+    options: FeatureOptions = DEFAULT_OPTIONS
 
     @classmethod
     def fit(
@@ -40,14 +45,31 @@ class WinModel:
         kills: DataFrame,
         parameters: TreeParameters | None = None,
         codes: CodeTables | None = None,
+        options: FeatureOptions = DEFAULT_OPTIONS,
     ) -> "WinModel":
-        """Train on kills that have a ``row_id``. The codes come from them too, unless given."""
+        """Train on rows that have a ``row_id`` and were extracted with ``options``.
+
+        The codes, which also name the columns to use, come from the same rows unless given.
+        """
         codes, parameters = codes or CodeTables.fit(kills), parameters or TreeParameters()
-        return cls(codes, fit_trees(codes.with_features(kills), parameters), parameters)
+        codes.columns.require_label(kills)
+        trees = fit_trees(codes.with_features(kills), parameters, codes.columns)
+        return cls(codes, trees, parameters, options)
+
+    def refit(self, kills: DataFrame) -> "WinModel":
+        """A model with the same settings, and codes and trees from other rows."""
+        codes = CodeTables.fit(kills, self.codes.columns)
+        return WinModel.fit(kills, self.parameters, codes, self.options)
+
+    def require_options(self, options: FeatureOptions) -> None:
+        """Refuse features that were extracted differently from those the model learnt on."""
+        if options != self.options:
+            raise SchemaError(f"the model takes features with {self.options}, not {options}")
 
     def score(self, kills: DataFrame) -> DataFrame:
         """Add ``probability`` and the 0/1 ``prediction``, also with missing or unseen values."""
-        vectors = with_feature_vector(self.codes.with_features(kills))
+        encoded = self.codes.with_features(kills)
+        vectors = with_feature_vector(encoded, feature_array(self.codes.columns))
         scored = with_probability(vectors, self.trees)
         return scored.select(*kills.columns, "probability", flag(predicts_t()).alias("prediction"))
 
@@ -63,17 +85,21 @@ class WinModel:
         version = f"{path}/version-{number:06d}"
         self.codes.save(f"{version}/codes")
         self.trees.save(f"{version}/trees")
-        values = (F.lit(value).alias(name) for name, value in asdict(self.parameters).items())
-        files.marked_writer(spark.range(1, numPartitions=1).select(*values)).json(
-            f"{version}/parameters"
-        )
+        inputs = {"columns": asdict(self.codes.columns), "options": asdict(self.options)}
+        settings = F.lit(json.dumps(asdict(self.parameters) | inputs))
+        writer = files.marked_writer(spark.range(1, numPartitions=1).select(settings))
+        writer.text(f"{version}/parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WinModel":
         """The model last saved at ``path``."""
         version = saved_version(spark, path)
+        settings = json.loads(spark.read.text(f"{version}/parameters").first().value)
+        label, *names = settings.pop("columns", asdict(KILL_COLUMNS)).values()
+        options = FeatureOptions(**settings.pop("options", {}))
         return cls(
-            CodeTables.load(spark, f"{version}/codes"),
+            CodeTables.load(spark, f"{version}/codes", ModelColumns(label, *map(tuple, names))),
             GBTClassificationModel.load(f"{version}/trees"),
-            TreeParameters.of(spark.read.json(f"{version}/parameters").first().asDict()),
+            TreeParameters.of(settings),
+            options,
         )

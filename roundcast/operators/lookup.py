@@ -28,9 +28,14 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The size of a row in memory. Spark's own estimates ignore how long texts and arrays are."""
+    return _value_bytes(F.struct("*"), table.schema)
+
+
 def measured_bytes(table: DataFrame) -> int:
-    """The size of a table in memory. Spark's own estimates ignore how long texts and arrays are."""
-    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    """The size of a whole table in memory."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
 def join_null_safe(

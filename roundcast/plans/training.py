@@ -3,14 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundcast.evaluation.metrics import CONFUSION
-from roundcast.learning import experiments, inspection, jobs, logistic, tuning
+from roundcast.analytics.rounds import state_timeline
+from roundcast.evaluation.metrics import CONFUSION, metrics_table
+from roundcast.extraction.incremental import FeatureStore
+from roundcast.extraction.kills import match_dataset
+from roundcast.learning import (
+    experiments,
+    explanation,
+    inspection,
+    jobs,
+    logistic,
+    promotion,
+    tuning,
+)
 from roundcast.learning.encoding import LABEL
 from roundcast.learning.model import WinModel
-from roundcast.learning.training import Holdout
+from roundcast.learning.training import Holdout, tune_and_compare
 from roundcast.sources.feature_csv import write_feature_csv
-from roundcast.sources.scratch import new_folder
-from roundcast.sources.tables import read_kills
+from roundcast.sources.scratch import new_folder, stage
+from roundcast.sources.tables import Telemetry, read_kills, write_table
+
+
+def _saved_baseline(spark: SparkSession, folder: str) -> str:
+    """The path of the untuned model, fitted on all stored kills."""
+    model_path = new_folder(spark, "model")
+    WinModel.fit(read_kills(spark, folder)).save(model_path)
+    return model_path
 
 
 def train_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +36,7 @@ def train_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     holdout = Holdout.of(read_kills(spark, folder))
     trained = holdout.train()
     trained.log_report("baseline")
+    write_table(metrics_table(trained.summary), new_folder(spark, "report"))
     scored = trained.model.score(holdout.rows)
     return scored.select("row_id", "split", LABEL, "probability", "prediction")
 
@@ -50,8 +69,7 @@ def matches_to_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The win probability at each newly decoded kill, from a model saved beforehand."""
-    model_path = new_folder(spark, "model")
-    WinModel.fit(read_kills(spark, folder)).save(model_path)
+    model_path = _saved_baseline(spark, folder)
     return jobs.score_matches(spark, folder, model_path, new_folder(spark, "scores")).select(
         "demo_file",
         "tick",
@@ -67,6 +85,59 @@ def score_new_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved model's scores per class, AUC and log loss on the newly decoded kills."""
+    kills = match_dataset(Telemetry.read(spark, folder))
+    return jobs.evaluate_saved_model(_saved_baseline(spark, folder), kills)
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raised or lowered every kill's log odds that T wins."""
+    kills = read_kills(spark, folder)
+    explained = explanation.explain(_saved_baseline(spark, folder), kills)
+    return explained.drop(*set(kills.columns) - {"row_id", LABEL})
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """The model in use against one retrained with the new matches, on the latest of those."""
+    store = FeatureStore(spark, new_folder(spark, "feature-store"))
+    store.catch_up(Telemetry.read(spark, folder))
+    model_path, kills = _saved_baseline(spark, folder), read_kills(spark, folder)
+    return promotion.retrain_and_promote(model_path, kills, store).selectExpr(
+        "model", "n_train", "n_rows n_validation", "tp + fn n_t_won", "auc", "log_loss", "in_use"
+    )
+
+
+def train_on_chosen_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each round's win-probability curve, from a model of the game state at every recorded tick."""
+    telemetry = Telemetry.read(spark, folder)
+    timeline = state_timeline(telemetry)
+    return experiments.win_curves(timeline, telemetry.headers).select(
+        *timeline.drop(LABEL).columns, "map_code", LABEL, "split", "probability"
+    )
+
+
+def tune_with_validation_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune and refit on all stored kills, and validate on the newly decoded ones."""
+    new_kills = stage(match_dataset(Telemetry.read(spark, folder)), "features")
+    holdout = Holdout.of(read_kills(spark, folder), validation=new_kills)
+    comparison = tune_and_compare(holdout, with_baseline=False)
+    best, tuned = comparison.search.best, comparison.models["tuned"]
+    tuned.log_report("tuned")
+    tuned.save(new_folder(spark, "model"))
+    return comparison.summary().select(
+        "n_train",
+        F.col("n_rows").alias("n_validation"),
+        (F.col("tp") + F.col("fn")).alias("n_t_won"),
+        F.lit(best.trial.number).alias("best_trial"),
+        F.lit(best.score).cast("double").alias("best_score"),
+        *CONFUSION,
+        "f1",
+        "balanced_accuracy",
+        "auc",
+    )
+
+
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """The untuned trees' metrics on each of five stratified folds, and their means."""
     return tuning.CrossValidation(read_kills(spark, folder)).report()
@@ -85,9 +156,7 @@ def adaptive_hyperparameter_search(spark: SparkSession, folder: str) -> DataFram
 
 def top_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by how often the untuned trees split on them."""
-    model_path = new_folder(spark, "model")
-    WinModel.fit(read_kills(spark, folder)).save(model_path)
-    return inspection.split_importance(spark, model_path)
+    return inspection.split_importance(spark, _saved_baseline(spark, folder))
 
 
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """The command line, from telemetry to scores."""
 
+import json
+
 import pytest
 
 from roundcast.cli import build_parser, main
 from roundcast.extraction.incremental import FeatureStore
 from roundcast.learning.search_space import Range
 from roundcast.plans.sql import statement
+from roundcast.sources.feature_csv import read_feature_csv
 from roundcast.sources.revisions import RevisionTable
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.made_up import add_file, worked_match, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,7 +21,9 @@ def test_from_telemetry_to_scores(spark, tiny_folder, tmp_path, capsys):
     assert main(["validate", tiny_folder, checks]) == 0
     assert main(["extract", tiny_folder, csv, "--no-hindsight"]) == 0
     assert main(["baseline", csv, model, "--parameters", '{"n_estimators": 2}']) == 0
-    assert main(["score", tiny_folder, model, scores, "--no-hindsight"]) == 0
+    assert main(["score", tiny_folder, model, scores]) == 0
+    assert main(["evaluate", model, csv]) == 0
+    assert main(["explain", model, csv, f"{tmp_path}/effects"]) == 0
     assert main(["importance", model, "--top", "16"]) == 0
     assert "round_time_left" in capsys.readouterr().out
     scored = spark.read.parquet(scores).toPandas()
@@ -51,3 +57,32 @@ def test_a_search_space_is_given_as_json():
 def test_a_missing_input_is_a_message_and_not_a_crash(tmp_path, caplog):
     assert main(["extract", str(tmp_path), f"{tmp_path}/csv"]) == 1
     assert "not found" in caplog.text
+
+
+def test_from_match_files_to_features_in_one_step_or_two(spark, tmp_path):
+    tables = worked_match(path="final.dem")
+    lines = [{"event": name} | row for name, rows in tables.items() for row in rows]
+    (tmp_path / "files").mkdir()
+    for name in ("final.dem", "skipped.DEM"):
+        text = "\n".join(json.dumps(line, default=lambda time: time.isoformat()) for line in lines)
+        (tmp_path / "files" / name).write_text(text)
+    assert main(["convert", f"{tmp_path}/files", f"{tmp_path}/direct"]) == 0
+    assert main(["ingest", f"{tmp_path}/files", f"{tmp_path}/tables"]) == 0
+    assert main(["extract", f"{tmp_path}/tables", f"{tmp_path}/staged"]) == 0
+    folder = write_tables(tmp_path / "wanted", **tables)
+    for route in ("direct", "staged"):
+        kills = read_feature_csv(spark, f"{tmp_path}/{route}")
+        assert_matches_sql(kills, statement("match_dataset"), folder)
+
+
+def test_compaction_drops_the_features_of_replaced_uploads(spark, tmp_path):
+    folder, store = write_tables(tmp_path / "in"), FeatureStore(spark, f"{tmp_path}/store")
+    for match_id in (1, 2):
+        for name, rows in worked_match(match_id).items():
+            add_file(folder, name, rows)
+        assert main(["upsert", folder, f"{tmp_path}/store"]) == 0
+    before = store.read().collect()
+    assert store.revisions.read().count() == 12
+    assert main(["compact", f"{tmp_path}/store"]) == 0
+    assert store.revisions.read().count() == 7
+    assert_same_rows(store.read(), before)

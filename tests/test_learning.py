@@ -1,21 +1,27 @@
 """Training, saving, scoring and inspecting models. Tests of plumbing use a handful of trees."""
 
 import math
-from pathlib import Path
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roundcast.learning import experiments, inspection, jobs
-from roundcast.learning.boosting import TreeParameters
-from roundcast.learning.encoding import FEATURES, LABEL, CodeTables
-from roundcast.learning.model import WinModel
-from roundcast.learning.training import Holdout
-from roundcast.sources.tables import read_kills
+from roundcast.extraction.incremental import FeatureStore
+from roundcast.extraction.kills import DEFAULT_OPTIONS, FeatureOptions
+from roundcast.learning import experiments, explanation, inspection, jobs
+from roundcast.learning.boosting import feature_array
+from roundcast.learning.encoding import FEATURES, LABEL, CodeTables, ModelColumns
+from roundcast.learning.model import WinModel, saved_version
+from roundcast.learning.parameters import TreeParameters
+from roundcast.learning.promotion import retrain_and_promote
+from roundcast.learning.training import Holdout, evaluate_model, train_on_columns, tune_and_compare
+from roundcast.learning.tree_tables import read_nodes
+from roundcast.sources.schemas import SchemaError
+from roundcast.sources.tables import Telemetry, read_kills
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import add_file, frame, worked_match, write_tables
 
 FEW_TREES = TreeParameters(n_estimators=3, max_depth=3, min_data_in_leaf=5)
 
@@ -50,10 +56,10 @@ def test_codes_follow_code_point_order_with_null_last(spark):
 def test_parameters_reach_the_estimator(spark):
     default = TreeParameters().estimator(n_rows=1000)
     assert (default.getMaxIter(), default.getStepSize(), default.getMaxDepth()) == (100, 0.1, 5)
-    assert TreeParameters(num_leaves=3000, max_depth=7).depth == 7
-    assert TreeParameters(num_leaves=15, max_depth=7).depth == 4
-    with pytest.warns(UserWarning, match="lambda_l2"):
-        assert TreeParameters.of({"lambda_l2": 0.4, "max_bin": 20}) == TreeParameters(max_bin=20)
+    assert TreeParameters(num_leaves=3000, max_depth=7).estimator(1000).getMaxDepth() == 7
+    assert TreeParameters().suits_mllib and TreeParameters(num_leaves=3000, max_depth=7).suits_mllib
+    for beyond_mllib in ({"num_leaves": 15, "max_depth": 7}, {"lambda_l2": 0.4}, {"n_rounds": 5}):
+        assert not TreeParameters.of(beyond_mllib).suits_mllib
     with pytest.raises(ValueError, match="n_trees"):
         TreeParameters.of({"n_trees": 5})
 
@@ -177,12 +183,114 @@ def test_a_split_by_kill_rewards_memorizing_rounds(spark):
     assert auc["by_kill"] == 1 and max(auc["by_round"], auc["by_recording"]) < 0.7
 
 
-def test_a_finished_csv_is_reused_and_a_half_written_one_is_not(spark, tiny_folder, tmp_path):
-    csv_path, model_path = f"{tmp_path}/csv", f"{tmp_path}/model"
-    Path(csv_path).mkdir()
+def test_a_csv_is_reused_only_if_finished_and_made_from_the_same_input(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", **worked_match())
+    csv_path, model_path = tmp_path / "csv", f"{tmp_path}/model"
+
+    def run(options=DEFAULT_OPTIONS):
+        trained = jobs.extract_and_train(spark, folder, str(csv_path), model_path, FEW_TREES, options)
+        return trained.holdout.rows.count(), set(csv_path.glob("part-*"))
+
+    csv_path.mkdir()
     # Made-up remains of a write that was cut off.
-    Path(csv_path, "part-00000.csv").write_text("demo_file,ti")
-    first = jobs.extract_and_train(spark, tiny_folder, csv_path, model_path, FEW_TREES)
-    second = jobs.extract_and_train(spark, f"{tmp_path}/gone", csv_path, model_path, FEW_TREES)
-    assert first.summary.first().n_rows == math.ceil(first.holdout.rows.count() / 5) > 0
-    np.testing.assert_allclose(first.summary.first(), second.summary.first())
+    (csv_path / "part-00000.csv").write_text("demo_file,ti")
+    first = run()
+    assert first[0] == 5 and run() == first
+
+    for name, rows in worked_match(2).items():
+        add_file(folder, name, rows)
+    n_rows, parts = run()
+    assert n_rows == 10 and run(FeatureOptions(site_in_hindsight=False))[1].isdisjoint(parts)
+
+    scored = jobs.score_matches(spark, folder, model_path, f"{tmp_path}/scores")
+    assert scored.count() == 10 and scored.where("is_bomb_planted = 0 AND bomb_site > 0").isEmpty()
+
+
+def test_a_saved_model_is_evaluated_like_the_fitted_one(baseline, scored, saved_baseline):
+    validation, rows = baseline.holdout.validation, scored[scored["split"] == "validation"]
+    report = jobs.evaluate_saved_model(saved_baseline, validation).toPandas().set_index("entry")
+    counts = ["support", "n_predicted", "n_right"]
+    for label in (0, 1):
+        has, said = rows[LABEL] == label, rows["prediction"] == label
+        assert list(report.loc[str(label), counts]) == [has.sum(), said.sum(), (has & said).sum()]
+    assert list(report.loc["macro avg", counts]) == list(report.loc[["0", "1"], counts].sum())
+    assert list(report["auc"]) == pytest.approx([baseline.summary.first().auc] * 4)
+    assert jobs.evaluate_saved_model(saved_baseline, validation.limit(0)).isEmpty()
+    for name in (LABEL, "weapon"):
+        with pytest.raises(SchemaError, match=name):
+            jobs.evaluate_saved_model(saved_baseline, validation.drop(name))
+
+
+def test_effects_add_up_to_the_log_odds_of_the_model(baseline, scored, saved_baseline):
+    found = explanation.explain(saved_baseline, baseline.holdout.training).toPandas()
+    wanted = scored.set_index("row_id").loc[found["row_id"], "probability"]
+    assert list(found["probability"]) == pytest.approx(list(wanted), abs=1e-9)
+    assert found["base_log_odds"].unique().item() == pytest.approx(found["log_odds"].mean(), abs=1e-9)
+    assert not found["user_z_effect"].any()
+
+
+def test_effects_are_the_shapley_values(spark, baseline, saved_baseline):
+    nodes = read_nodes(spark, f"{saved_version(spark, saved_baseline)}/trees").where("tree = 0")
+    tree = {node.id: node for node in nodes.collect()}
+    encoded = baseline.model.codes.with_features(baseline.holdout.rows)
+    row = encoded.select(feature_array()).first()[0]
+
+    def worth(known, node=tree[0]):
+        if node.left < 0:
+            return node.value
+        left, right = tree[node.left], tree[node.right]
+        if node.feature in known:
+            return worth(known, left if row[node.feature] <= node.threshold else right)
+        return sum(worth(known, child) * child.n_rows for child in (left, right)) / node.n_rows
+
+    used, wanted = {node.feature for node in tree.values()} - {-1}, np.zeros(len(row))
+    for feature, size in product(used, range(len(used))):
+        gains = [worth({feature, *some}) - worth(some) for some in combinations(used - {feature}, size)]
+        wanted[feature] += np.mean(gains) / len(used)
+    found = explanation.shapley_values(explanation.leaves_of(tree.values()), np.array([row]).T)
+    assert found[:, 0] == pytest.approx(wanted)
+
+
+def test_a_model_of_chosen_columns_keeps_them_when_saved(spark, tmp_path):
+    rows = spark.range(90).selectExpr("id % 3 AS kind", "id % 7 AS size", "id % 3 = 1 AS sold")
+    model = train_on_columns(rows, ModelColumns("sold", ("size", "kind"), ("kind",)), FEW_TREES)
+    model.save(str(tmp_path))
+    loaded = WinModel.load(spark, str(tmp_path))
+    assert loaded.codes.columns == model.codes.columns and loaded.codes.unseen_codes == {"kind": 3}
+    assert evaluate_model(loaded, rows).first().accuracy == 1
+    uncoded = train_on_columns(rows, ModelColumns("sold", ("kind",)), FEW_TREES)
+    assert evaluate_model(uncoded, rows).first().accuracy == 1
+    with pytest.raises(SchemaError, match="feature column colour"):
+        train_on_columns(rows, ModelColumns("sold", ("colour",)))
+
+
+def test_own_validation_rows_influence_neither_codes_nor_trees(spark):
+    def kills(weapon, flip):
+        rows = [{"row_id": i, "weapon": weapon, "user_x": i % 2, LABEL: (i + flip) % 2} for i in range(99)]
+        return frame(spark, "processed_kills", rows)
+
+    holdout = Holdout.of(kills("old", 0), validation=kills("new", 1).drop("row_id").limit(30))
+    space = {"n_estimators": 2, "max_depth": 1}
+    (found,) = tune_and_compare(holdout, space, 1, with_baseline=False).summary().collect()
+    assert (found.n_train, found.n_rows, found.auc) == (99, 30, 0)
+    assert holdout.codes.unseen_codes["weapon"] == 1
+
+
+def test_a_retrained_model_is_promoted_only_if_it_is_better(spark, tmp_path):
+    # The old kills never saw T win, so the new matches have something to teach.
+    old = frame(spark, "processed_kills", [{"row_id": i, LABEL: 0} for i in range(20)])
+    folder, model_path = write_tables(tmp_path / "in"), f"{tmp_path}/model"
+    for match_id in range(1, 7):
+        for name, rows in worked_match(match_id, f"{match_id}.dem").items():
+            add_file(folder, name, rows)
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    store.catch_up(Telemetry.read(spark, folder))
+    WinModel.fit(old, FEW_TREES).save(model_path)
+
+    for winner in ("retrained", "current"):
+        found = retrain_and_promote(model_path, old, store)
+        assert_same_rows(
+            found.select("model", "n_train", "n_rows", "in_use"),
+            [("current", 20, 10, winner == "current"), ("retrained", 40, 10, winner == "retrained")],
+        )
+        assert saved_version(spark, model_path).endswith("version-000002")

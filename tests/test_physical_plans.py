@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roundcast.analytics.combat import death_isolation
 from roundcast.extraction.kills import match_dataset
-from roundcast.extraction.state import side_strength
+from roundcast.extraction.state import side_strength, teams_at
+from roundcast.learning.encoding import CodeTables
+from roundcast.operators import lookup
 from roundcast.plans import named_queries
 from roundcast.plans.sql import statement
-from roundcast.sources.tables import Telemetry
+from roundcast.sources.tables import Telemetry, read_kills
+from roundcast.streaming.feeds import replay_table
 from tests.compare import assert_matches_sql
 
 
@@ -59,3 +63,26 @@ def test_bucketed_states_are_not_shuffled(spark, tiny_folder, as_if_large):
     assert "Exchange" not in final_plan(side_strength(telemetry.ticks))
     assert "Exchange" not in final_plan(death_isolation(telemetry.deaths, telemetry.ticks))
     assert_matches_sql(match_dataset(telemetry), statement("match_dataset"), tiny_folder)
+
+
+def test_states_and_events_are_each_shuffled_once_to_meet(spark, tiny_folder, as_if_large):
+    telemetry = Telemetry.read(spark, tiny_folder)
+    assert final_plan(teams_at(telemetry.ticks, telemetry.deaths)).count("Exchange") == 2
+
+
+def test_the_probability_filter_reaches_the_files(spark, tiny_folder):
+    plan = final_plan(named_queries()["evaluate_predictions"](spark, tiny_folder))
+    assert "GreaterThanOrEqual(probability,0.0)" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_small_code_tables_are_broadcast_beside_a_large_one(
+    spark, tiny_folder, monkeypatch, is_stream
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 5000)
+    kills = read_kills(spark, tiny_folder)
+    codes = CodeTables.fit(kills.withColumn("weapon", F.col("row_id")))
+    rows = replay_table(spark, tiny_folder, "processed_kills") if is_stream else kills
+    plan = codes.with_codes(rows)._jdf.queryExecution().analyzed().toString()
+    lookups = re.findall(r"Join LeftOuter, \(+_key#.*", plan)
+    assert sorted("_salt" in join for join in lookups) == [False, False, False, True]

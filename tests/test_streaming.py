@@ -3,7 +3,7 @@
 import pytest
 
 from roundcast.extraction.kills import kill_features
-from roundcast.learning.boosting import TreeParameters
+from roundcast.learning.parameters import TreeParameters
 from roundcast.learning.model import WinModel
 from roundcast.plans.sql import statement
 from roundcast.sources.tables import Telemetry, read_kills
@@ -88,3 +88,16 @@ def test_streamed_scores_equal_those_at_rest(spark, messy_folder, tmp_path, as_i
     )
     assert_same_rows(live.result(), wanted.reset_index().itertuples(index=False))
     assert live.table.last_revision() == 2
+
+
+def test_alive_counts_take_any_late_row_without_stream_state(spark, tmp_path):
+    def counts_after(*states):
+        fixed = {"match_id": 1, "is_warmup_period": False, "is_alive": True, "team_num": 2}
+        rows = [fixed | {"tick": tick, "steamid": player} for tick, player in states]
+        feed = read_feed(spark, add_file(tmp_path, "player_ticks", rows), "player_ticks")
+        live = matches.follow_alive_counts(feed, f"{tmp_path}/counts")
+        return dict(live.result().select("tick", "t_alive").collect())
+
+    assert counts_after((0, 1), (10**9, 1)) == {0: 1, 10**9: 1}
+    assert counts_after((0, 1), (0, 2)) == {0: 2, 10**9: 1}
+    assert not (tmp_path / "counts" / "_stream" / "state").exists()

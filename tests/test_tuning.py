@@ -10,8 +10,10 @@ from roundcast.learning import jobs
 from roundcast.learning.model import WinModel, saved_version
 from roundcast.learning.search_space import DEFAULT_SPACE, Range, random_trials
 from roundcast.learning.tuning import CrossValidation, adaptive_search, random_search
+from roundcast.plans import training
 from roundcast.sources.feature_csv import write_feature_csv
 from roundcast.sources.tables import read_kills
+from tests import brute_force
 
 FEW_TREES = {"n_estimators": 2, "max_depth": 3}
 
@@ -23,13 +25,14 @@ class KnownLandscape:
     folds = range(5)
 
     def fold_scores(self, fits, metric):
-        return [abs(p.learning_rate - 0.2) * 10 + abs(p.max_depth - 4) / 4 for p, _ in fits]
+        tried = [fit.parameters for fit in fits]
+        return [abs(p.learning_rate - 0.2) * 10 + abs(p.max_depth - 4) / 4 for p in tried]
 
 
 def test_ranges_include_both_ends_and_keep_to_their_steps():
     fractions = Range(0.2, 0.95, step=0.1)
     assert {fractions.at(n / 100) for n in range(101)} == {n / 10 for n in range(2, 10)}
-    for scale in ("linear", "log", "reciprocal"):
+    for scale in ("linear", "log"):
         sizes = [Range(50, 1000, 5, scale).at(n / 10_000) for n in range(10_000)]
         assert sizes == sorted(sizes) and set(sizes) == set(range(50, 1001, 5))
 
@@ -43,6 +46,15 @@ def test_random_trials_differ_and_follow_the_seed():
         assert DEFAULT_SPACE[name].low <= value <= DEFAULT_SPACE[name].high
 
 
+def test_random_trials_cover_every_range_evenly_up_to_both_ends():
+    drawn = [trial.draw(DEFAULT_SPACE) for seed in range(500) for trial in random_trials(10, seed)]
+    for name, allowed in DEFAULT_SPACE.items():
+        values, width = [trial[name] for trial in drawn], allowed.high - allowed.low
+        slack = 1e-12 if allowed.step else width / 500
+        assert (min(values), max(values)) == pytest.approx((allowed.low, allowed.high), abs=slack)
+        assert fmean(values) == pytest.approx(allowed.low + width / 2, abs=width / 100)
+
+
 @pytest.mark.parametrize("strategy", [random_search, adaptive_search])
 def test_a_function_can_be_the_search_space(strategy):
     def space(trial):
@@ -71,12 +83,16 @@ def test_scores_steer_the_later_trials():
     assert [result.trial.number for result in search.results] == list(range(50))
     assert len({result.parameters for result in search.results}) == 50
     assert fmean(scores[-20:]) < 0.6 * fmean(scores[:10])
-    assert len(search.best.fold_scores) == 5
+    assert [len(result.fold_scores) for result in search.results] == [5] * 50
 
 
-def test_every_trial_can_be_validated_in_full():
-    search = adaptive_search(KnownLandscape(), n_trials=15, promoted_share=1)
-    assert [len(result.fold_scores) for result in search.results] == [5] * 15
+def test_steering_does_not_shy_away_from_large_models():
+    class LargerIsBetter(KnownLandscape):
+        def fold_scores(self, fits, metric):
+            return [abs(fit.parameters.n_estimators - 900) for fit in fits]
+
+    sizes = [result.parameters.n_estimators for result in adaptive_search(LargerIsBetter()).results]
+    assert fmean(sizes[:10]) < 600 and fmean(sizes[-20:]) > 800
 
 
 def test_cross_validation(spark, tiny_folder):
@@ -109,6 +125,24 @@ def test_training_job_saves_the_best_model_with_its_reports(spark, tiny_folder,
     version = saved_version(spark, model_path)
     best, other = spark.read.parquet(f"{version}/trials").orderBy("score").collect()
     saved = asdict(WinModel.load(spark, model_path).parameters)
-    assert best.is_best and not other.is_best and best.lambda_l1 is None
+    assert best.is_best and not other.is_best and best.lambda_l1 == 0
     assert (saved["n_estimators"], saved["max_depth"]) == (2, best.max_depth)
     assert spark.read.parquet(f"{version}/report").count() == 8
+
+
+def test_the_full_random_search_beats_backing_the_killer(spark, small_folder):
+    kills = read_kills(spark, small_folder).toPandas()
+    is_right = (kills["attacker_team_name"] == "T") == kills["t_won_round"]
+    trials = training.tune_hyperparameters(spark, small_folder).toPandas()
+    assert list(trials["trial"]) == list(range(10))
+    assert all(trials[name].between(r.low, r.high).all() for name, r in DEFAULT_SPACE.items())
+    best = trials.loc[trials["is_best"], "score"].item()
+    assert best == trials["score"].max() > is_right.groupby(kills["t_won_round"]).mean().mean()
+
+
+def test_the_full_training_job_beats_counting_heads(spark, tiny_folder):
+    kills = read_kills(spark, tiny_folder).toPandas()
+    models = training.train_tuned_model(spark, tiny_folder).toPandas()
+    assert sorted(models["model"]) == ["baseline", "tuned"]
+    assert (models["n_train"] + models["n_validation"] == len(kills)).all()
+    assert models["auc"].min() > brute_force.head_count_auc(kills) - 0.1

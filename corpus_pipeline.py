@@ -17,7 +17,7 @@ from roundcast.sources.scratch import stage
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Id and text beside a struct of the row, in which no operator's output can replace a column."""
+    """Id and text beside a struct of the row, where no operator's output can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 

@@ -77,7 +77,8 @@ DEFAULT_MODEL = PitmanYor()
 def _grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram that ends at each token, as columns of word hashes, and the tokens per text."""
     before, after = np.full(order - 1, _START), np.array([_END])
-    hashes = [np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
+    split = (text.lower().split() for text in texts)
+    hashes = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64) for words in split]
     padded = np.concatenate([part for words in hashes for part in (before, words, after)])
     sizes = np.array([len(words) + 1 for words in hashes])
     places = ranges(starts_of(sizes + order - 1), sizes)
@@ -102,7 +103,8 @@ def _lay_out(docs: DataFrame, model: PitmanYor) -> Layout:
     n_tokens = counts.agg(F.max("n")).first()[0] or 1
     n_shards = max(_MIN_SHARDS, math.ceil(n_tokens / model.tokens_per_shard))
     piece = n_tokens / min(n_shards * _PIECES_PER_SHARD, _MAX_HOT_KEYS)
-    pieces = {key % 2**64: math.ceil(n / piece) for key, n in counts.where(counts.n > piece).collect()}
+    hot = counts.where(F.col("n") > piece).collect()
+    pieces = {key % 2**64: math.ceil(n / piece) for key, n in hot}
     pieces[sequence_keys([], 1).item()] = n_shards
     return Layout(n_shards, *np.array(sorted(pieces.items()), np.uint64).T.copy())
 
@@ -272,7 +274,9 @@ class _Hierarchy:
         inboxes = self._by_shard(stack(mail)).groupBy("shard")
         return grams.groupBy("shard").cogroup(inboxes).applyInArrow(run, ddl)
 
-    def _send(self, level: int, task: Callable[[_Shard], Iterator[dict]], *topics: str) -> DataFrame:
+    def _send(
+        self, level: int, task: Callable[[_Shard], Iterator[dict]], *topics: str
+    ) -> DataFrame:
         schema = arrow_schema(_MESSAGES)
         return self._visit(
             level, lambda shard: pa.Table.from_pylist(list(task(shard)), schema), _MESSAGES, topics
@@ -299,7 +303,7 @@ class _Hierarchy:
 
     def sample(self, round_: int) -> None:
         """Re-seat all levels, and pass the new probabilities down."""
-        customers, tables, parent = (f"{kind} {round_}" for kind in ("customers", "tables", "parent"))
+        customers, tables, parent = f"customers {round_}", f"tables {round_}", f"parent {round_}"
         last = ["counts"] if round_ == 1 else [f"tables {round_ - 1}", f"parent {round_ - 1}"]
         for level in range(self._top, -1, -1):
             sent = self._send(level, partial(_Shard.reseat, round_=round_), customers, *last)

@@ -45,7 +45,7 @@ class Inbox:
 
     def __init__(self, *tables: pa.Table) -> None:
         self._by_topic = defaultdict(list)
-        self._senders: dict[str, list[tuple[int, int]]] = {}
+        self._senders: dict[str, tuple[list[int], list[int]]] = {}
         for table in tables:
             labels = zip(table["topic"].to_pylist(), table["sender"].to_pylist(), strict=True)
             for (topic, sender), payload in zip(labels, table["payload"], strict=True):
@@ -55,10 +55,10 @@ class Inbox:
         """The columns of all messages on a topic, end to end in the order of their senders."""
         messages = sorted(self._by_topic[topic], key=lambda message: message[0])
         parts = [unpack(payload.as_buffer()) for _, payload in messages]
-        self._senders[topic] = [(m[0], len(part[0])) for m, part in zip(messages, parts, strict=True)]
+        self._senders[topic] = [sender for sender, _ in messages], [len(part[0]) for part in parts]
         return [np.concatenate([part.pop(0) for part in parts]) for _ in range(len(parts[0]))]
 
     def replies(self, topic: str, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each sender with its share of some values, one for each row that `read` gave."""
-        senders, sizes = zip(*self._senders[topic], strict=True)
+        senders, sizes = self._senders[topic]
         return zip(senders, np.split(values, np.cumsum(sizes)[:-1]), strict=True)

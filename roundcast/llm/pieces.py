@@ -31,7 +31,8 @@ _SCORE_UNIT = 2.0**-20
 _TEXTS_PER_DECODING = 500
 _EDIT = "struct<start: int, n_replaced: int, ids: array<int>>"
 _ENCODED = (
-    f"ids array<int>, score double, alternatives array<struct<score: double, edits: array<{_EDIT}>>>"
+    "ids array<int>, score double, "
+    f"alternatives array<struct<score: double, edits: array<{_EDIT}>>>"
 )
 
 
@@ -141,7 +142,8 @@ class PieceModel:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The texts that lists of ids spell, as `with_decoded` describes."""
         ids = id_lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._ids))), ids, None)
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._ids)))
+        known = pc.if_else(is_known, ids, None)
         offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
         spelled = self._spellings.take(known).fill_null(b"")
         lists = pa.ListArray.from_arrays(offsets, spelled, mask=id_lists.is_null())

@@ -1,4 +1,4 @@
-"""Named queries on a folder of text tables. Each takes ``(spark, folder)`` and uses the defaults."""
+"""Named queries on a folder of text tables. Each takes ``(spark, folder)``, with the defaults."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

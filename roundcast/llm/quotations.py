@@ -133,7 +133,8 @@ def with_threads(messages: DataFrame, order: Sequence[str], scope: Sequence[str]
         keyed.select("message")
         .distinct()
         .join(replies, "message", "left")
-        .withColumns({"root": F.coalesce("root", "message"), "depth": F.coalesce("depth", F.lit(0))})
+        .withColumn("root", F.coalesce("root", "message"))
+        .fillna({"depth": 0})
     )
     key, place = spare_name(), spare_name()
     places = with_position(placed, ["root"], ["depth", "message"], "position").select(

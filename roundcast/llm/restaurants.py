@@ -81,7 +81,7 @@ class Layout:
     pieces: np.ndarray
 
     def shards_of(self, words: Sequence[np.ndarray], docs: np.ndarray | None = None) -> np.ndarray:
-        """An n-gram goes where its context is. Hot contexts part by word, hot n-grams by ``docs``."""
+        """An n-gram goes to its context. Hot contexts part by word, and hot n-grams by ``docs``."""
         n_rows = len(words[0])
         contexts, grams = sequence_keys(words[:-1], n_rows), sequence_keys(words, n_rows)
         shards = contexts % self.n_shards

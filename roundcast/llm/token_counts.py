@@ -25,7 +25,9 @@ _ENDS_PER_BATCH = 100_000
 _ENDS = "file string, block bigint, rank int, start bigint, end bigint, is_terminated boolean"
 
 
-def _blocks(spark: SparkSession, folder: str, glob: str, width: int, block_tokens: int) -> DataFrame:
+def _blocks(
+    spark: SparkSession, folder: str, glob: str, width: int, block_tokens: int
+) -> DataFrame:
     """One row per block, spread evenly. Only the files' sizes are read."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     sizes = files.selectExpr("path AS file", f"length div {width} AS size").where("size > 0")

@@ -94,7 +94,8 @@ def _fit_features(examples: DataFrame, sizes: list[int], max_features: int) -> G
     buckets, clean, toxic = map(np.array, strongest.toArrow().columns)
     # Smoothing in proportion to the classes gives an unseen n-gram the ratio zero.
     smoothing = 1 / mass.min()
-    return GramFeatures(buckets, np.log((toxic / mass[1] + smoothing) / (clean / mass[0] + smoothing)))
+    ratios = (toxic / mass[1] + smoothing) / (clean / mass[0] + smoothing)
+    return GramFeatures(buckets, np.log(ratios))
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,8 @@ class ToxicityModel:
         ship_package(docs.sparkSession)
         known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-        labelled = join_measured(docs.select("doc_id", text_bytes().alias("text")), known, ["doc_id"])
+        texts = docs.select("doc_id", text_bytes().alias("text"))
+        labelled = join_measured(texts, known, ["doc_id"])
         examples = stage(labelled.dropna(subset="label").drop("doc_id").distinct(), "examples")
         sizes = list(examples.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
 
@@ -137,7 +139,8 @@ class ToxicityModel:
             present = features.present(text)
             return SparseVector(len(features.buckets), present, features.ratios[present])
 
-        vectors = stage(examples.select(scaled_features("text").alias("features"), "label"), "vectors")
+        scaled = examples.select(scaled_features("text").alias("features"), "label")
+        vectors = stage(scaled, "vectors")
         # Standardising the features would undo the naive Bayes scaling.
         regression = LogisticRegression(
             regParam=penalty,

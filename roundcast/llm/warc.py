@@ -58,7 +58,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     copied = (
         identified.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(page_id, record_id, url)) AS original"), F.count("*").alias("n"))
         .where("n > 1")
     )
     original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))

@@ -45,7 +45,10 @@ def test_hits_are_counted_and_cut_out(spark, bytes_per_automaton):
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     benchmark = corpus.table(spark, items, ITEMS)
     found = with_contamination(docs, benchmark, bytes_per_automaton=bytes_per_automaton).collect()
-    by_text = {r.text: (r.n_words, r.n_hit, r.item_ids, r.contaminated, r.clean_text) for r in found}
+    by_text = {
+        row.text: (row.n_words, row.n_hit, row.item_ids, row.contaminated, row.clean_text)
+        for row in found
+    }
     assert [by_text[text] for text in [*texts, None, ""]] == [
         (22, 20, ["10", "9"], True, "é () b"),
         (260, 13, ["10"], True, " pad" * 247),

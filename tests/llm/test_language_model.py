@@ -32,7 +32,8 @@ def test_table_counts_follow_their_distribution(customers, weight):
     mean = np.average(counts, weights=np.exp(odds - odds.max()))
     variance = np.average((counts - mean) ** 2, weights=np.exp(odds - odds.max()))
     alike = np.ones(20_000, int)
-    drawn = restaurants.draw_tables(customers * alike, weight * alike, 0.8, np.random.default_rng(0))
+    generator = np.random.default_rng(0)
+    drawn = restaurants.draw_tables(customers * alike, weight * alike, 0.8, generator)
     assert drawn.mean() == pytest.approx(mean, rel=0.03)
     assert drawn.var() == pytest.approx(variance, rel=0.15)
 
@@ -102,7 +103,8 @@ def test_odd_rows(spark, n_training):
     found = score_documents(docs, F.col("doc_id") < n_training, model)
     counted = found.select("doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score")
     assert_counts_are_exact(counted.collect(), rows, lambda n: n is not None and n < n_training)
-    assert all(-math.inf < row.score < 0 if n_training else row.score == 0 for row in found.collect())
+    scores = [row.score for row in found.collect()]
+    assert all(-math.inf < score < 0 if n_training else score == 0 for score in scores)
 
 
 def test_no_documents(spark):
@@ -114,5 +116,6 @@ def test_the_model_beats_the_baseline_on_held_out_documents(spark, small_folder)
     found = queries.language_model_scores(spark, small_folder).collect()
     rows = queries.read_table(spark, small_folder, "documents").select("doc_id", "text").collect()
     held_out = {row.doc_id for row in found if row.held_out}
-    assert_counts_are_exact([(row[0], *row[2:6]) for row in found], rows, lambda n: n not in held_out)
+    counted = [(row.doc_id, *row[2:6]) for row in found]
+    assert_counts_are_exact(counted, rows, lambda n: n not in held_out)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

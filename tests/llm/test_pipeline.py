@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from roundcast.llm import pieces
+from tests.compare import assert_same_rows
 from tests.llm import corpus
 
 ITEM, SHARED = corpus.prose(1000, 40), corpus.prose(1001, 150)
@@ -48,7 +49,7 @@ def test_editing_stages_keep_odd_rows_and_other_columns(spark, folder, name, pas
     found = STAGES[name](spark, docs, folder)
     wanted = corpus.with_clashing_columns(corpus.documents(spark, [*untouched, (21, f"{rest} ")]))
     assert found.dtypes == docs.dtypes
-    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, wanted.collect()), key=repr)
+    assert_same_rows(found, wanted.collect())
 
 
 def test_no_documents(spark, folder):

@@ -6,7 +6,7 @@ from tests.llm import corpus
 MESSAGES = "sent int, list string, author string, text string"
 MAIL = [
     (1, "a", "ann", "Which way is north?\nMy compass is broken.\n\nThanks"),
-    (2, "a", "bob", "Ann wrote:\r\n\r\n> WHICH way is\r\n> north? My compass  is broken.\r\nLook up."),
+    (2, "a", "bob", "A wrote:\r\n\r\n> WHICH way is\r\n> north? My compass  is broken.\nLook up."),
     (3, "a", "cat", "> My compass is broken.\nBuy a new one."),
     (4, "a", "ann", "Up where?\n> Look up.\n> Ann wrote:\n> > Which way is north?"),
     (5, "a", "dan", "> a message that is lost\n>>Buy a new one.\nAs I wrote:\n2 > 1"),
@@ -18,8 +18,8 @@ MAIL = [
 
 def places(threads):
     return {
-        row.sent: (row.parent and row.parent.order.sent, row.root.order.sent, row.depth, row.position)
-        for row in threads
+        r.sent: (r.parent and r.parent.order.sent, r.root.order.sent, r.depth, r.position)
+        for r in threads
     }
 
 

@@ -30,7 +30,8 @@ def assert_like_brute_force(spark, rows, size, **options):
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     found = with_repeats_removed(docs, size, **options).collect()
     wanted = without_repeats([text for _, text in rows], size)
-    assert Counter((row.doc_id, bytes(row.kept_bytes), len(row.repeats)) for row in found) == Counter(
+    results = Counter((row.doc_id, bytes(row.kept_bytes), len(row.repeats)) for row in found)
+    assert results == Counter(
         (doc_id, *rest) for (doc_id, _), rest in zip(rows, wanted, strict=True)
     )
     corpus.assert_clashing_columns_kept(found)
@@ -50,7 +51,7 @@ def test_shared_fragments_across_many_bucket_boundaries(spark, size):
 
     def fragment():
         start = rng.randrange(len(source))
-        return source[start : start + rng.randint(size // 2, size + 8)] + rng.choice(["c", "d", "é"])
+        return source[start : start + rng.randint(size // 2, size + 8)] + rng.choice("cdé")
 
     texts = ["".join(fragment() for _ in range(rng.randint(1, 4))) for _ in range(60)]
     assert_like_brute_force(spark, list(enumerate([*texts, "z"])), size, bucket_size=40)

@@ -32,7 +32,8 @@ def rows():
     long = corpus.prose(0, 3000)
     near = [f"{long} {corpus.prose(n, 2 * n)}" for n in range(12)]
     others = [corpus.prose(n, 40) for n in range(20, 40)]
-    return corpus.with_odd_rows([*near, *others, others[0].upper().replace("Ü", "ü"), "a b", "A\tB"])
+    shouted = others[0].upper().replace("Ü", "ü")
+    return corpus.with_odd_rows([*near, *others, shouted, "a b", "A\tB"])
 
 
 def test_groups_of_odd_rows(spark, rows):
@@ -40,7 +41,8 @@ def test_groups_of_odd_rows(spark, rows):
     linked, least = groups_of(prints, 2), {}
     for (doc_id, _), value in zip(rows, prints, strict=True):
         if doc_id is not None:
-            least[linked.get(value, value)] = min(doc_id, least.get(linked.get(value, value), doc_id))
+            group = linked.get(value, value)
+            least[group] = min(doc_id, least.get(group, doc_id))
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     assert linked
     assert Counter(map(tuple, simhash.near_duplicate_groups(docs).collect())) == Counter(

@@ -17,7 +17,8 @@ def walk(name, tokens, separator):
 
 
 @pytest.mark.parametrize(
-    ("dtype", "separator", "tokens_per_block"), [("<u2", 256, 7), ("<u2", 0, 1), (">u4", 70_000, 999)]
+    ("dtype", "separator", "tokens_per_block"),
+    [("<u2", 256, 7), ("<u2", 0, 1), (">u4", 70_000, 999)],
 )
 def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, separator, tokens_per_block):
     files = {

@@ -38,7 +38,8 @@ def test_odd_pages_come_back_and_can_be_fetched_alone(spark, tmp_path):
     assert_same_rows(archive.fetch(index.where("page_id % 3 = 0")), some)
 
     bundles = [path.read_bytes() for path in tmp_path.glob("bundles/*.warc.zst")]
-    unpacked = zstandard.ZstdDecompressor().stream_reader(b"".join(bundles), read_across_frames=True)
+    plain_reader = zstandard.ZstdDecompressor().stream_reader
+    unpacked = plain_reader(b"".join(bundles), read_across_frames=True)
     assert len(bundles) > 4 and len(list(parse_records(unpacked.read()))) == len(records)
 
 

@@ -54,7 +54,7 @@ def with_probability(vectors: DataFrame, trees: GBTClassificationModel) -> DataF
 
 
 def partitions_for(n_rows: int) -> int:
-    """Partitions grow in number and size alike. Bags are drawn by partition, so cores play no part."""
+    """Partitions grow in number and size alike. They seed the bags, so cores must play no part."""
     balanced = math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_PARTITION))
     return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 

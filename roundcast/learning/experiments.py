@@ -27,7 +27,8 @@ def win_curves(
 ) -> DataFrame:
     """T's chance at every tick of a state timeline, from a model with some matches held out."""
     maps = headers.select("match_id", F.col("map_name").alias("map"))
-    rows = with_group_holdout(stage(timeline.join(maps, "match_id", "left"), "states"), ["match_id"])
+    states = stage(timeline.join(maps, "match_id", "left"), "states")
+    rows = with_group_holdout(states, ["match_id"])
     codes, training = CodeTables.fit(rows, STATE_COLUMNS), rows.where(F.col("split") == TRAIN)
     if training.isEmpty():
         return codes.with_codes(rows).withColumn("probability", F.lit(EVEN_CHANCE))

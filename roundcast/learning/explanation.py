@@ -40,7 +40,8 @@ def _leaves(nodes: dict[int, Row], node: Row, path: dict[int, tuple]) -> Iterato
         yield Leaf(node.value, list(path), *np.array([*path.values()]).reshape(-1, 3).T[:, :, None])
         return
     low, high, share = path.get(node.feature, (-np.inf, np.inf, 1.0))
-    sides = {node.left: (low, min(high, node.threshold)), node.right: (max(low, node.threshold), high)}
+    limit = node.threshold
+    sides = {node.left: (low, min(high, limit)), node.right: (max(low, limit), high)}
     for child, interval in sides.items():
         narrowed = (*interval, share * nodes[child].n_rows / node.n_rows)
         yield from _leaves(nodes, nodes[child], path | {node.feature: narrowed})

@@ -97,7 +97,9 @@ class Grove:
         roots, rows = np.indices((self.n_trees, bins.shape[1]))
         return self.values().take(self._descend(bins, roots, rows)).sum(axis=0)
 
-    def joint_effect(self, bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    def joint_effect(
+        self, bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
+    ) -> np.ndarray:
         """The slope and curvature of some rows' loss along the sum of all the trees."""
         direction, (gradients, curvatures) = self.log_odds(bins), _derivatives(labels, log_odds)
         return np.array([(gradients * direction).sum(), (curvatures * direction**2).sum()])
@@ -129,7 +131,8 @@ class Grove:
             wants = is_open & self.usable[self.tree, feature]
             shape = wants.sum(), len(self.cuts[feature]) + 1
             uses = np.repeat(self.usable[growing, feature], per_tree)
-            coarse = np.searchsorted(self.cuts[feature], np.arange(bins[feature].max(initial=0) + 1))
+            stored = np.arange(bins[feature].max(initial=0) + 1)
+            coarse = np.searchsorted(self.cuts[feature], stored)
             cells = ((np.cumsum(wants) - 1) * shape[1]).take(nodes[uses])
             cells += coarse.take(bins[feature]).take(rows[uses])
             weights = None, gradients[uses], curvatures[uses]
@@ -148,7 +151,8 @@ class Grove:
             totals[:, users] = left[:, :, -1]
             right = left[:, :, -1:] - left
             saved = self._newton_step(left)[1] + self._newton_step(right)[1]
-            saved[np.minimum(left[0], right[0]) < max(1, self.parameters.min_data_in_leaf)] = -np.inf
+            smaller_side = np.minimum(left[0], right[0])
+            saved[smaller_side < max(1, self.parameters.min_data_in_leaf)] = -np.inf
             better = np.flatnonzero(saved.max(axis=1) > gains[users])
             places, users = saved[better].argmax(axis=1), users[better]
             gains[users], features[users] = saved[better, places], feature

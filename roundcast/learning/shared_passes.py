@@ -179,7 +179,7 @@ class BinnedRows:
         return [groves[0] for groves, _ in self._rounds([fit])]
 
     def held_out_predictions(self, fits: Sequence[Fit]) -> DataFrame:
-        """Each ``model``, numbered as in ``fits``, with ``label`` and ``probability`` of its fold."""
+        """The ``label`` and ``probability`` of each fit's fold, with its index as ``model``."""
         for _, state in self._rounds(fits):
             scored = state.flatMap(partial(_held_out_rows, fits))
         schema = "model int, label array<int>, log_odds array<double>"

@@ -29,7 +29,7 @@ _NODE_DATA = """struct(
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes of saved trees. Rows up to a ``threshold`` go left, and ``value`` is in log odds."""
+    """The nodes of saved trees. Rows up to a ``threshold`` go left; ``value`` is in log odds."""
     weights = spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "metadata", "weight")
     node = F.col("nodeData")
     return (
@@ -59,7 +59,7 @@ def _node_table(grove: Grove, first_tree: int, edges: Sequence[np.ndarray]) -> p
             "id": ids,
             "left": np.where(grove.left == LEAF, LEAF, ids[grove.left]),
             "feature": grove.feature,
-            "threshold": [0.0 if feature == LEAF else edges[feature][cut] for feature, cut in splits],
+            "threshold": [0.0 if index == LEAF else edges[index][cut] for index, cut in splits],
             "n_rows": grove.sums[0],
             "gain": grove.gain,
             "value": grove.values(),
@@ -87,7 +87,8 @@ def to_mllib_model(
             }
         )
 
-    nodes = pa.concat_tables(_node_table(*placed, edges) for placed in zip(groves, firsts[:-1], strict=True))
+    rounds = zip(groves, firsts[:-1], strict=True)
+    nodes = pa.concat_tables(_node_table(grove, first, edges) for grove, first in rounds)
     stored = spark.createDataFrame(nodes).selectExpr("CAST(tree AS INT)", _NODE_DATA)
     stored.toDF("treeID", "nodeData").write.parquet(f"{path}/data")
     spark.range(n_trees, numPartitions=1).select(

@@ -63,7 +63,9 @@ def follow_alive_counts(ticks: DataFrame, path: str, interval: str | None = None
         arrived = checkpoint(batch.groupBy(*MOMENT).agg(*ids))
         stored = match_filter(arrived.select("match_id").distinct())(table.read())
         earlier = stored.select(*MOMENT, F.struct(*present).alias("earlier"))
-        merged = {name: F.coalesce(F.array_union(name, f"earlier.{name}"), name) for name in present}
+        merged = {
+            name: F.coalesce(F.array_union(name, f"earlier.{name}"), name) for name in present
+        }
         joined = arrived.join(earlier, MOMENT, "left")
         return joined.withColumns(merged).withColumns(counts).select(*columns)
 

@@ -114,7 +114,10 @@ def test_an_empty_log_gives_no_rows(spark, empty_folder, query):
 
 def test_the_interval_of_a_perfect_model_with_a_rare_label_is_at_one(spark):
     predictions = spark.range(100_000).selectExpr(
-        "'m' model_name", "string(id % 50) demo_file", "id / 1e5 probability", "int(id >= 99950) label"
+        "'m' AS model_name",
+        "string(id % 50) AS demo_file",
+        "id / 1e5 AS probability",
+        "int(id >= 99950) AS label",
     )
     found = bootstrap.auc_interval(predictions, MODEL, n_resamples=200).first()
     assert found.auc == 1 and min(found.auc_low, found.auc_high) >= 0.9995

@@ -188,7 +188,8 @@ def test_a_csv_is_reused_only_if_finished_and_made_from_the_same_input(spark, tm
     csv_path, model_path = tmp_path / "csv", f"{tmp_path}/model"
 
     def run(options=DEFAULT_OPTIONS):
-        trained = jobs.extract_and_train(spark, folder, str(csv_path), model_path, FEW_TREES, options)
+        paths = folder, str(csv_path), model_path
+        trained = jobs.extract_and_train(spark, *paths, FEW_TREES, options)
         return trained.holdout.rows.count(), set(csv_path.glob("part-*"))
 
     csv_path.mkdir()
@@ -225,7 +226,8 @@ def test_effects_add_up_to_the_log_odds_of_the_model(baseline, scored, saved_bas
     found = explanation.explain(saved_baseline, baseline.holdout.training).toPandas()
     wanted = scored.set_index("row_id").loc[found["row_id"], "probability"]
     assert list(found["probability"]) == pytest.approx(list(wanted), abs=1e-9)
-    assert found["base_log_odds"].unique().item() == pytest.approx(found["log_odds"].mean(), abs=1e-9)
+    base = found["base_log_odds"].unique().item()
+    assert base == pytest.approx(found["log_odds"].mean(), abs=1e-9)
     assert not found["user_z_effect"].any()
 
 
@@ -245,7 +247,8 @@ def test_effects_are_the_shapley_values(spark, baseline, saved_baseline):
 
     used, wanted = {node.feature for node in tree.values()} - {-1}, np.zeros(len(row))
     for feature, size in product(used, range(len(used))):
-        gains = [worth({feature, *some}) - worth(some) for some in combinations(used - {feature}, size)]
+        others = combinations(used - {feature}, size)
+        gains = [worth({feature, *some}) - worth(some) for some in others]
         wanted[feature] += np.mean(gains) / len(used)
     found = explanation.shapley_values(explanation.leaves_of(tree.values()), np.array([row]).T)
     assert found[:, 0] == pytest.approx(wanted)
@@ -266,7 +269,10 @@ def test_a_model_of_chosen_columns_keeps_them_when_saved(spark, tmp_path):
 
 def test_own_validation_rows_influence_neither_codes_nor_trees(spark):
     def kills(weapon, flip):
-        rows = [{"row_id": i, "weapon": weapon, "user_x": i % 2, LABEL: (i + flip) % 2} for i in range(99)]
+        rows = [
+            {"row_id": i, "weapon": weapon, "user_x": i % 2, LABEL: (i + flip) % 2}
+            for i in range(99)
+        ]
         return frame(spark, "processed_kills", rows)
 
     holdout = Holdout.of(kills("old", 0), validation=kills("new", 1).drop("row_id").limit(30))
@@ -291,6 +297,6 @@ def test_a_retrained_model_is_promoted_only_if_it_is_better(spark, tmp_path):
         found = retrain_and_promote(model_path, old, store)
         assert_same_rows(
             found.select("model", "n_train", "n_rows", "in_use"),
-            [("current", 20, 10, winner == "current"), ("retrained", 40, 10, winner == "retrained")],
+            [(name, n, 10, name == winner) for name, n in (("current", 20), ("retrained", 40))],
         )
         assert saved_version(spark, model_path).endswith("version-000002")

@@ -164,6 +164,6 @@ def test_row_ids_tell_copies_apart_and_ignore_storage(spark):
 
 def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark):
     rows = spark.range(0, 2000, numPartitions=16).select(F.lit("hot").alias("key"))
-    joined = lookup.join_measured(rows, spark.createDataFrame([("hot", 1)], "key string, n int"), ["key"])
+    joined = lookup.join_measured(rows, spark.sql("SELECT 'hot' AS key, 1 AS n"), ["key"])
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).sum("n").collect()]
     assert sum(per_task) == 2000 and max(per_task) <= 1000

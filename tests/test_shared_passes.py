@@ -49,11 +49,13 @@ def plain_tree(inside, trains, gradients, curvatures, parameters, depth=0):
     sides = max(((inside & test, inside & ~test) for test in tests), key=gain)
     if depth == parameters.max_depth or gain(sides) <= parameters.min_gain_to_split:
         return inside * newton_step(inside)[0]
-    return sum(plain_tree(side, trains, gradients, curvatures, parameters, depth + 1) for side in sides)
+    rest = trains, gradients, curvatures, parameters, depth + 1
+    return sum(plain_tree(side, *rest) for side in sides)
 
 
 def test_histograms_from_several_partitions_give_the_exact_trees(binned):
-    parameters = TreeParameters(3, 0.3, max_depth=3, lambda_l1=0.5, lambda_l2=2, min_gain_to_split=1)
+    penalties = {"lambda_l1": 0.5, "lambda_l2": 2, "min_gain_to_split": 1}
+    parameters = TreeParameters(3, 0.3, max_depth=3, **penalties)
     log_odds = np.zeros(len(LABELS))
     for _ in range(parameters.n_estimators):
         chance = 1 / (1 + np.exp(-log_odds))
@@ -76,7 +78,8 @@ def test_sharing_passes_changes_no_model(spark, rows, binned):
 
 
 def test_trees_keep_to_their_leaves_features_and_learning_rate(binned):
-    parameters = TreeParameters(40, 0.2, num_leaves=5, max_depth=9, feature_fraction=0.5, n_rounds=1)
+    limits = {"num_leaves": 5, "max_depth": 9, "feature_fraction": 0.5}
+    parameters = TreeParameters(40, 0.2, n_rounds=1, **limits)
     (grove,) = binned.fit(Fit(parameters))
     is_split = grove.feature != LEAF
     assert np.bincount(grove.tree[~is_split]).tolist() == [5] * 40

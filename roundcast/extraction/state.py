@@ -85,7 +85,9 @@ def teams_at(ticks: DataFrame, *events: DataFrame, with_clocks: bool = True) ->
         F.sum(F.when(team == CT_TEAM, alive)).alias("ct_alive"),
         F.collect_list(F.when(~team.isin(*TEAMS), F.struct(team, alive))).alias("onlookers"),
     )
-    return at_moments(ticks.groupBy(*MOMENT).agg(teams.alias("teams")), *events)
+    # Catalyst cannot prune fields through a lambda. If it could, each user would get its own scan.
+    sealed = F.transform(F.array(teams), lambda whole: whole)[0]
+    return at_moments(ticks.groupBy(*MOMENT).agg(sealed.alias("teams")), *events)
 
 
 def each_clock() -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 
 def starts_of(sizes: np.ndarray) -> np.ndarray:
@@ -15,12 +16,29 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(sizes), sizes) + np.arange(sizes.sum())
 
 
+def _factorize_by_hashing(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ranks, distinct = pd.factorize(keys, sort=True, size_hint=len(keys) // 16)
+    rows = np.empty(len(distinct), np.int32)
+    rows[ranks] = np.arange(len(keys), dtype=np.int32)
+    return rows, ranks
+
+
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct key, in key order, and every row's rank in that order."""
-    order = np.argsort(keys)
-    in_order = keys[order]
+    """One row of each distinct 64-bit key, in unsigned order, and every row's rank in that order.
+
+    Sorting values is many times faster than sorting rows by them. So keys are sorted with their
+    row numbers in the low bits where both fit, and are otherwise cut down to the distinct ones.
+    """
+    keys, row_bits = keys.view(np.uint64), len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits > 64:
+        return _factorize_by_hashing(keys)
+    packed = keys << row_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    order = packed.astype(np.int32) & ((1 << row_bits) - 1)
+    packed >>= row_bits
     is_first = np.ones(len(keys), bool)
-    is_first[1:] = in_order[1:] != in_order[:-1]
+    is_first[1:] = packed[1:] != packed[:-1]
     ranks = np.empty(len(keys), np.int32)
     ranks[order] = np.cumsum(is_first, dtype=np.int32) - 1
     return order[is_first], ranks

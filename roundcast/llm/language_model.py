@@ -7,7 +7,9 @@ then the parents' probabilities are sent down. Shards see each other's state as
 exchange, as in the distributed Gibbs sampler of Newman et al. (2009).
 
 The tokens are shuffled once, and are scored where their restaurants are. No vocabulary is ever
-collected or broadcast; the driver sees only the totals of the few keys that are split.
+collected or broadcast; the driver sees only the totals of the few keys that are split. The
+messages are RDDs, because unlike DataFrames those read one shuffle again in job after job, without
+a second copy of the tokens in memory or on disk.
 """
 
 import math
@@ -17,16 +19,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from roundcast.llm.arrays import factorize, groups, ranges, starts_of
-from roundcast.llm.documents import arrow_schema, text_bytes, text_slices
-from roundcast.llm.messages import Inbox, pack
+from roundcast.llm.documents import text_bytes, text_slices
+from roundcast.llm.messages import Addressed, Inbox, Message, pack
 from roundcast.llm.restaurants import Layout, Restaurants, Totals, sequence_keys, sum_by
-from roundcast.operators.stacking import stack
 from roundcast.sources.scratch import stage
 from roundcast.sources.shipping import ship_package
 
@@ -36,14 +37,14 @@ SMOOTHING = 0.1
 _START, _END = np.uint64(0), np.uint64(1)
 _NO_ID = -(2**63)
 _BLOCK_BYTES = 12 * 1024 * 1024
+_BYTES_PER_ROW = 100
 _MIN_SHARDS = 12
 _SAMPLED_TOKENS_PER_SHARD = 20_000
 _PIECES_PER_SHARD = 8
 # Bounds the split keys of each length, and so what the driver holds.
 _MAX_HOT_KEYS = 1_000_000
 
-_MESSAGES = "shard int, topic string, sender int, payload binary, totals array<array<bigint>>"
-_PARTS = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class PitmanYor:
 DEFAULT_MODEL = PitmanYor()
 
 
-def _grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _grams(texts: Iterable[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram that ends at each token, as columns of word hashes, and the tokens per text."""
     before, after = np.full(order - 1, _START), np.array([_END])
     split = (text.lower().split() for text in texts)
@@ -109,27 +110,41 @@ def _lay_out(docs: DataFrame, model: PitmanYor) -> Layout:
     return Layout(n_shards, *np.array(sorted(pieces.items()), np.uint64).T.copy())
 
 
-def _token_messages(docs: DataFrame, order: int, layout: Layout) -> DataFrame:
-    """Every token's n-gram, whether it trains, and its document, addressed to its shard."""
-    schema = arrow_schema(_MESSAGES)
+def _scatter(
+    shards: np.ndarray, level: int, topic: str, sender: int, *columns: np.ndarray
+) -> Iterator[Addressed]:
+    """One message to each of some rows' shards, with its part of their columns."""
+    for shard, rows in groups(shards):
+        yield shard, Message(level, topic, sender, pack(*(column.take(rows) for column in columns)))
+
+
+def _blocks(docs: Iterable[Row]) -> Iterator[list[Row]]:
+    block, n_bytes = [], 0
+    for doc in docs:
+        block.append(doc)
+        n_bytes += len(doc.text) + _BYTES_PER_ROW
+        if n_bytes >= _BLOCK_BYTES:
+            yield block
+            block, n_bytes = [], 0
+    if block:
+        yield block
 
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"], _BLOCK_BYTES):
-                block, batch = batch.slice(0, len(texts)), batch.slice(len(texts))
-                words, sizes = _grams(texts, order)
-                ids, trains = (np.repeat(block[c].to_numpy(), sizes) for c in ("doc_id", "trains"))
-                messages = [
-                    _message(shard, "grams", 0, *(column[rows] for column in (*words, trains, ids)))
-                    for shard, rows in groups(layout.shards_of(words, ids))
-                ]
-                yield pa.RecordBatch.from_pylist(messages, schema)
 
-    return docs.mapInArrow(address, _MESSAGES)
+def _address_tokens(order: int, layout: Layout, block: list[Row]) -> Iterator[Addressed]:
+    """Every token's n-gram, whether it trains, and its document, for the top level."""
+    ids, trains, texts = zip(*block, strict=True)
+    words, sizes = _grams(texts, order)
+    ids, trains = np.repeat(ids, sizes), np.repeat(np.array(trains, np.int8), sizes)
+    return _scatter(layout.shards_of(words, ids), order - 1, "grams", 0, *words, trains, ids)
 
 
-def _message(shard: int, topic: str, sender: int, *columns: np.ndarray) -> dict:
-    return {"shard": shard, "topic": topic, "sender": sender, "payload": pack(*columns)}
+def _sum_by_key(level: int, topic: str, delivered: Iterable[Addressed]) -> Iterator[tuple]:
+    """One row per value of a topic's first column, with the sums of the other columns."""
+    if topic in (inbox := Inbox(delivered, level)):
+        keys, *columns = inbox.read(topic)
+        rows, ranks = factorize(keys)
+        sums = (np.bincount(ranks, column).astype(column.dtype).tolist() for column in columns)
+        yield from zip(keys[rows].tolist(), *sums, strict=True)
 
 
 @dataclass(frozen=True)
@@ -149,7 +164,7 @@ class _Known:
 
 
 class _Shard:
-    """A task's view of one shard of one level. Its public methods yield the rows to send on."""
+    """A task's view of one shard of one level. Its public methods yield the messages it sends."""
 
     def __init__(self, known: _Known, level: int, number: int, inbox: Inbox) -> None:
         self._known, self._level, self._number, self._inbox = known, level, number, inbox
@@ -191,141 +206,119 @@ class _Shard:
     def _probability(self, round_: int) -> np.ndarray:
         return self._cells.predict(*self._seating(self._customers(round_), round_))
 
-    def _to_parents(self, topic: str, counts: np.ndarray, with_words: bool) -> Iterator[dict]:
+    def _to_parents(self, topic: str, counts: np.ndarray, with_words: bool) -> Iterator[Addressed]:
         if self._level:
             words, shards, parent_of = self._cells.parents
             columns = [*(words if with_words else []), sum_by(parent_of, counts)]
-            for shard, rows in groups(shards):
-                yield _message(shard, topic, self._number, *(column[rows] for column in columns))
+            yield from _scatter(shards, self._level - 1, topic, self._number, *columns)
 
-    def _to_children(self, topic: str, values: np.ndarray) -> Iterator[dict]:
+    def _to_children(self, topic: str, values: np.ndarray) -> Iterator[Addressed]:
         for shard, part in self._inbox.replies("grams", values[self._cells.cell_of]):
-            yield _message(shard, topic, self._number, part)
+            yield shard, Message(self._level + 1, topic, self._number, pack(part))
 
-    def introduce(self) -> Iterator[dict]:
+    def _to_be_summed(self, topic: str, keys: np.ndarray, *sums: np.ndarray) -> Iterator[Addressed]:
+        shards = sequence_keys([keys.view(np.uint64)], len(keys)) % self._known.layout.n_shards
+        return _scatter(shards, self._level, topic, self._number, keys, *sums)
+
+    def introduce(self) -> Iterator[Addressed]:
         """Tell the parents which of their cells this shard needs, and how often they occur."""
         yield from self._to_parents("grams", self._counts, with_words=True)
-        yield {"totals": self._cells.shared_totals(self._counts, self._tables(0))}
+        totals = self._cells.shared_totals(self._counts, self._tables(0))
+        yield from self._to_be_summed("totals", *totals)
 
-    def pass_counts(self) -> Iterator[dict]:
+    def pass_counts(self) -> Iterator[Addressed]:
         """Tell the children how often each of their words occurs in all training text."""
         return self._to_children("counts", self._word_counts())
 
-    def reseat(self, round_: int) -> Iterator[dict]:
+    def reseat(self, round_: int) -> Iterator[Addressed]:
         """Sample this round's tables, keep them, and send them up as customers."""
         model, customers = self._known.model, self._customers(round_)
         generator = np.random.default_rng([model.seed, self._level, self._number, round_])
         last = self._seating(customers, round_ - 1)
         tables = self._cells.reseat(*last, model.sweeps_per_round, generator)
-        yield _message(self._number, f"tables {round_}", self._number, tables)
+        yield self._number, Message(self._level, f"tables {round_}", self._number, pack(tables))
         yield from self._to_parents(f"customers {round_}", tables, with_words=False)
-        yield {"totals": self._cells.shared_totals(customers, tables)}
+        yield from self._to_be_summed("totals", *self._cells.shared_totals(customers, tables))
 
-    def pass_probabilities(self, round_: int) -> Iterator[dict]:
+    def pass_probabilities(self, round_: int) -> Iterator[Addressed]:
         """Tell the children this round's predictions."""
         return self._to_children(f"parent {round_}", self._probability(round_).astype(np.float32))
 
-    def score(self) -> pa.Table:
-        """Each document's sums over its tokens in this shard."""
+    def score(self) -> Iterator[Addressed]:
+        """Each document's tokens, known tokens and two scores, as far as they are in this shard."""
         rounds = self._known.model.sampled_rounds
-        per_cell = {
-            "n_known": self._word_counts() > 0,
-            "unigram_score": np.log10(self._parent_probability(0)),
-            "score": np.log10(sum(map(self._probability, rounds)) / len(rounds)),
-        }
         rows, doc_of = factorize(self._doc_ids)
-        sums = {
-            name: np.bincount(doc_of, values[self._cells.cell_of])
-            for name, values in per_cell.items()
-        }
-        sums["n_known"] = sums["n_known"].astype(np.int64)
-        return pa.table({"doc_id": self._doc_ids[rows], "n_tokens": np.bincount(doc_of), **sums})
+
+        def per_document(per_cell: np.ndarray) -> np.ndarray:
+            return np.bincount(doc_of, per_cell.take(self._cells.cell_of))
+
+        return self._to_be_summed(
+            "scores",
+            self._doc_ids[rows],
+            np.bincount(doc_of),
+            per_document(self._word_counts() > 0).astype(np.int64),
+            per_document(np.log10(self._parent_probability(0))),
+            per_document(np.log10(sum(map(self._probability, rounds)) / len(rounds))),
+        )
 
 
 class _Hierarchy:
-    """The driver's view: each level's n-grams and mail, partitioned by shard."""
+    """The driver's view: everything that was sent, by the level it came from or the one it is for.
+
+    Sampling is seeded by shard and round, so the messages of a lost executor come out the same
+    when Spark makes them again.
+    """
 
     def __init__(self, docs: DataFrame, model: PitmanYor) -> None:
         layout = _lay_out(docs, model)
-        self.known = _Known(model, layout, {})
-        self._top = model.order - 1
-        self._mail: dict[tuple[int, str], DataFrame] = {}
-        self._deliver(_token_messages(docs, model.order, layout), self._top, "grams")
-
-    def _by_shard(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.known.layout.n_shards, "shard")
+        self.known, self._top = _Known(model, layout, {}), model.order - 1
+        blocks = docs.rdd.mapPartitions(_blocks)
+        tokens = blocks.flatMap(partial(_address_tokens, model.order, layout))
+        self._seatings = {(model.order, 0): self._deliver(tokens)}
+        self._replies: dict[tuple[int, int], RDD] = {}
 
-    def _deliver(self, messages: DataFrame, level: int, topic: str) -> None:
-        """Shuffle once for all later visits. What memory cannot hold is read from the shuffle."""
-        addressed = messages.where(F.col("topic") == topic).drop("totals")
-        self._mail[level, topic] = self._by_shard(addressed).persist(StorageLevel.MEMORY_ONLY)
+    def _deliver(self, messages: RDD) -> RDD:
+        return messages.partitionBy(self.known.layout.n_shards, int)
 
     def _visit(
-        self, level: int, task: Callable[[_Shard], pa.Table], ddl: str, topics: Iterable[str]
-    ) -> DataFrame:
-        known, grams = self.known, self._mail[level, "grams"]
-        mail = [self._mail[level, topic] for topic in topics if (level, topic) in self._mail]
-
-        def run(own: pa.Table, received: pa.Table) -> pa.Table:
-            return task(_Shard(known, level, own["shard"][0].as_py(), Inbox(own, received)))
-
-        if not mail:
-            return grams.groupBy("shard").applyInArrow(lambda own: run(own, own[:0]), ddl)
-        inboxes = self._by_shard(stack(mail)).groupBy("shard")
-        return grams.groupBy("shard").cogroup(inboxes).applyInArrow(run, ddl)
-
-    def _send(
-        self, level: int, task: Callable[[_Shard], Iterator[dict]], *topics: str
-    ) -> DataFrame:
-        schema = arrow_schema(_MESSAGES)
-        return self._visit(
-            level, lambda shard: pa.Table.from_pylist(list(task(shard)), schema), _MESSAGES, topics
-        )
-
-    def _store(self, sent: DataFrame, level: int, round_: int) -> DataFrame:
-        """Write a level's seating to the shared folder, and sum the totals of its split keys."""
-        stored = stage(sent, "seating")
-        part = F.col("part")
-        sums = stored.select(F.explode("totals").alias("part")).groupBy(part[0])
-        keys, *counts = map(np.array, sums.agg(F.sum(part[1]), F.sum(part[2])).toArrow().columns)
-        order = np.argsort(keys := keys.view(np.uint64))
-        self.known.totals[level, round_] = Totals(keys[order], *(n[order] for n in counts))
-        return stored
-
-    def count(self) -> None:
-        """Round 0: build the levels below the top, and give all of them the word counts."""
+        self, level: int, task: Callable[[_Shard], Iterator[Addressed]], *rounds: int
+    ) -> RDD:
+        """Run a task on all shards of a level, with their n-grams and their mail of some rounds."""
+        known, mail = self.known, [self._seatings[level + 1, 0]]
+        for round_ in rounds:
+            mail.append(self._replies.get((level, round_)))
+            if round_:
+                mail += [self._seatings.get((sender, round_)) for sender in (level, level + 1)]
+
+        def run(number: int, delivered: Iterable[Addressed]) -> Iterator[Addressed]:
+            if "grams" in (inbox := Inbox(delivered, level)):
+                yield from task(_Shard(known, level, number, inbox))
+
+        # The union of RDDs with one partitioner joins their partitions without a shuffle.
+        together = mail[0].context.union([messages for messages in mail if messages is not None])
+        return self._deliver(together.mapPartitionsWithIndex(run))
+
+    def _sum_totals(self, sent: RDD, level: int) -> Totals:
+        rows = sorted(sent.mapPartitions(partial(_sum_by_key, level, "totals")).collect())
+        keys, *counts = np.array(rows, np.uint64).reshape(-1, 3).T.copy()
+        return Totals(keys, *(column.astype(np.int64) for column in counts))
+
+    def run_round(self, round_: int) -> None:
+        """Go up the levels and down again. Round 0 builds the lower ones and counts the words."""
+        upwards, downwards = _Shard.introduce, _Shard.pass_counts
+        if round_:
+            upwards = partial(_Shard.reseat, round_=round_)
+            downwards = partial(_Shard.pass_probabilities, round_=round_)
         for level in range(self._top, -1, -1):
-            sent = self._store(self._send(level, _Shard.introduce), level, 0)
-            if level:
-                self._deliver(sent, level - 1, "grams")
+            sent = self._seatings[level, round_] = self._visit(level, upwards, round_ - 1, round_)
+            self.known.totals[level, round_] = self._sum_totals(sent, level)
         for level in range(self._top):
-            self._deliver(self._send(level, _Shard.pass_counts, "counts"), level + 1, "counts")
-
-    def sample(self, round_: int) -> None:
-        """Re-seat all levels, and pass the new probabilities down."""
-        customers, tables, parent = f"customers {round_}", f"tables {round_}", f"parent {round_}"
-        last = ["counts"] if round_ == 1 else [f"tables {round_ - 1}", f"parent {round_ - 1}"]
-        for level in range(self._top, -1, -1):
-            sent = self._send(level, partial(_Shard.reseat, round_=round_), customers, *last)
-            sent = self._store(sent, level, round_)
-            self._mail[level, tables] = sent.where(F.col("topic") == tables).drop("totals")
-            if level:
-                upwards = sent.where(F.col("topic") == customers).drop("totals")
-                self._mail[level - 1, customers] = upwards
-        for level in range(self._top):
-            task = partial(_Shard.pass_probabilities, round_=round_)
-            self._deliver(self._send(level, task, customers, tables, parent), level + 1, parent)
-
-    def score_parts(self) -> DataFrame:
-        """Each document's sums in each shard."""
-        rounds = self.known.model.sampled_rounds
-        topics = [f"{kind} {round_}" for round_ in rounds for kind in ("tables", "parent")]
-        return self._visit(self._top, _Shard.score, _PARTS, ["counts", *topics])
+            self._replies[level + 1, round_] = self._visit(level, downwards, round_)
 
-    def release(self) -> None:
-        """Free the cached messages."""
-        for messages in reversed(self._mail.values()):
-            messages.unpersist()
+    def scores(self) -> RDD:
+        """One row per document."""
+        parts = self._visit(self._top, _Shard.score, 0, *self.known.model.sampled_rounds)
+        return parts.mapPartitions(partial(_sum_by_key, self._top, "scores"))
 
 
 def score_documents(
@@ -347,19 +340,14 @@ def score_documents(
     ship_package(docs.sparkSession)
     tokens = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"),
-        F.coalesce(is_training, F.lit(False)).cast("tinyint").alias("trains"),
+        F.coalesce(is_training, F.lit(False)).alias("trains"),
         text_bytes().alias("text"),
     )
     hierarchy = _Hierarchy(tokens, model)
-    try:
-        hierarchy.count()
-        for round_ in range(1, model.sampled_rounds.stop):
-            hierarchy.sample(round_)
-        parts = hierarchy.score_parts()
-        sums = (F.sum(name).alias(name) for name in parts.columns[1:])
-        scores = stage(parts.groupBy("doc_id").agg(*sums), "scores")
-    finally:
-        hierarchy.release()
+    for round_ in range(model.sampled_rounds.stop):
+        hierarchy.run_round(round_)
+    rows = docs.sparkSession.createDataFrame(hierarchy.scores(), _SCORES, verifySchema=False)
+    scores = stage(rows, "scores")
     return scores.withColumns(
         {
             "doc_id": F.nullif("doc_id", F.lit(_NO_ID)),

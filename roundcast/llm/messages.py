@@ -7,7 +7,8 @@ request, so keys travel only once.
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,18 @@ import zstandard
 _LEVEL = 1
 
 
+class Message(NamedTuple):
+    """Some packed columns for one ``level`` of the shard that they are addressed to."""
+
+    level: int
+    topic: str
+    sender: int
+    payload: bytes
+
+
+Addressed = tuple[int, Message]
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """One payload. Each byte of the dictionary codes is compressed apart from the others."""
     compress = zstandard.ZstdCompressor(_LEVEL).compress
@@ -41,21 +54,23 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 
 
 class Inbox:
-    """The messages for one shard. Their order of arrival makes no difference."""
+    """The messages for one level of a shard. Their order of arrival makes no difference."""
 
-    def __init__(self, *tables: pa.Table) -> None:
-        self._by_topic = defaultdict(list)
+    def __init__(self, delivered: Iterable[Addressed], level: int) -> None:
+        self._by_topic: dict[str, list[Message]] = defaultdict(list)
         self._senders: dict[str, tuple[list[int], list[int]]] = {}
-        for table in tables:
-            labels = zip(table["topic"].to_pylist(), table["sender"].to_pylist(), strict=True)
-            for (topic, sender), payload in zip(labels, table["payload"], strict=True):
-                self._by_topic[topic].append((sender, payload))
+        for _, message in delivered:
+            if message.level == level:
+                self._by_topic[message.topic].append(message)
+
+    def __contains__(self, topic: str) -> bool:
+        return topic in self._by_topic
 
     def read(self, topic: str) -> list[np.ndarray]:
         """The columns of all messages on a topic, end to end in the order of their senders."""
-        messages = sorted(self._by_topic[topic], key=lambda message: message[0])
-        parts = [unpack(payload.as_buffer()) for _, payload in messages]
-        self._senders[topic] = [sender for sender, _ in messages], [len(part[0]) for part in parts]
+        messages = sorted(self._by_topic[topic])
+        parts = [unpack(message.payload) for message in messages]
+        self._senders[topic] = [each.sender for each in messages], [len(part[0]) for part in parts]
         return [np.concatenate([part.pop(0) for part in parts]) for _ in range(len(parts[0]))]
 
     def replies(self, topic: str, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

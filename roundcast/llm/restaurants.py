@@ -11,7 +11,7 @@ from functools import cache, cached_property
 
 import numpy as np
 
-from roundcast.llm.arrays import factorize, find, groups
+from roundcast.llm.arrays import factorize, find, groups, ranges
 
 MAX_TABULATED_CUSTOMERS = 128
 
@@ -82,16 +82,17 @@ class Layout:
 
     def shards_of(self, words: Sequence[np.ndarray], docs: np.ndarray | None = None) -> np.ndarray:
         """An n-gram goes to its context. Hot contexts part by word, and hot n-grams by ``docs``."""
-        n_rows = len(words[0])
-        contexts, grams = sequence_keys(words[:-1], n_rows), sequence_keys(words, n_rows)
+        contexts = sequence_keys(words[:-1], len(words[0]))
         shards = contexts % self.n_shards
         rows, places = find(self.hot_keys, contexts)
-        shards[rows] += grams[rows] % self.pieces[places]
+        grams = sequence_keys([column[rows] for column in words], len(rows))
+        shifts = grams % self.pieces[places]
         if docs is not None:
-            rows, places = find(self.hot_keys, grams)
-            salts = sequence_keys([docs[rows].view(np.uint64)], len(rows))
-            shards[rows] += salts % self.pieces[places]
-        return (shards % self.n_shards).astype(np.int32)
+            hot, places = find(self.hot_keys, grams)
+            salts = sequence_keys([docs[rows[hot]].view(np.uint64)], len(hot))
+            shifts[hot] += salts % self.pieces[places]
+        shards[rows] = (shards[rows] + shifts) % self.n_shards
+        return shards.astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -119,29 +120,33 @@ class Restaurants:
     """The cells that some n-grams of one length fall into, in an order set by their keys alone."""
 
     def __init__(self, words: Sequence[np.ndarray], layout: Layout) -> None:
-        self._layout = layout
-        rows, self.cell_of = factorize(sequence_keys(words, len(words[0])))
-        self._words, self.n_cells = [column[rows] for column in words], len(rows)
-
-    @cached_property
-    def _contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = sequence_keys(self._words[:-1], self.n_cells)
-        rows, restaurant_of = factorize(keys)
-        return keys[rows], restaurant_of
+        self._words, self._layout, n_rows = words, layout, len(words[0])
+        contexts = sequence_keys(words[:-1], n_rows)
+        rows, restaurants = factorize(contexts)
+        # Within a restaurant, the cell one level up names the dish. The root has only the dish.
+        self._dish_rows, dishes = factorize(sequence_keys(words[1:] or words, n_rows))
+        self._rows, self.cell_of = factorize(restaurants * np.int64(len(self._dish_rows)) + dishes)
+        self._contexts = contexts[rows], restaurants.take(self._rows).astype(np.intp)
+        self._dish_of, self.n_cells = dishes.take(self._rows), len(self._rows)
 
     @cached_property
     def _hot_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        found, cells = find(sequence_keys(self._words, self.n_cells), self._layout.hot_keys)
-        return self._layout.hot_keys[found], cells
+        """Their keys and numbers. They can only be in hot restaurants, whose cells are adjacent."""
+        (contexts, restaurant_of), hot_keys = self._contexts, self._layout.hot_keys
+        restaurants, _ = find(hot_keys, contexts)
+        starts, ends = np.searchsorted(restaurant_of, [restaurants, restaurants + 1])
+        cells = ranges(starts, ends - starts)
+        keys = sequence_keys([column[self._rows[cells]] for column in self._words], len(cells))
+        found, _ = find(hot_keys, keys)
+        return keys[found], cells[found]
 
     @cached_property
     def parents(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The cells one level up, ordered by shard: their words, their shards, and each child's."""
-        rows, ranks = factorize(sequence_keys(self._words[1:], self.n_cells))
-        shards = self._layout.shards_of([column[rows] for column in self._words[1:]])
-        order = np.argsort(shards, kind="stable")
-        words = [column[rows[order]] for column in self._words[1:]]
-        return words, shards[order], np.argsort(order).astype(np.int32)[ranks]
+        words = [column[self._dish_rows] for column in self._words[1:]]
+        shards = self._layout.shards_of(words)
+        order, places = factorize(shards * np.int64(len(shards)) + np.arange(len(shards)))
+        return [column[order] for column in words], shards[order], places.take(self._dish_of)
 
     def _own_totals(self, customers: np.ndarray, tables: np.ndarray) -> tuple[Totals, Totals]:
         """The totals of all restaurants here, and of the hot cells."""
@@ -151,14 +156,13 @@ class Restaurants:
             Totals(keys, customers[cells], tables[cells]),
         )
 
-    def shared_totals(self, customers: np.ndarray, tables: np.ndarray) -> list[list[int]]:
-        """Key, customers and tables of this shard's part of each split restaurant and cell."""
+    def shared_totals(self, customers: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
+        """Keys, customers and tables of this shard's parts of the split restaurants and cells."""
         shared = []
         for own in self._own_totals(customers, tables):
             rows, _ = find(self._layout.hot_keys, own.keys)
-            columns = own.keys.view(np.int64), own.customers, own.tables
-            shared += np.column_stack([column[rows] for column in columns]).tolist()
-        return shared
+            shared.append([own.keys[rows], own.customers[rows], own.tables[rows]])
+        return [np.concatenate(column) for column in zip(*shared, strict=True)]
 
     def reseat(
         self,

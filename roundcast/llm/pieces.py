@@ -32,7 +32,7 @@ _TEXTS_PER_DECODING = 500
 _EDIT = "struct<start: int, n_replaced: int, ids: array<int>>"
 _ENCODED = (
     "ids array<int>, score double, "
-    f"alternatives array<struct<score: double, edits: array<{_EDIT}>>>"
+    f"alternatives array<struct<score: double, edits: array<{_EDIT}>>>, round_trip boolean"
 )
 
 
@@ -171,13 +171,21 @@ def with_pieces(docs: DataFrame, model: PieceModel, n_best: int = N_BEST) -> Dat
     A score is the sum of the pieces' log probabilities. There are ``n_best - 1`` alternatives, best
     first, or as many as exist. They differ from ``ids`` in a few words only, so each is stored as
     its ``edits``, which `alternative_ids` applies. Ties are broken the same way in any batch.
+    ``round_trip`` says whether decoding the ids gives exactly the text again.
 
     Every row is encoded alone, whatever its id. A null or empty text has no ids and the score 0.
     """
     if n_best < 1:
         raise ValueError(f"at least one segmentation is needed, not {n_best}")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(docs, lambda texts: shared.value.encode(texts, n_best), _ENCODED)
+
+    def encode(texts: list[bytes]) -> list[tuple]:
+        rows = shared.value.encode(texts, n_best)
+        decoded = shared.value.decode(pa.array([ids for ids, *_ in rows], pa.list_(pa.int32())))
+        is_same = pc.equal(decoded.cast(pa.binary()), pa.array(texts)).to_pylist()
+        return [(*row, round_trip) for row, round_trip in zip(rows, is_same, strict=True)]
+
+    return with_text_results(docs, encode, _ENCODED)
 
 
 def alternative_ids(ids: Column, alternative: Column) -> Column:

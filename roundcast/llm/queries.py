@@ -23,16 +23,9 @@ def is_held_out(one_in: int) -> Column:
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Each document's best segmentations, and whether the best decodes to its text again."""
-    model = pieces.PieceModel.load()
-    encoded = pieces.with_pieces(docs.select("doc_id", "text"), model)
-    return pieces.with_decoded(encoded, model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        "score",
-        "alternatives",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = pieces.with_pieces(docs.select("doc_id", "text"), pieces.PieceModel.load())
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "score", "alternatives", "round_trip")
 
 
 def nbest_segmentations(spark: SparkSession, folder: str) -> DataFrame:

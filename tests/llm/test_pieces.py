@@ -66,6 +66,11 @@ def test_decoding_odd_ids(spark, model, library):
     assert [row.decoded for row in decoded.collect()] == ["Hello, wörld", "", "�", "", None]
 
 
+def test_a_text_that_cannot_come_back_is_marked(spark):
+    found = queries.encode_and_verify(corpus.documents(spark, [(1, "a\u2581b"), (2, None)]))
+    assert dict(found.select("doc_id", "round_trip").collect()) == {1: False, 2: True}
+
+
 def test_no_documents_and_only_empty_ones(spark, model):
     assert queries.encode_and_verify(corpus.documents(spark, [])).collect() == []
     assert [(len(ids), *rest) for ids, *rest in model.encode([b""], 4)] == [(0, 0.0, [])]

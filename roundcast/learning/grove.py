@@ -6,6 +6,7 @@ Guestrin, 2016). Sums always come in threes: rows, gradients and curvatures of t
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,13 +17,28 @@ LEAF = -1
 # Keeps the value of a leaf finite when its rows are all predicted with certainty.
 _MIN_CURVATURE = 1e-3
 
-# Per feature, an array of the three sums by open node and bin.
-Histograms = dict[int, np.ndarray]
+
+@dataclass(frozen=True)
+class Histograms:
+    """The three sums of each cell that has rows. Cells are numbered by node, feature and bin."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def __add__(self, other: "Histograms") -> "Histograms":
+        both, sums = np.append(self.cells, other.cells), np.hstack([self.sums, other.sums])
+        cells = np.flatnonzero(np.bincount(both))
+        return Histograms(cells, np.array([np.bincount(both, part).take(cells) for part in sums]))
 
 
-def add_histograms(first: Histograms, second: Histograms) -> Histograms:
-    """The histograms of two sets of rows together."""
-    return {feature: sums + second[feature] for feature, sums in first.items()}
+class Splits(NamedTuple):
+    """Per open node its sums, and its best split's gain, feature, cut and left-hand sums."""
+
+    totals: np.ndarray
+    gains: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
+    left_sums: np.ndarray
 
 
 def _derivatives(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +87,17 @@ class Grove:
         """The number of trees, which are also the first nodes."""
         return len(self.usable)
 
+    def outline(self) -> "Grove":
+        """All that tasks need for `histograms` and `best_splits`, in a fraction of the bytes."""
+        narrow = {name: getattr(self, name).astype(np.int16) for name in ("tree", "feature", "cut")}
+        no_values = {"gain": self.gain[:0], "sums": self.sums[:, :0]}
+        return replace(self, left=self.left.astype(np.int32), **narrow, **no_values)
+
+    @property
+    def _bin_offsets(self) -> np.ndarray:
+        """Where each feature's bins begin among a node's cells, and last the number of cells."""
+        return np.cumsum([0, *(len(cuts) + 1 for cuts in self.cuts)])
+
     def _newton_step(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best value for a leaf with these sums, and twice the loss that it saves."""
         l1, l2 = self.parameters.lambda_l1, self.parameters.lambda_l2
@@ -85,7 +112,7 @@ class Grove:
     def _descend(self, bins: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Move pairs of a root and a row down to their leaves. ``bins`` is feature by row."""
         is_leaf = self.feature == LEAF
-        column = np.where(is_leaf, 0, self.feature * bins.shape[1])
+        column = np.where(is_leaf, 0, self.feature * np.intp(bins.shape[1]))
         left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
         cut = np.where(is_leaf, np.iinfo(bins.dtype).max, self.cut).astype(bins.dtype)
         for _ in range(self.depth):
@@ -119,45 +146,53 @@ class Grove:
         draws = generator.random((self.n_trees, len(labels)), np.float32)
         growing = np.unique(self.tree[self.open_nodes])
         places, rows = np.nonzero(draws[growing] < self.parameters.bagging_fraction)
-        nodes = self._descend(bins, growing[places], rows)
-        is_open = np.isin(np.arange(len(self.tree)), self.open_nodes)
-        kept = is_open.take(nodes)
-        nodes, rows = nodes[kept], rows[kept]
-
-        gradients, curvatures = (part.take(rows) for part in _derivatives(labels, log_odds))
-        per_tree = np.bincount(places[kept], minlength=len(growing))
-        histograms = {}
-        for feature in np.flatnonzero(self.usable[growing].any(axis=0)).tolist():
-            wants = is_open & self.usable[self.tree, feature]
-            shape = wants.sum(), len(self.cuts[feature]) + 1
-            uses = np.repeat(self.usable[growing, feature], per_tree)
-            stored = np.arange(bins[feature].max(initial=0) + 1)
-            coarse = np.searchsorted(self.cuts[feature], stored)
-            cells = ((np.cumsum(wants) - 1) * shape[1]).take(nodes[uses])
-            cells += coarse.take(bins[feature]).take(rows[uses])
-            weights = None, gradients[uses], curvatures[uses]
-            sums = [np.bincount(cells, weight, shape[0] * shape[1]) for weight in weights]
-            histograms[feature] = np.array(sums, float).reshape(3, *shape)
-        return histograms
-
-    def _best_splits(self, histograms: Histograms) -> tuple[np.ndarray, ...]:
-        """Per open node its sums, and its best split's gain, feature, cut and left-hand sums."""
-        n_open = len(self.open_nodes)
-        totals, left_sums = np.zeros((2, 3, n_open))
-        gains, (features, cuts) = np.full(n_open, -np.inf), np.zeros((2, n_open), int)
-        for feature, histogram in histograms.items():
-            users = np.flatnonzero(self.usable[self.tree[self.open_nodes], feature])
-            left = histogram.cumsum(axis=2)
-            totals[:, users] = left[:, :, -1]
-            right = left[:, :, -1:] - left
-            saved = self._newton_step(left)[1] + self._newton_step(right)[1]
-            smaller_side = np.minimum(left[0], right[0])
-            saved[smaller_side < max(1, self.parameters.min_data_in_leaf)] = -np.inf
-            better = np.flatnonzero(saved.max(axis=1) > gains[users])
-            places, users = saved[better].argmax(axis=1), users[better]
-            gains[users], features[users] = saved[better, places], feature
-            cuts[users], left_sums[:, users] = self.cuts[feature][places], left[:, better, places]
-        return totals, gains - self._newton_step(totals)[1], features, cuts, left_sums
+        offsets = self._bin_offsets
+        first_cell = np.full(len(self.tree), -1)
+        first_cell[self.open_nodes] = offsets[-1] * np.arange(len(self.open_nodes))
+        firsts = first_cell.take(self._descend(bins, growing.take(places), rows))
+        in_open_node = np.flatnonzero(firsts >= 0)
+        places, rows, firsts = (column.take(in_open_node) for column in (places, rows, firsts))
+
+        stored = np.arange(bins.max(initial=0) + 1)
+        coarse = [np.searchsorted(cuts, stored).take(bins[n]) for n, cuts in enumerate(self.cuts)]
+        cell_in_node = np.array(coarse) + offsets[:-1, None]
+        # One addition makes all three sums. Gradients are the real part; in the imaginary part,
+        # rows count in a unit that all their curvatures together stay below.
+        unit, (gradients, curvatures) = len(labels), _derivatives(labels, log_odds)
+        weights = (gradients + 1j * (unit + curvatures)).take(rows)
+        packed = np.zeros(offsets[-1] * len(self.open_nodes), complex)
+        rows_per_tree = np.bincount(places, minlength=len(growing))
+        for features in np.nonzero(self.usable[growing])[1].reshape(len(growing), -1).T:
+            cells = cell_in_node.take(np.repeat(features * len(labels), rows_per_tree) + rows)
+            np.add.at(packed, cells + firsts, weights)
+        cells = np.flatnonzero(packed.imag > 0)
+        packed = packed.take(cells)
+        n_rows = np.round(packed.imag / unit)
+        return Histograms(cells, np.array([n_rows, packed.real, packed.imag - unit * n_rows]))
+
+    def best_splits(self, histograms: Histograms) -> Splits:
+        """The open nodes' best splits, given the histograms of all training rows."""
+        offsets, n_open = self._bin_offsets, len(self.open_nodes)
+        nodes, cells = np.divmod(histograms.cells, offsets[-1])
+        features = np.repeat(np.arange(len(self.cuts)), np.diff(offsets)).take(cells)
+        # A run is one node's bins of one feature. A split can follow any bin that has rows.
+        starts = np.flatnonzero(np.diff(nodes * len(self.cuts) + features, prepend=-1))
+        sizes = np.diff(starts, append=len(cells))
+        running = np.cumulative_sum(histograms.sums, axis=1, include_initial=True)
+        left = running[:, 1:] - np.repeat(running[:, starts], sizes, axis=1)
+        right = np.repeat(running[:, starts + sizes], sizes, axis=1) - running[:, 1:]
+        is_allowed = np.minimum(left[0], right[0]) >= max(1, self.parameters.min_data_in_leaf)
+        saved = is_allowed * (self._newton_step(left)[1] + self._newton_step(right)[1])
+
+        most_saved, (totals, left_sums) = np.zeros(n_open), np.zeros((2, 3, n_open))
+        np.maximum.at(most_saved, nodes, saved)
+        winners = np.flatnonzero(saved == most_saved.take(nodes))
+        seen, firsts = np.unique(nodes[winners], return_index=True)
+        best, (feature, cut) = winners[firsts], np.zeros((2, n_open), np.int16)
+        totals[:, seen], left_sums[:, seen] = left[:, best] + right[:, best], left[:, best]
+        feature[seen] = features[best]
+        cut[seen] = np.concatenate(self.cuts).take(cells[best] - features[best], mode="clip")
+        return Splits(totals, most_saved - self._newton_step(totals)[1], feature, cut, left_sums)
 
     def _affordable(self, gains: np.ndarray) -> np.ndarray:
         """The open nodes to split: the best that gain enough, while their tree has leaves left."""
@@ -168,9 +203,9 @@ class Grove:
         is_worthwhile = gains[order] > max(self.parameters.min_gain_to_split, 1e-9)
         return order[is_worthwhile & (rank < spare[trees[order]])]
 
-    def grown(self, histograms: Histograms) -> "Grove":
-        """One level deeper, given the histograms of all training rows."""
-        totals, gains, features, cuts, left_sums = self._best_splits(histograms)
+    def grown(self, splits: Splits) -> "Grove":
+        """One level deeper."""
+        totals, gains, features, cuts, left_sums = splits
         chosen = self._affordable(gains)
         parents, children = self.open_nodes[chosen], len(self.tree) + np.arange(2 * len(chosen))
         pairs = np.stack([left_sums[:, chosen], (totals - left_sums)[:, chosen]], axis=2)

@@ -2,8 +2,8 @@
 
 MLlib needs a Spark job for each level of each tree of each fit, which for a parameter search comes
 to hundreds of thousands. Here the rows are binned once and stay on the executors. One job then
-sums the histograms for a level of all trees that any model is growing, and splits them where the
-sums meet. The driver only passes the trees around.
+sums the histograms for a level of all trees that any model is growing, and finds the best splits
+where the sums meet. The driver sees only those.
 
 This uses RDDs because the state is NumPy arrays that tasks must find in place, pass after pass.
 """
@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundcast.learning.grove import Grove, Histograms, add_histograms
+from roundcast.learning.grove import Grove, Histograms, Splits
 from roundcast.learning.parameters import TreeParameters
 from roundcast.operators.binning import bin_edges
+from roundcast.operators.workers import prepare_worker
 from roundcast.sources.shipping import ship_package
 
 # Rows are stored in this many bins per feature, of whose edges each model uses ``max_bin``.
@@ -80,16 +82,17 @@ def _joint_effects(fits: Sequence[Fit], groves: dict[int, Grove], block: _Block)
 def _sum_histograms(
     fits: Sequence[Fit], groves: dict[int, Grove], partition: Iterator[_Block]
 ) -> Iterator[tuple[int, Histograms]]:
+    prepare_worker()
     blocks = list(partition)
     for model in groves.keys() & (blocks[0].log_odds.keys() if blocks else ()):
         grove, fit = groves[model], fits[model]
         parts = (grove.histograms(*block.training(model, fit), block.seed) for block in blocks)
-        yield model, reduce(add_histograms, parts)
+        yield model, reduce(add, parts)
 
 
-def _grow(groves: dict[int, Grove], summed: tuple[int, Histograms]) -> tuple[int, Grove]:
+def _find_splits(groves: dict[int, Grove], summed: tuple[int, Histograms]) -> tuple[int, Splits]:
     model, histograms = summed
-    return model, groves[model].grown(histograms)
+    return model, groves[model].best_splits(histograms)
 
 
 def _held_out_rows(fits: Sequence[Fit], block: _Block) -> Iterator[tuple]:
@@ -136,12 +139,14 @@ class BinnedRows:
         return context.union([self._blocks.map(partial(_start, share)) for share in shares])
 
     def _grow_round(self, state: RDD, fits: Sequence[Fit], groves: dict[int, Grove]) -> None:
-        while growing := {model: grove for model, grove in groves.items() if len(grove.open_nodes)}:
+        while models := [model for model, grove in groves.items() if len(grove.open_nodes)]:
+            growing = {model: groves[model].outline() for model in models}
             histograms = state.mapPartitions(partial(_sum_histograms, fits, growing))
             if self._blocks.getNumPartitions() > 1:
                 n_reducers = min(len(growing), state.getNumPartitions())
-                histograms = histograms.reduceByKey(add_histograms, n_reducers, lambda model: model)
-            groves.update(histograms.map(partial(_grow, growing)).collect())
+                histograms = histograms.reduceByKey(add, n_reducers, lambda model: model)
+            for model, splits in histograms.map(partial(_find_splits, growing)).collect():
+                groves[model] = groves[model].grown(splits)
         # Trees that grew side by side have all corrected the same errors.
         several = {model: grove for model, grove in groves.items() if grove.n_trees > 1}
         effects = state.map(partial(_joint_effects, fits, several)).sum() if several else None

@@ -28,6 +28,7 @@ from roundcast.llm.arrays import factorize, groups, ranges, starts_of
 from roundcast.llm.documents import text_bytes, text_slices
 from roundcast.llm.messages import Addressed, Inbox, Message, pack
 from roundcast.llm.restaurants import Layout, Restaurants, Totals, sequence_keys, sum_by
+from roundcast.operators.workers import prepare_worker
 from roundcast.sources.scratch import stage
 from roundcast.sources.shipping import ship_package
 
@@ -132,6 +133,7 @@ def _blocks(docs: Iterable[Row]) -> Iterator[list[Row]]:
 
 def _address_tokens(order: int, layout: Layout, block: list[Row]) -> Iterator[Addressed]:
     """Every token's n-gram, whether it trains, and its document, for the top level."""
+    prepare_worker()
     ids, trains, texts = zip(*block, strict=True)
     words, sizes = _grams(texts, order)
     ids, trains = np.repeat(ids, sizes), np.repeat(np.array(trains, np.int8), sizes)
@@ -291,6 +293,7 @@ class _Hierarchy:
                 mail += [self._seatings.get((sender, round_)) for sender in (level, level + 1)]
 
         def run(number: int, delivered: Iterable[Addressed]) -> Iterator[Addressed]:
+            prepare_worker()
             if "grams" in (inbox := Inbox(delivered, level)):
                 yield from task(_Shard(known, level, number, inbox))
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.llm.arrays import groups, ranges
-from roundcast.operators.lookup import join_measured
 from roundcast.sources.scratch import stage
 
 N_BITS = 64
@@ -180,9 +179,10 @@ def _split_crowded(entries: DataFrame, max_distance: int, max_bucket_size: int)
     Two fingerprints within the distance are both within half of it of some midpoint. Few can be
     that close to one point, so midpoints make buckets of bounded size however dense the data is.
     """
-    sizes = entries.where(~F.col("is_probe")).groupBy("partition", "key").count()
-    crowded = sizes.where(F.col("count") > max_bucket_size)
-    marked = join_measured(entries, crowded, ["partition", "key"])
+    bucket = ["partition", "key"]
+    sizes = entries.where(~F.col("is_probe")).groupBy(*bucket).count()
+    # Stored, so that Spark knows its size and can split the joins below if they must shuffle.
+    crowded = stage(sizes.where(F.col("count") > max_bucket_size), "crowded-buckets")
     flips = _flips(list(range(N_BITS)), math.ceil(max_distance / 2))
 
     def midpoints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +193,8 @@ def _split_crowded(entries: DataFrame, max_distance: int, max_bucket_size: int)
                 yield _entry_batch(-1, keys, owners, is_probe=False)
                 yield _entry_batch(-1, keys, owners, is_probe=True)
 
-    moved = marked.where(F.col("count").isNotNull()).select("fingerprint").distinct()
-    staying = marked.where(F.col("count").isNull()).drop("count")
+    moved = entries.join(crowded, bucket, "left_semi").select("fingerprint").distinct()
+    staying = entries.join(crowded, bucket, "left_anti")
     return staying.unionByName(moved.mapInArrow(midpoints, _ENTRIES))
 
 

@@ -5,22 +5,25 @@ their squares. There is one rating per player, so they live in a DataFrame throu
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.extraction.participants import both_viewpoints, duels
-from roundcast.operators.lookup import join_lookup, measured_bytes
+from roundcast.operators.lookup import HotKeys, join_lookup, measured_bytes
 from roundcast.sources.scratch import checkpoint
 
 MAX_PASSES = 500
 
 
-def _with_gradient(players: DataFrame, rivalries: DataFrame, rating_bytes: int) -> DataFrame:
+def _with_gradient(
+    players: DataFrame, rivalries: DataFrame, roles: Sequence[HotKeys], rating_bytes: int
+) -> DataFrame:
     """Add each player's ``gradient`` and share of the ``loss`` at the current ratings."""
-    ratings = players.select("steamid", "rating")
-    rated = join_lookup(rivalries, ratings, ["steamid"], rating_bytes)
-    rated = join_lookup(rated, ratings.toDF("opponent", "against"), ["opponent"], rating_bytes)
+    ratings, rated = players.select("steamid", "rating"), rivalries
+    for role, name in zip(roles, ("rating", "against"), strict=True):
+        rated = join_lookup(rated, ratings.toDF(*role.keys, name), role.keys, rating_bytes, role)
     lead = F.col("rating") - F.col("against")
     overrated = F.col("games") / (1 + F.exp(-lead)) - F.col("wins")
     loss = F.col("games") * F.log1p(F.exp(lead)) - F.col("wins") * lead
@@ -55,13 +58,14 @@ def duel_ratings(deaths: DataFrame, tolerance: float = 0.005) -> DataFrame:
         .withColumns({"rating": F.lit(0.0), "last_move": F.lit(0.0), "last_gradient": F.lit(0.0)})
     )
     rating_bytes = measured_bytes(players.select("steamid", "rating"))
+    roles = [HotKeys(rivalries, [column]) for column in ("steamid", "opponent")]
 
     curvature = 1 + (F.col("kills") + F.col("deaths")) / 2
     direction = F.col("gradient") / curvature
     gradient_change = F.col("gradient") - F.col("last_gradient")
     least_loss = math.inf
     for _ in range(MAX_PASSES):
-        players = checkpoint(_with_gradient(players, rivalries, rating_bytes))
+        players = checkpoint(_with_gradient(players, rivalries, roles, rating_bytes))
         progress = players.agg(
             F.max(F.abs("gradient")).alias("error"),
             F.sum("loss").alias("loss"),

@@ -1,6 +1,8 @@
 """Joining a large table with hot keys to a lookup table whose size is not known in advance."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,33 @@ def join_null_safe(
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task. They are counted once, when first needed."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys).alias("_key_hash")
+
+    @cached_property
+    def _salts(self) -> DataFrame:
+        return checkpoint(
+            self.rows.groupBy(self._key_hash())
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(MAX_SALTED_KEYS)
+        )
+
+    def with_salts(self, table: DataFrame) -> DataFrame:
+        """Add ``_salts``, the number of tasks that a row's key needs."""
+        hashed = table.select("*", self._key_hash())
+        marked = hashed.join(F.broadcast(self._salts), "_key_hash", "left")
+        return marked.drop("_key_hash").fillna({"_salts": 1})
+
+
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join two tables in which ``_salts`` says over how many tasks to spread a row's key.
 
@@ -61,12 +90,17 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_bytes: int,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Left join to a table with one row per key, in which null is a key like any other.
 
     A lookup table whose measured size is small is broadcast, and ``rows`` stay where they are.
     A larger one is joined by a shuffle, with each hot key spread over as many tasks as it needs.
+    A loop that joins the same rows again and again should pass their ``hot_keys``.
     """
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
@@ -74,20 +108,8 @@ def join_lookup(
         everywhere = {"_salts": F.lit(STREAM_SALTS)}
         return _join_salted(rows.withColumns(everywhere), lookup.withColumns(everywhere), keys)
 
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-
-    def with_salts(table: DataFrame) -> DataFrame:
-        marked = table.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.drop("_key_hash").fillna({"_salts": 1})
-
-    return _join_salted(with_salts(rows), with_salts(lookup), keys)
+    hot_keys = hot_keys or HotKeys(rows, keys)
+    return _join_salted(hot_keys.with_salts(rows), hot_keys.with_salts(lookup), keys)
 
 
 def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

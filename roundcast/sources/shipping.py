@@ -1,15 +1,26 @@
 """Making this package importable in Python tasks, also on executors that do not have it."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from roundcast.sources import files
-from roundcast.sources.scratch import shared_folder
+from roundcast.sources.scratch import new_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_LOCK = threading.Lock()
+_served_applications: set[str] = set()
+
+
+def _archive() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as modules:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            modules.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -17,12 +28,10 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that is itself imported from an archive came with ``--py-files`` and is there already.
     """
-    archive = f"{shared_folder(spark)}/{_PACKAGE.name}.zip"
-    if not _PACKAGE.is_dir() or files.exists(spark, archive):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as modules:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            modules.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    files.write_bytes(spark, archive, content.getvalue())
-    spark.sparkContext.addPyFile(archive)
+    context = spark.sparkContext
+    with _LOCK:
+        if _PACKAGE.is_dir() and context.applicationId not in _served_applications:
+            path = f"{new_folder(spark, _PACKAGE.name)}.zip"
+            files.write_bytes(spark, path, _archive())
+            context.addPyFile(path)
+            _served_applications.add(context.applicationId)

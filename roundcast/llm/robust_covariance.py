@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roundcast.operators.lookup import join_lookup, measured_bytes
+from roundcast.operators.lookup import HotKeys, join_lookup, measured_bytes
 from roundcast.sources.scratch import checkpoint
 
 SUPPORT = 0.75
@@ -144,10 +144,11 @@ def robust_estimates(
         raise ValueError("the support must be from 0.5 to 1, and all floors positive")
     n_features = len(floors)
     estimates = checkpoint(_starts(points, floors))
-    n_bytes = measured_bytes(estimates)
+    n_bytes, hot_groups = measured_bytes(estimates), HotKeys(points, ["group"])
 
     def place(by: DataFrame) -> DataFrame:
-        return with_squared_distance(join_lookup(points, by, ["group"], n_bytes), n_features)
+        joined = join_lookup(points, by, ["group"], n_bytes, hot_groups)
+        return with_squared_distance(joined, n_features)
 
     # The floors bound every determinant from below, so the steps cannot gain for ever.
     is_gaining = True

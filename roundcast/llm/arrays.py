@@ -20,7 +20,7 @@ def _factorize_by_hashing(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ranks, distinct = pd.factorize(keys, sort=True, size_hint=len(keys) // 16)
     rows = np.empty(len(distinct), np.int32)
     rows[ranks] = np.arange(len(keys), dtype=np.int32)
-    return rows, ranks
+    return rows, ranks.astype(np.int32)
 
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,14 +18,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from roundcast.llm.arrays import factorize, groups, ranges, starts_of
-from roundcast.llm.documents import text_bytes, text_slices
+from roundcast.llm.documents import text_bytes
 from roundcast.llm.messages import Addressed, Inbox, Message, pack
 from roundcast.llm.restaurants import Layout, Restaurants, Totals, sequence_keys, sum_by
 from roundcast.operators.workers import prepare_worker
@@ -39,9 +38,9 @@ _START, _END = np.uint64(0), np.uint64(1)
 _NO_ID = -(2**63)
 _BLOCK_BYTES = 12 * 1024 * 1024
 _BYTES_PER_ROW = 100
-_MIN_SHARDS = 12
+_MIN_SHARDS = 16
 _SAMPLED_TOKENS_PER_SHARD = 20_000
-_PIECES_PER_SHARD = 8
+_PIECES_PER_SHARD = 32
 # Bounds the split keys of each length, and so what the driver holds.
 _MAX_HOT_KEYS = 1_000_000
 
@@ -87,30 +86,6 @@ def _grams(texts: Iterable[bytes], order: int) -> tuple[list[np.ndarray], np.nda
     return [padded[shift:][places] for shift in range(order)], sizes
 
 
-def _lay_out(docs: DataFrame, model: PitmanYor) -> Layout:
-    """Size the shards and find what to split. A sample will do, as it only decides placement."""
-
-    def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                words, _ = _grams(texts, model.order)
-                for sequence in (words, *(words[first:-1] for first in range(model.order))):
-                    keys, n = np.unique(sequence_keys(sequence, len(words[0])), return_counts=True)
-                    yield pa.record_batch({"key": keys.view(np.int64), "n": n})
-
-    one_in = max(1, model.tokens_per_shard // _SAMPLED_TOKENS_PER_SHARD)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0)
-    counts = sample.mapInArrow(count_sequences, "key bigint, n bigint")
-    counts = stage(counts.groupBy("key").agg((F.sum("n") * one_in).alias("n")), "sampled-counts")
-    n_tokens = counts.agg(F.max("n")).first()[0] or 1
-    n_shards = max(_MIN_SHARDS, math.ceil(n_tokens / model.tokens_per_shard))
-    piece = n_tokens / min(n_shards * _PIECES_PER_SHARD, _MAX_HOT_KEYS)
-    hot = counts.where(F.col("n") > piece).collect()
-    pieces = {key % 2**64: math.ceil(n / piece) for key, n in hot}
-    pieces[sequence_keys([], 1).item()] = n_shards
-    return Layout(n_shards, *np.array(sorted(pieces.items()), np.uint64).T.copy())
-
-
 def _scatter(
     shards: np.ndarray, level: int, topic: str, sender: int, *columns: np.ndarray
 ) -> Iterator[Addressed]:
@@ -149,6 +124,32 @@ def _sum_by_key(level: int, topic: str, delivered: Iterable[Addressed]) -> Itera
         yield from zip(keys[rows].tolist(), *sums, strict=True)
 
 
+def _count_sequences(order: int, n_tasks: int, block: list[Row]) -> Iterator[Addressed]:
+    """How often each n-gram and each context occurs in a block."""
+    words, _ = _grams((doc.text for doc in block), order)
+    for sequence in (words, *(words[first:-1] for first in range(order))):
+        keys, counts = np.unique(sequence_keys(sequence, len(words[0])), return_counts=True)
+        yield from _scatter(keys % n_tasks, 0, "sample", 0, keys, counts)
+
+
+def _lay_out(docs: DataFrame, model: PitmanYor) -> Layout:
+    """Size the shards and find what to split. A sample will do, as it only decides placement."""
+    one_in = max(1, model.tokens_per_shard // _SAMPLED_TOKENS_PER_SHARD)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0).rdd
+    n_tasks = _MIN_SHARDS + sample.getNumPartitions() // _MIN_SHARDS
+    sent = sample.mapPartitions(_blocks).flatMap(partial(_count_sequences, model.order, n_tasks))
+    counts = sent.partitionBy(n_tasks, int).mapPartitions(partial(_sum_by_key, 0, "sample"))
+    # Every token has the empty context.
+    n_sampled = counts.values().fold(1, max)
+    n_shards = max(_MIN_SHARDS, math.ceil(n_sampled * one_in / model.tokens_per_shard))
+    # Each piece of a cell has at least one table, so pieces must be large enough not to mind.
+    piece = max(model.tokens_per_shard / one_in / _PIECES_PER_SHARD, n_sampled / _MAX_HOT_KEYS)
+    hot = counts.filter(lambda counted: counted[1] > piece).collect()
+    pieces = {key: math.ceil(n / piece) for key, n in hot}
+    pieces[sequence_keys([], 1).item()] = n_shards
+    return Layout(n_shards, *np.array(sorted(pieces.items()), np.uint64).T.copy())
+
+
 @dataclass(frozen=True)
 class _Known:
     """What all shards know. ``totals`` has those of the split keys, by level and round."""
@@ -166,20 +167,28 @@ class _Known:
 
 
 class _Shard:
-    """A task's view of one shard of one level. Its public methods yield the messages it sends."""
+    """A task's view of one shard of one level. Its public methods yield the messages it sends.
+
+    The top level is sampled from its stored cells. It needs its tokens only first and last.
+    """
 
     def __init__(self, known: _Known, level: int, number: int, inbox: Inbox) -> None:
         self._known, self._level, self._number, self._inbox = known, level, number, inbox
-        columns = inbox.read("grams")
-        self._cells = Restaurants(columns[: level + 1], known.layout)
-        self._counts = sum_by(self._cells.cell_of, columns[level + 1])
         self._is_top = level == known.model.order - 1
-        self._doc_ids = columns[-1] if self._is_top else None
+        if "grams" not in inbox:
+            self._counts, *stored = inbox.read("cells")
+            self._cells = Restaurants(*stored)
+            return
+        columns = inbox.read("grams")
+        words, counts, self._doc_ids = columns[: level + 1], columns[level + 1], columns[-1]
+        built = Restaurants.of(words, known.layout, splits_cells=self._is_top)
+        self._cells, self._cell_of, self._parent_words = built
+        self._counts = sum_by(self._cell_of, counts)
 
     def _customers(self, round_: int) -> np.ndarray:
         if self._is_top:
             return self._counts
-        return sum_by(self._cells.cell_of, *self._inbox.read(f"customers {round_}"))
+        return sum_by(self._cell_of, *self._inbox.read(f"customers {round_}"))
 
     def _tables(self, round_: int) -> np.ndarray:
         return self._inbox.read(f"tables {round_}")[0] if round_ else np.minimum(self._counts, 1)
@@ -188,14 +197,13 @@ class _Shard:
         return self._from_parents("counts") if self._level else self._counts
 
     def _from_parents(self, topic: str) -> np.ndarray:
-        _, _, parent_of = self._cells.parents
-        return self._inbox.read(topic)[0][parent_of]
+        return self._inbox.read(topic)[0].take(self._cells.parent_of)
 
     def _parent_probability(self, round_: int) -> np.ndarray:
         """Uniform above the root. Until the parents have been seated, the unigram baseline."""
         n_tokens, n_distinct = self._known.corpus_size
         if self._level == 0:
-            return np.full(self._cells.n_cells, 1 / (n_distinct + 1))
+            return np.full(len(self._counts), 1 / (n_distinct + 1))
         if round_ == 0:
             return (self._word_counts() + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
         return self._from_parents(f"parent {round_}").astype(float)
@@ -208,14 +216,18 @@ class _Shard:
     def _probability(self, round_: int) -> np.ndarray:
         return self._cells.predict(*self._seating(self._customers(round_), round_))
 
-    def _to_parents(self, topic: str, counts: np.ndarray, with_words: bool) -> Iterator[Addressed]:
+    def _to_parents(
+        self, topic: str, counts: np.ndarray, *words: np.ndarray
+    ) -> Iterator[Addressed]:
         if self._level:
-            words, shards, parent_of = self._cells.parents
-            columns = [*(words if with_words else []), sum_by(parent_of, counts)]
-            yield from _scatter(shards, self._level - 1, topic, self._number, *columns)
+            shards, sums = self._cells.parent_shards, sum_by(self._cells.parent_of, counts)
+            yield from _scatter(shards, self._level - 1, topic, self._number, *words, sums)
+
+    def _to_self(self, topic: str, *columns: np.ndarray) -> Addressed:
+        return self._number, Message(self._level, topic, self._number, pack(*columns))
 
     def _to_children(self, topic: str, values: np.ndarray) -> Iterator[Addressed]:
-        for shard, part in self._inbox.replies("grams", values[self._cells.cell_of]):
+        for shard, part in self._inbox.replies("grams", values[self._cell_of]):
             yield shard, Message(self._level + 1, topic, self._number, pack(part))
 
     def _to_be_summed(self, topic: str, keys: np.ndarray, *sums: np.ndarray) -> Iterator[Addressed]:
@@ -224,7 +236,9 @@ class _Shard:
 
     def introduce(self) -> Iterator[Addressed]:
         """Tell the parents which of their cells this shard needs, and how often they occur."""
-        yield from self._to_parents("grams", self._counts, with_words=True)
+        yield from self._to_parents("grams", self._counts, *self._parent_words)
+        if self._is_top:
+            yield self._to_self("cells", self._counts, *self._cells)
         totals = self._cells.shared_totals(self._counts, self._tables(0))
         yield from self._to_be_summed("totals", *totals)
 
@@ -238,8 +252,8 @@ class _Shard:
         generator = np.random.default_rng([model.seed, self._level, self._number, round_])
         last = self._seating(customers, round_ - 1)
         tables = self._cells.reseat(*last, model.sweeps_per_round, generator)
-        yield self._number, Message(self._level, f"tables {round_}", self._number, pack(tables))
-        yield from self._to_parents(f"customers {round_}", tables, with_words=False)
+        yield self._to_self(f"tables {round_}", tables)
+        yield from self._to_parents(f"customers {round_}", tables)
         yield from self._to_be_summed("totals", *self._cells.shared_totals(customers, tables))
 
     def pass_probabilities(self, round_: int) -> Iterator[Addressed]:
@@ -252,7 +266,7 @@ class _Shard:
         rows, doc_of = factorize(self._doc_ids)
 
         def per_document(per_cell: np.ndarray) -> np.ndarray:
-            return np.bincount(doc_of, per_cell.take(self._cells.cell_of))
+            return np.bincount(doc_of, per_cell.take(self._cell_of))
 
         return self._to_be_summed(
             "scores",
@@ -283,10 +297,14 @@ class _Hierarchy:
         return messages.partitionBy(self.known.layout.n_shards, int)
 
     def _visit(
-        self, level: int, task: Callable[[_Shard], Iterator[Addressed]], *rounds: int
+        self,
+        level: int,
+        task: Callable[[_Shard], Iterator[Addressed]],
+        *rounds: int,
+        from_cells: bool = False,
     ) -> RDD:
-        """Run a task on all shards of a level, with their n-grams and their mail of some rounds."""
-        known, mail = self.known, [self._seatings[level + 1, 0]]
+        """Run a task on a level's shards, with their n-grams or cells and some rounds' mail."""
+        known, mail = self.known, [self._seatings[level if from_cells else level + 1, 0]]
         for round_ in rounds:
             mail.append(self._replies.get((level, round_)))
             if round_:
@@ -294,7 +312,8 @@ class _Hierarchy:
 
         def run(number: int, delivered: Iterable[Addressed]) -> Iterator[Addressed]:
             prepare_worker()
-            if "grams" in (inbox := Inbox(delivered, level)):
+            inbox = Inbox(delivered, level)
+            if "grams" in inbox or "cells" in inbox:
                 yield from task(_Shard(known, level, number, inbox))
 
         # The union of RDDs with one partitioner joins their partitions without a shuffle.
@@ -313,7 +332,9 @@ class _Hierarchy:
             upwards = partial(_Shard.reseat, round_=round_)
             downwards = partial(_Shard.pass_probabilities, round_=round_)
         for level in range(self._top, -1, -1):
-            sent = self._seatings[level, round_] = self._visit(level, upwards, round_ - 1, round_)
+            from_cells = round_ > 0 and level == self._top
+            sent = self._visit(level, upwards, round_ - 1, round_, from_cells=from_cells)
+            self._seatings[level, round_] = sent
             self.known.totals[level, round_] = self._sum_totals(sent, level)
         for level in range(self._top):
             self._replies[level + 1, round_] = self._visit(level, downwards, round_)

@@ -7,7 +7,8 @@ Gibbs sampler draws the table counts and leaves the seating at them summed out.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,7 @@ from roundcast.llm.arrays import factorize, find, groups, ranges
 
 MAX_TABULATED_CUSTOMERS = 128
 
+_FEW_TABLES = 100
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,8 +97,7 @@ class Layout:
         return shards.astype(np.int32)
 
 
-@dataclass(frozen=True)
-class Totals:
+class Totals(NamedTuple):
     """Customers and tables of some restaurants or cells, by key."""
 
     keys: np.ndarray
@@ -116,53 +117,61 @@ def sum_by(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(labels, counts).astype(np.int64)
 
 
-class Restaurants:
-    """The cells that some n-grams of one length fall into, in an order set by their keys alone."""
-
-    def __init__(self, words: Sequence[np.ndarray], layout: Layout) -> None:
-        self._words, self._layout, n_rows = words, layout, len(words[0])
-        contexts = sequence_keys(words[:-1], n_rows)
-        rows, restaurants = factorize(contexts)
+class Restaurants(NamedTuple):
+    """The cells that some n-grams of one length fall into, in an order set by their keys alone.
+
+    ``parent_of`` numbers the cells one level up, in the order of their ``parent_shards``. Keys are
+    kept only for the restaurants and cells that are split over several shards.
+    """
+
+    restaurant_of: np.ndarray
+    parent_of: np.ndarray
+    parent_shards: np.ndarray
+    hot_restaurants: np.ndarray
+    hot_restaurant_keys: np.ndarray
+    hot_cells: np.ndarray
+    hot_cell_keys: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: Sequence[np.ndarray], layout: Layout, splits_cells: bool = False
+    ) -> tuple["Restaurants", np.ndarray, list[np.ndarray]]:
+        """The restaurants, each n-gram's cell, and the words of the cells one level up."""
+        context_rows, restaurants = factorize(sequence_keys(words[:-1], len(words[0])))
+        contexts = sequence_keys([column[context_rows] for column in words[:-1]], len(context_rows))
         # Within a restaurant, the cell one level up names the dish. The root has only the dish.
-        self._dish_rows, dishes = factorize(sequence_keys(words[1:] or words, n_rows))
-        self._rows, self.cell_of = factorize(restaurants * np.int64(len(self._dish_rows)) + dishes)
-        self._contexts = contexts[rows], restaurants.take(self._rows).astype(np.intp)
-        self._dish_of, self.n_cells = dishes.take(self._rows), len(self._rows)
-
-    @cached_property
-    def _hot_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """Their keys and numbers. They can only be in hot restaurants, whose cells are adjacent."""
-        (contexts, restaurant_of), hot_keys = self._contexts, self._layout.hot_keys
-        restaurants, _ = find(hot_keys, contexts)
-        starts, ends = np.searchsorted(restaurant_of, [restaurants, restaurants + 1])
-        cells = ranges(starts, ends - starts)
-        keys = sequence_keys([column[self._rows[cells]] for column in self._words], len(cells))
-        found, _ = find(hot_keys, keys)
-        return keys[found], cells[found]
-
-    @cached_property
-    def parents(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The cells one level up, ordered by shard: their words, their shards, and each child's."""
-        words = [column[self._dish_rows] for column in self._words[1:]]
-        shards = self._layout.shards_of(words)
+        shorter = words[1:] or words
+        parent_rows, parents = factorize(sequence_keys(shorter, len(words[0])))
+        rows, cell_of = factorize(restaurants * np.int64(len(parent_rows)) + parents)
+        restaurant_of = restaurants.take(rows).astype(np.intp)
+
+        shards = layout.shards_of([column[parent_rows] for column in shorter])
         order, places = factorize(shards * np.int64(len(shards)) + np.arange(len(shards)))
-        return [column[order] for column in words], shards[order], places.take(self._dish_of)
-
-    def _own_totals(self, customers: np.ndarray, tables: np.ndarray) -> tuple[Totals, Totals]:
-        """The totals of all restaurants here, and of the hot cells."""
-        (contexts, restaurant_of), (keys, cells) = self._contexts, self._hot_cells
-        return (
-            Totals(contexts, sum_by(restaurant_of, customers), sum_by(restaurant_of, tables)),
-            Totals(keys, customers[cells], tables[cells]),
+        upwards = places.take(parents.take(rows)), shards[order]
+
+        # A hot cell can only be in a hot restaurant, whose cells are adjacent.
+        hot, _ = find(layout.hot_keys, contexts)
+        starts, ends = np.searchsorted(restaurant_of, [hot, hot + 1])
+        cells = ranges(starts, (ends - starts) * splits_cells)
+        keys = sequence_keys([column[rows[cells]] for column in words], len(cells))
+        found, _ = find(layout.hot_keys, keys)
+        split = hot, contexts[hot], cells[found], keys[found]
+        parent_words = [column[parent_rows[order]] for column in shorter]
+        return cls(restaurant_of, *upwards, *split), cell_of, parent_words
+
+    def _hot_totals(self, customers: np.ndarray, tables: np.ndarray) -> tuple[Totals, Totals]:
+        """This shard's parts of the split restaurants, and of the split cells."""
+        edges = np.searchsorted(self.restaurant_of, self.hot_restaurants[:, None] + [0, 1])
+        sums = (
+            np.array([counts[start:end].sum() for start, end in edges], np.int64)
+            for counts in (customers, tables)
         )
+        cells = Totals(self.hot_cell_keys, customers[self.hot_cells], tables[self.hot_cells])
+        return Totals(self.hot_restaurant_keys, *sums), cells
 
-    def shared_totals(self, customers: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
-        """Keys, customers and tables of this shard's parts of the split restaurants and cells."""
-        shared = []
-        for own in self._own_totals(customers, tables):
-            rows, _ = find(self._layout.hot_keys, own.keys)
-            shared.append([own.keys[rows], own.customers[rows], own.tables[rows]])
-        return [np.concatenate(column) for column in zip(*shared, strict=True)]
+    def shared_totals(self, customers: np.ndarray, tables: np.ndarray) -> Totals:
+        """What the other shards need to know of a seating."""
+        return Totals(*map(np.append, *self._hot_totals(customers, tables)))
 
     def reseat(
         self,
@@ -178,27 +187,28 @@ class Restaurants:
         """Gibbs sweeps from the last ``tables``, given the ``parent`` probability of each dish.
 
         An auxiliary gamma variable per restaurant makes its cells independent, so all are drawn at
-        once. The parts of a split restaurant on other shards are taken to move as this one does.
+        once. The parts of a split restaurant on other shards are taken to grow as this one does,
+        if it is large enough to tell. A split cell is drawn whole, and each part takes its share.
         """
-        (_, restaurant_of), (_, hot_cells) = self._contexts, self._hot_cells
-        own, own_hot = self._own_totals(customers, tables)
-        scale = own.completed_by(everywhere).tables / np.maximum(own.tables, 1)
-        appeal = discount * parent
-        share = own_hot.customers / np.maximum(own_hot.completed_by(everywhere).customers, 1)
-        is_split = own_hot.tables < own_hot.completed_by(everywhere).tables
-        appeal[hot_cells[is_split]] *= share[is_split]
+        own, own_cells = self._hot_totals(customers, tables)
+        whole = customers.copy()
+        whole[self.hot_cells] = own_cells.completed_by(everywhere).customers
+        elsewhere = own.completed_by(everywhere).tables - own.tables
 
         # A lone customer has no choice of table.
-        free = np.flatnonzero(customers > 1)
-        places, customers_there, appeal = restaurant_of[free], customers[free], appeal[free]
+        free = np.flatnonzero(whole > 1)
+        places, appeal = self.restaurant_of[free], discount * parent[free]
+        sizes, shares = whole[free], customers[free] / whole[free]
+        n_fixed = sum_by(self.restaurant_of, customers * (whole == 1))
         tables = np.minimum(tables, customers)
-        n_fixed = sum_by(restaurant_of, customers == 1)
         for _ in range(n_sweeps):
-            n_tables = scale * (n_fixed + np.bincount(places, tables[free], len(n_fixed)))
+            n_tables = n_fixed + np.bincount(places, tables[free], len(n_fixed)).astype(float)
+            growth = (n_tables[self.hot_restaurants] + _FEW_TABLES) / (own.tables + _FEW_TABLES)
+            n_tables[self.hot_restaurants] += elsewhere * growth
             auxiliary = generator.gamma(strength / discount + n_tables)
-            weights = auxiliary[places] * appeal
-            tables[free] = draw_tables(customers_there, weights, discount, generator)
-        return tables
+            drawn = draw_tables(sizes, auxiliary[places] * appeal, discount, generator)
+            tables[free] = np.floor(drawn * shares + generator.random(len(free), np.float32))
+        return np.where(whole == 1, customers, tables)
 
     def predict(
         self,
@@ -210,9 +220,11 @@ class Restaurants:
         strength: float,
     ) -> np.ndarray:
         """The probability that the next customer of each cell's restaurant takes its dish."""
-        (_, restaurant_of), (_, hot_cells) = self._contexts, self._hot_cells
-        whole, hot = (own.completed_by(everywhere) for own in self._own_totals(customers, tables))
+        hot, cells = (own.completed_by(everywhere) for own in self._hot_totals(customers, tables))
+        n_customers, n_tables = (sum_by(self.restaurant_of, each) for each in (customers, tables))
+        n_customers[self.hot_restaurants] = hot.customers
+        n_tables[self.hot_restaurants] = hot.tables
         odds = customers - discount * tables
-        odds[hot_cells] = hot.customers - discount * hot.tables
-        odds += (strength + discount * whole.tables)[restaurant_of] * parent
-        return odds / (strength + whole.customers)[restaurant_of]
+        odds[self.hot_cells] = cells.customers - discount * cells.tables
+        odds += (strength + discount * n_tables).take(self.restaurant_of) * parent
+        return odds / (strength + n_customers).take(self.restaurant_of)

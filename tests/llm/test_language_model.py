@@ -51,9 +51,9 @@ def test_sweeps_reach_the_posterior_of_the_seating_process():
 
     words = list(np.array(list(product(range(20_000), dishes)), np.uint64).T)
     no_keys, no_counts = np.zeros(0, np.uint64), np.zeros(0, int)
-    cells = restaurants.Restaurants(words, restaurants.Layout(1, no_keys, no_keys))
-    customers, dish_of = np.bincount(cells.cell_of), np.zeros(cells.n_cells, int)
-    dish_of[cells.cell_of] = words[1]
+    cells, cell_of, _ = restaurants.Restaurants.of(words, restaurants.Layout(1, no_keys, no_keys))
+    customers, dish_of = np.bincount(cell_of), np.zeros_like(cells.restaurant_of)
+    dish_of[cell_of] = words[1]
     state = customers, np.ones_like(customers), restaurants.Totals(no_keys, no_counts, no_counts)
     generator = np.random.default_rng(0)
     tables = cells.reseat(*state, np.take(parent, dish_of), discount, strength, 10, generator)

@@ -367,15 +367,18 @@ def score_documents(
         F.coalesce(is_training, F.lit(False)).alias("trains"),
         text_bytes().alias("text"),
     )
-    hierarchy = _Hierarchy(tokens, model)
-    for round_ in range(model.sampled_rounds.stop):
-        hierarchy.run_round(round_)
-    rows = docs.sparkSession.createDataFrame(hierarchy.scores(), _SCORES, verifySchema=False)
+    sums, n_training = [], 0
+    if not docs.isEmpty():
+        hierarchy = _Hierarchy(tokens, model)
+        for round_ in range(model.sampled_rounds.stop):
+            hierarchy.run_round(round_)
+        sums, (n_training, _) = hierarchy.scores(), hierarchy.known.corpus_size
+    rows = docs.sparkSession.createDataFrame(sums, _SCORES, verifySchema=False)
     scores = stage(rows, "scores")
     return scores.withColumns(
         {
             "doc_id": F.nullif("doc_id", F.lit(_NO_ID)),
-            "train_tokens": F.lit(hierarchy.known.corpus_size[0]).cast("bigint"),
+            "train_tokens": F.lit(n_training).cast("bigint"),
             "perplexity": F.pow(10, -F.col("score") / F.col("n_tokens")),
         }
     )

@@ -32,7 +32,8 @@ def text_bytes(column: str = "text") -> Column:
 def row_key(*columns: str) -> Column:
     """Tells documents apart even where ids are null or repeated; only equal rows share a key."""
     content = F.xxhash64(text_bytes(), *(F.xxhash64(name) for name in columns))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content"))
+    # With the type that it has once stored, joining on the key needs no cast and no new shuffle.
+    return F.struct("doc_id", content).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def spare_name() -> str:

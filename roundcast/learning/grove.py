@@ -6,6 +6,8 @@ Guestrin, 2016). Sums always come in threes: rows, gradients and curvatures of t
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,8 @@ import numpy as np
 from roundcast.learning.parameters import TreeParameters
 
 LEAF = -1
+# However wide the trees grow, one histogram covers at most this many nodes.
+NODES_PER_PART = 128
 
 # Keeps the value of a leaf finite when its rows are all predicted with certainty.
 _MIN_CURVATURE = 1e-3
@@ -40,6 +44,11 @@ class Splits(NamedTuple):
     cuts: np.ndarray
     left_sums: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Splits"]) -> "Splits":
+        """The splits of all open nodes, from those of each of `Grove.parts`."""
+        return cls(*(np.concatenate(column, axis=-1) for column in zip(*parts, strict=True)))
+
 
 def _derivatives(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     chance = (1 + np.tanh(log_odds / 2)) / 2
@@ -52,7 +61,7 @@ class Grove:
 
     ``cuts`` holds per feature the bins after which a node may split, and ``usable`` the features
     drawn for each tree. ``open_nodes`` are the leaves that the next pass will try to split.
-    ``step`` is the share of its Newton step that each tree takes.
+    ``depths`` has each tree's depth, and ``step`` is the share of its Newton step that each takes.
     """
 
     parameters: TreeParameters
@@ -66,7 +75,7 @@ class Grove:
     gain: np.ndarray
     sums: np.ndarray
     open_nodes: np.ndarray
-    depth: int = 0
+    depths: np.ndarray
     step: float = 1.0
 
     @classmethod
@@ -80,18 +89,21 @@ class Grove:
         usable = ranks < max(1, round(parameters.feature_fraction * len(cuts)))
         roots, unset, zeros = np.arange(n_trees), np.full(n_trees, LEAF), np.zeros((3, n_trees))
         nodes = {"feature": unset, "cut": unset, "left": unset, "gain": zeros[0], "sums": zeros}
-        return cls(parameters, round_number, cuts, usable, roots, **nodes, open_nodes=roots)
+        bare = {"open_nodes": roots, "depths": np.zeros(n_trees, int)}
+        return cls(parameters, round_number, cuts, usable, roots, **nodes, **bare)
 
     @property
     def n_trees(self) -> int:
         """The number of trees, which are also the first nodes."""
         return len(self.usable)
 
-    def outline(self) -> "Grove":
-        """All that tasks need for `histograms` and `best_splits`, in a fraction of the bytes."""
+    def parts(self) -> list["Grove"]:
+        """Copies with a few open nodes each, and only what `histograms` and `best_splits` need."""
         narrow = {name: getattr(self, name).astype(np.int16) for name in ("tree", "feature", "cut")}
         no_values = {"gain": self.gain[:0], "sums": self.sums[:, :0]}
-        return replace(self, left=self.left.astype(np.int32), **narrow, **no_values)
+        outline = replace(self, left=self.left.astype(np.int32), **narrow, **no_values)
+        starts = range(NODES_PER_PART, len(self.open_nodes), NODES_PER_PART)
+        return [replace(outline, open_nodes=nodes) for nodes in np.split(self.open_nodes, starts)]
 
     @property
     def _bin_offsets(self) -> np.ndarray:
@@ -109,20 +121,30 @@ class Grove:
         """What each node would add to a row's log odds."""
         return self.step * self._newton_step(self.sums)[0]
 
-    def _descend(self, bins: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Move pairs of a root and a row down to their leaves. ``bins`` is feature by row."""
+    @cached_property
+    def _routes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's feature, cut and left child, set so that a leaf leads back to itself."""
         is_leaf = self.feature == LEAF
-        column = np.where(is_leaf, 0, self.feature * np.intp(bins.shape[1]))
-        left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
-        cut = np.where(is_leaf, np.iinfo(bins.dtype).max, self.cut).astype(bins.dtype)
-        for _ in range(self.depth):
-            nodes = left.take(nodes) + (bins.take(column.take(nodes) + rows) > cut.take(nodes))
+        feature = np.where(is_leaf, 0, self.feature).astype(np.intp)
+        cut = np.where(is_leaf, np.iinfo(np.uint16).max, self.cut.astype(np.uint16))
+        return feature, cut, np.where(is_leaf, np.arange(len(is_leaf)), self.left)
+
+    def _leaves(self, tree: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where some rows end up in one tree. ``bins`` is feature by row."""
+        feature, cut, left = self._routes
+        nodes = left[tree] + (bins[feature[tree]].take(rows) > cut[tree])
+        for _ in range(1, self.depths[tree]):
+            values = bins.take(feature[nodes] * bins.shape[1] + rows)
+            nodes = left[nodes] + (values > cut[nodes])
         return nodes
 
     def log_odds(self, bins: np.ndarray) -> np.ndarray:
         """What the round adds to each row."""
-        roots, rows = np.indices((self.n_trees, bins.shape[1]))
-        return self.values().take(self._descend(bins, roots, rows)).sum(axis=0)
+        values, rows = self.values(), np.arange(bins.shape[1])
+        total = np.full(len(rows), values[: self.n_trees][self.depths == 0].sum())
+        for tree in np.flatnonzero(self.depths):
+            total += values[self._leaves(tree, bins, rows)]
+        return total
 
     def joint_effect(
         self, bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
@@ -138,33 +160,37 @@ class Grove:
             step = np.clip(-joint_effect[0] / (joint_effect[1] + _MIN_CURVATURE), 0, step)
         return replace(self, step=step)
 
+    def _cells_in_node(self, bins: np.ndarray) -> list[np.ndarray]:
+        """Per feature, which of a node's cells each row falls in."""
+        columns = zip(self._bin_offsets[:-1], self.cuts, bins.max(1, initial=0), bins, strict=True)
+        return [
+            (offset + np.bincount(cuts + 1, minlength=top + 1).cumsum()).take(stored)
+            for offset, cuts, top, stored in columns
+        ]
+
     def histograms(
         self, bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, seed: int
     ) -> Histograms:
         """The open nodes' sums over some training rows, of which ``seed`` draws each tree's bag."""
         generator = np.random.default_rng([self.parameters.random_state, self.round_number, seed])
         draws = generator.random((self.n_trees, len(labels)), np.float32)
-        growing = np.unique(self.tree[self.open_nodes])
-        places, rows = np.nonzero(draws[growing] < self.parameters.bagging_fraction)
         offsets = self._bin_offsets
         first_cell = np.full(len(self.tree), -1)
         first_cell[self.open_nodes] = offsets[-1] * np.arange(len(self.open_nodes))
-        firsts = first_cell.take(self._descend(bins, growing.take(places), rows))
-        in_open_node = np.flatnonzero(firsts >= 0)
-        places, rows, firsts = (column.take(in_open_node) for column in (places, rows, firsts))
-
-        stored = np.arange(bins.max(initial=0) + 1)
-        coarse = [np.searchsorted(cuts, stored).take(bins[n]) for n, cuts in enumerate(self.cuts)]
-        cell_in_node = np.array(coarse) + offsets[:-1, None]
+        cell_in_node = self._cells_in_node(bins)
         # One addition makes all three sums. Gradients are the real part; in the imaginary part,
         # rows count in a unit that all their curvatures together stay below.
         unit, (gradients, curvatures) = len(labels), _derivatives(labels, log_odds)
-        weights = (gradients + 1j * (unit + curvatures)).take(rows)
+        all_weights = gradients + 1j * (unit + curvatures)
         packed = np.zeros(offsets[-1] * len(self.open_nodes), complex)
-        rows_per_tree = np.bincount(places, minlength=len(growing))
-        for features in np.nonzero(self.usable[growing])[1].reshape(len(growing), -1).T:
-            cells = cell_in_node.take(np.repeat(features * len(labels), rows_per_tree) + rows)
-            np.add.at(packed, cells + firsts, weights)
+        for tree in np.unique(self.tree[self.open_nodes]):
+            rows = np.flatnonzero(draws[tree] < self.parameters.bagging_fraction)
+            firsts = first_cell[self._leaves(tree, bins, rows)]
+            in_open_node = np.flatnonzero(firsts >= 0)
+            rows, firsts = rows[in_open_node], firsts[in_open_node]
+            weights = all_weights[rows]
+            for cells in compress(cell_in_node, self.usable[tree].tolist()):
+                np.add.at(packed, cells.take(rows) + firsts, weights)
         cells = np.flatnonzero(packed.imag > 0)
         packed = packed.take(cells)
         n_rows = np.round(packed.imag / unit)
@@ -173,7 +199,8 @@ class Grove:
     def best_splits(self, histograms: Histograms) -> Splits:
         """The open nodes' best splits, given the histograms of all training rows."""
         offsets, n_open = self._bin_offsets, len(self.open_nodes)
-        nodes, cells = np.divmod(histograms.cells, offsets[-1])
+        nodes = histograms.cells // offsets[-1]
+        cells = histograms.cells - nodes * offsets[-1]
         features = np.repeat(np.arange(len(self.cuts)), np.diff(offsets)).take(cells)
         # A run is one node's bins of one feature. A split can follow any bin that has rows.
         starts = np.flatnonzero(np.diff(nodes * len(self.cuts) + features, prepend=-1))
@@ -217,7 +244,7 @@ class Grove:
             column[parents] = of_parents
             return column
 
-        depth = self.depth + bool(len(chosen))
+        depths = self.depths + (np.bincount(self.tree[parents], minlength=self.n_trees) > 0)
         can_split = sums[0, children] >= 2 * self.parameters.min_data_in_leaf
         return replace(
             self,
@@ -227,6 +254,6 @@ class Grove:
             left=extended(self.left, children[::2], LEAF),
             gain=extended(self.gain, gains[chosen], 0.0),
             sums=sums,
-            open_nodes=children[can_split & (depth < self.parameters.depth)],
-            depth=depth,
+            open_nodes=children[can_split & (depths.max() < self.parameters.depth)],
+            depths=depths,
         )

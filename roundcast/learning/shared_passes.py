@@ -3,7 +3,8 @@
 MLlib needs a Spark job for each level of each tree of each fit, which for a parameter search comes
 to hundreds of thousands. Here the rows are binned once and stay on the executors. One job then
 sums the histograms for a level of all trees that any model is growing, and finds the best splits
-where the sums meet. The driver sees only those.
+where the sums meet. The driver sees only those. Histograms are made and merged a few nodes at a
+time, so their size does not depend on how wide the trees grow.
 
 This uses RDDs because the state is NumPy arrays that tasks must find in place, pass after pass.
 """
@@ -36,6 +37,10 @@ _ROWS_PER_BLOCK = 10_000
 _MODELS_PER_TASK = 25
 # Every task carries the trees in the lineage of its rows, so that must stay short.
 _ROUNDS_PER_CHECKPOINT = 2
+_PARTS_PER_REDUCER = 32
+
+# A model, and the number of one of its grove's parts.
+Part = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -80,19 +85,21 @@ def _joint_effects(fits: Sequence[Fit], groves: dict[int, Grove], block: _Block)
 
 
 def _sum_histograms(
-    fits: Sequence[Fit], groves: dict[int, Grove], partition: Iterator[_Block]
-) -> Iterator[tuple[int, Histograms]]:
+    fits: Sequence[Fit], growing: dict[int, list[Grove]], partition: Iterator[_Block]
+) -> Iterator[tuple[Part, Histograms]]:
     prepare_worker()
     blocks = list(partition)
-    for model in groves.keys() & (blocks[0].log_odds.keys() if blocks else ()):
-        grove, fit = groves[model], fits[model]
-        parts = (grove.histograms(*block.training(model, fit), block.seed) for block in blocks)
-        yield model, reduce(add, parts)
+    for model in growing.keys() & (blocks[0].log_odds.keys() if blocks else ()):
+        training = [(*block.training(model, fits[model]), block.seed) for block in blocks]
+        for number, part in enumerate(growing[model]):
+            yield (model, number), reduce(add, (part.histograms(*rows) for rows in training))
 
 
-def _find_splits(groves: dict[int, Grove], summed: tuple[int, Histograms]) -> tuple[int, Splits]:
-    model, histograms = summed
-    return model, groves[model].best_splits(histograms)
+def _find_splits(
+    growing: dict[int, list[Grove]], summed: tuple[Part, Histograms]
+) -> tuple[Part, Splits]:
+    (model, number), histograms = summed
+    return (model, number), growing[model][number].best_splits(histograms)
 
 
 def _held_out_rows(fits: Sequence[Fit], block: _Block) -> Iterator[tuple]:
@@ -130,22 +137,26 @@ class BinnedRows:
         spaced = (np.arange(1, max_bin) * len(edges) // max_bin for edges in self.edges)
         return [np.unique(cuts).astype(np.uint16) for cuts in spaced]
 
-    def _deal_out(self, n_models: int) -> RDD:
-        """A partition for each share of the rows and of the models, enough to use all cores."""
+    def _deal_out(self, n_models: int, n_teams: int) -> RDD:
+        """A partition for each share of the rows and of the models, enough for a team's cores."""
         context = self._spark.sparkContext
-        to_fill_cores = math.ceil(context.defaultParallelism / self._blocks.getNumPartitions())
+        n_cores = context.defaultParallelism / n_teams
+        to_fill_cores = math.ceil(n_cores / self._blocks.getNumPartitions())
         n_shares = min(n_models, max(to_fill_cores, math.ceil(n_models / _MODELS_PER_TASK)))
         shares = (range(first, n_models, n_shares) for first in range(n_shares))
         return context.union([self._blocks.map(partial(_start, share)) for share in shares])
 
     def _grow_round(self, state: RDD, fits: Sequence[Fit], groves: dict[int, Grove]) -> None:
         while models := [model for model, grove in groves.items() if len(grove.open_nodes)]:
-            growing = {model: groves[model].outline() for model in models}
+            growing = {model: groves[model].parts() for model in models}
             histograms = state.mapPartitions(partial(_sum_histograms, fits, growing))
             if self._blocks.getNumPartitions() > 1:
-                n_reducers = min(len(growing), state.getNumPartitions())
-                histograms = histograms.reduceByKey(add, n_reducers, lambda model: model)
-            for model, splits in histograms.map(partial(_find_splits, growing)).collect():
+                n_parts = sum(map(len, growing.values()))
+                n_tasks = max(state.getNumPartitions(), math.ceil(n_parts / _PARTS_PER_REDUCER))
+                histograms = histograms.reduceByKey(add, min(n_parts, n_tasks))
+            found = histograms.map(partial(_find_splits, growing)).collectAsMap()
+            for model, parts in growing.items():
+                splits = Splits.joined([found[model, number] for number in range(len(parts))])
                 groves[model] = groves[model].grown(splits)
         # Trees that grew side by side have all corrected the same errors.
         several = {model: grove for model, grove in groves.items() if grove.n_trees > 1}
@@ -153,13 +164,13 @@ class BinnedRows:
         for model, grove in groves.items():
             groves[model] = grove.shrunk(effects[model] if model in several else None)
 
-    def _rounds(self, fits: Sequence[Fit]) -> Iterator[tuple[dict[int, Grove], RDD]]:
+    def _rounds(self, fits: Sequence[Fit], n_teams: int) -> Iterator[tuple[dict[int, Grove], RDD]]:
         """Each round's trees by model, and the rows with their log odds after it.
 
         A lost partition is rebuilt from the last checkpoint and the trees grown since.
         """
         cuts = {fit.parameters.max_bin: self._cuts(fit.parameters.max_bin) for fit in fits}
-        state, cached = self._deal_out(len(fits)), []
+        state, cached = self._deal_out(len(fits), n_teams), []
         try:
             for number in range(max(len(fit.parameters.round_sizes) for fit in fits)):
                 groves = {
@@ -181,11 +192,14 @@ class BinnedRows:
 
     def fit(self, fit: Fit) -> list[Grove]:
         """The rounds of one model."""
-        return [groves[0] for groves, _ in self._rounds([fit])]
+        return [groves[0] for groves, _ in self._rounds([fit], n_teams=1)]
+
+    def held_out_predictions(self, fits: Sequence[Fit], n_teams: int = 1) -> DataFrame:
+        """The ``label`` and ``probability`` of each fit's fold, with its index as ``model``.
 
-    def held_out_predictions(self, fits: Sequence[Fit]) -> DataFrame:
-        """The ``label`` and ``probability`` of each fit's fold, with its index as ``model``."""
-        for _, state in self._rounds(fits):
+        ``n_teams`` is the number of such calls that share the cluster. It changes no result.
+        """
+        for _, state in self._rounds(fits, n_teams):
             scored = state.flatMap(partial(_held_out_rows, fits))
         schema = "model int, label array<int>, log_odds array<double>"
         rows = self._spark.createDataFrame(scored, schema, verifySchema=False)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roundcast.learning.boosting import with_feature_vector, with_probability
-from roundcast.learning.grove import LEAF
+from roundcast.learning.grove import LEAF, Grove
 from roundcast.learning.parameters import TreeParameters
 from roundcast.learning.shared_passes import BinnedRows, Fit
 from roundcast.learning.tree_tables import to_mllib_model
@@ -77,6 +77,17 @@ def test_sharing_passes_changes_no_model(spark, rows, binned):
         assert list(together.loc[together["model"] == model, "probability"]) == pytest.approx(alone)
 
 
+def test_wide_levels_are_summed_in_parts_with_the_same_result(binned, monkeypatch):
+    fit = Fit(TreeParameters(6, max_depth=3, bagging_fraction=0.7, n_rounds=1))
+    (whole,) = binned.fit(fit)
+    monkeypatch.setattr("roundcast.learning.grove.NODES_PER_PART", 5)
+    (in_parts,) = binned.fit(fit)
+    roots = Grove.plant(fit.parameters, 0, whole.cuts)
+    assert [len(part.open_nodes) for part in roots.parts()] == [5, 1]
+    assert (in_parts.feature == whole.feature).all() and (in_parts.cut == whole.cut).all()
+    assert in_parts.values() == pytest.approx(whole.values())
+
+
 def test_trees_keep_to_their_leaves_features_and_learning_rate(binned):
     limits = {"num_leaves": 5, "max_depth": 9, "feature_fraction": 0.5}
     parameters = TreeParameters(40, 0.2, n_rounds=1, **limits)

@@ -1,12 +1,13 @@
 """Joining a large table with hot keys to a lookup table whose size is not known in advance."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roundcast.sources.scratch import checkpoint
 
@@ -17,16 +18,23 @@ MAX_SALTED_KEYS = 10_000
 # The keys of a stream cannot be counted ahead, so each of them is spread over this many tasks.
 STREAM_SALTS = 16
 
+# Working columns, named so that they replace none of the caller's.
+_KEY = f"_key_{uuid.uuid4().hex}"
+_KEY_HASH, _SALT, _SALTS = (f"{_KEY}_{name}" for name in ("hash", "salt", "salts"))
+
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """An upper bound on what a value takes in Spark's row format."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
     if isinstance(kind, ArrayType):
         items = F.transform(value, lambda item: _value_bytes(item, kind.elementType) + 1)
         return 24 + F.coalesce(F.aggregate(items, F.lit(0), lambda a, b: a + b), F.lit(0))
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
     return F.lit(8)
 
 
@@ -45,8 +53,8 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null keys are equal, as they are in ``groupBy``."""
     key = F.struct(*keys)
-    keyed_right = right.withColumn("_key", key).drop(*keys)
-    return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
+    keyed_right = right.withColumn(_KEY, key).drop(*keys)
+    return left.withColumn(_KEY, key).join(keyed_right, _KEY, how).drop(_KEY)
 
 
 @dataclass(frozen=True)
@@ -57,36 +65,37 @@ class HotKeys:
     keys: Sequence[str]
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*self.keys).alias("_key_hash")
+        return F.xxhash64(*self.keys).alias(_KEY_HASH)
 
     @cached_property
     def _salts(self) -> DataFrame:
         return checkpoint(
             self.rows.groupBy(self._key_hash())
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
+            .where(F.col(_SALTS) > 1)
+            .orderBy(F.desc(_SALTS))
             .limit(MAX_SALTED_KEYS)
         )
 
     def with_salts(self, table: DataFrame) -> DataFrame:
-        """Add ``_salts``, the number of tasks that a row's key needs."""
+        """Add `_SALTS`, the number of tasks that a row's key needs."""
         hashed = table.select("*", self._key_hash())
-        marked = hashed.join(F.broadcast(self._salts), "_key_hash", "left")
-        return marked.drop("_key_hash").fillna({"_salts": 1})
+        marked = hashed.join(F.broadcast(self._salts), _KEY_HASH, "left")
+        return marked.drop(_KEY_HASH).fillna({_SALTS: 1})
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join two tables in which ``_salts`` says over how many tasks to spread a row's key.
+    """Left join two tables in which `_SALTS` says over how many tasks to spread a row's key.
 
     The salt depends on a row's input partition as well as its values. That parts equal rows too,
     and unlike a random salt it comes out the same when a lost task is run again.
     """
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
-    spread = rows.withColumn("_salt", one_salt).drop("_salts")
-    copied = lookup.withColumn("_salt", every_salt).drop("_salts")
-    return join_null_safe(spread, copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col(_SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_SALTS) - 1))
+    spread = rows.withColumn(_SALT, one_salt).drop(_SALTS)
+    copied = lookup.withColumn(_SALT, every_salt).drop(_SALTS)
+    return join_null_safe(spread, copied.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
 def join_lookup(
@@ -105,7 +114,7 @@ def join_lookup(
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
     if rows.isStreaming:
-        everywhere = {"_salts": F.lit(STREAM_SALTS)}
+        everywhere = {_SALTS: F.lit(STREAM_SALTS)}
         return _join_salted(rows.withColumns(everywhere), lookup.withColumns(everywhere), keys)
 
     hot_keys = hot_keys or HotKeys(rows, keys)

@@ -167,3 +167,15 @@ def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark):
     joined = lookup.join_measured(rows, spark.sql("SELECT 'hot' AS key, 1 AS n"), ["key"])
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).sum("n").collect()]
     assert sum(per_task) == 2000 and max(per_task) <= 1000
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)", "map(1, binary(text))"])
+def test_long_values_count_in_full_towards_the_broadcast_limit(spark, value):
+    texts = spark.range(3).selectExpr("repeat('x', 1000) AS text")
+    assert 3000 < lookup.measured_bytes(texts.selectExpr(f"{value} AS value")) < 3300
+
+
+def test_a_lookup_leaves_columns_of_any_name_and_type_alone(spark):
+    rows = spark.range(20).selectExpr("0 AS k", "id _key", "id _salt", "id `a.b`", "map(1, id) m")
+    joined = lookup.join_measured(rows, spark.range(1).selectExpr("0 AS k", "7 AS found"), ["k"])
+    assert_same_rows(joined, [(*row, 7) for row in rows.collect()])

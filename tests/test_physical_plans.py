@@ -84,5 +84,5 @@ def test_small_code_tables_are_broadcast_beside_a_large_one(
     codes = CodeTables.fit(kills.withColumn("weapon", F.col("row_id")))
     rows = replay_table(spark, tiny_folder, "processed_kills") if is_stream else kills
     plan = codes.with_codes(rows)._jdf.queryExecution().analyzed().toString()
-    lookups = re.findall(r"Join LeftOuter, \(+_key#.*", plan)
+    lookups = re.findall(r"Join LeftOuter, \(+_key_[0-9a-f]+#.*", plan)
     assert sorted("_salt" in join for join in lookups) == [False, False, False, True]

@@ -1,25 +1,37 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LOCK = threading.Lock()
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="roundcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder. On a
-    cluster such a folder would be a different one on every machine.
+    Only a local session may leave the setting out, and then gets a temporary folder that goes when
+    the program ends. On a cluster such a folder would be a different one on every machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roundcast-"))
+    with _LOCK:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if folder is None and context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -38,6 +38,7 @@ from roundcast.llm.suffix_sort import (
     map_suffix_buckets,
     multikey_quicksort,
 )
+from roundcast.operators.lookup import join_measured
 from roundcast.sources.scratch import stage
 from roundcast.sources.shipping import ship_package
 
@@ -231,8 +232,7 @@ def _mirrored_suffixes(compared: DataFrame, min_bytes: int) -> DataFrame:
     depths = F.coalesce(F.array_union("depths", in_reach), "depths")
     length = F.col("n_before") + F.col("depth")
     return (
-        compared.where(F.col("mirrored").isNotNull())
-        .join(F.broadcast(crossing), "anchor_bytes", "left")
+        join_measured(compared.where(F.col("mirrored").isNotNull()), crossing, ["anchor_bytes"])
         .withColumn("depth", F.explode(depths))
         .where(length >= min_bytes)
         .select(

@@ -1,11 +1,11 @@
 """Finding passages of test sets in training documents, and taking them out.
 
-The documents never move. They are streamed past a broadcast suffix automaton of the test items,
-and past several in turn if the items are too many for one.
+The documents are streamed past a broadcast suffix automaton of the test items. If the items are too
+many for one, they are read once for each, and only the hits are stored in between.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -19,12 +19,15 @@ from roundcast.llm.documents import (
     arrow_schema,
     cut_spans,
     merge_spans,
+    row_key,
     spare_name,
     text_bytes,
     with_fields,
     with_text_results,
 )
 from roundcast.llm.suffix_automaton import WindowMatcher
+from roundcast.operators.lookup import join_measured
+from roundcast.operators.stacking import stack
 from roundcast.sources.scratch import stage
 
 WINDOW_WORDS = 13
@@ -80,16 +83,30 @@ def _with_matches(docs: DataFrame, matcher: Broadcast) -> DataFrame:
     return with_text_results(docs, lambda texts: [search(text) for text in texts], _MATCHES)
 
 
-def _with_more_matches(matched: DataFrame, matcher: Broadcast) -> DataFrame:
-    name = spare_name()
-    earlier = F.col(name)
-    remembered = matched.withColumn(name, F.struct("hits", "item_ids", "longest_match"))
+def _stored_hits(docs: DataFrame, matcher: WindowMatcher) -> DataFrame:
+    """What one matcher finds, by row ``key``. Clean documents and all texts are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast(matcher)
+    matched = _with_matches(docs.select(row_key().alias("key"), "text"), shared)
+    hits = stage(matched.where(F.size("hits") > 0).drop("text", "n_words").distinct(), "hits")
+    shared.destroy()
+    return hits
+
+
+def _with_hits_added(matched: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """Merge in `_stored_hits`, of which a document has at most one row per matcher."""
+    key, name = spare_name(), spare_name()
+    lists = (F.flatten(F.collect_list(column)).alias(column) for column in ("hits", "item_ids"))
+    merged = F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(name)
+    by_key = stack(stored).groupBy(F.col("key").alias(key)).agg(merged)
+    more = F.col(name)
+    item_ids = F.array_union("item_ids", more["item_ids"])
     together = {
-        "hits": F.concat(earlier["hits"], "hits"),
-        "item_ids": F.sort_array(F.array_union(earlier["item_ids"], "item_ids")),
-        "longest_match": F.greatest(earlier["longest_match"], "longest_match"),
+        "hits": F.coalesce(F.concat("hits", more["hits"]), "hits"),
+        "item_ids": F.coalesce(F.sort_array(item_ids), "item_ids"),
+        "longest_match": F.greatest("longest_match", more["longest_match"]),
     }
-    return _with_matches(remembered, matcher).withColumns(together).drop(name)
+    joined = join_measured(matched.withColumn(key, row_key()), by_key, [key])
+    return joined.withColumns(together).drop(key, name)
 
 
 def _remainder() -> Column:
@@ -135,13 +152,9 @@ def with_contamination(
         raise ValueError("the window must be positive and the item coverage in (0, 1]")
     context = docs.sparkSession.sparkContext
     matchers = _matchers(benchmark, window, item_coverage, bytes_per_automaton)
-    shared = context.broadcast(next(matchers))
-    matched = _with_matches(docs, shared)
-    for matcher in matchers:
-        matched = stage(matched, "matched")
-        shared.destroy()
-        shared = context.broadcast(matcher)
-        matched = _with_more_matches(matched, shared)
+    matched = _with_matches(docs, context.broadcast(next(matchers)))
+    if stored := [_stored_hits(docs, matcher) for matcher in matchers]:
+        matched = _with_hits_added(matched, stored)
 
     share, n_hit = Fraction(str(max_hit_share)), F.col("n_hit")
     is_covered = n_hit * share.denominator >= F.col("n_words") * share.numerator

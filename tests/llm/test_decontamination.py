@@ -62,6 +62,17 @@ def test_hits_are_counted_and_cut_out(spark, bytes_per_automaton):
     corpus.assert_clashing_columns_kept(found)
 
 
+def test_hits_of_several_automata_reach_every_copy_of_a_hot_row(spark, as_if_large):
+    items = [(n, f"item{n} answer{n}") for n in range(6)]
+    text = " and ".join(text for _, text in items)
+    docs = corpus.with_clashing_columns(corpus.documents(spark, [(1, text)] * 30 + [(1, "and")]))
+    benchmark = corpus.table(spark, items, ITEMS)
+    found = with_contamination(docs, benchmark, bytes_per_automaton=30).collect()
+    wanted = [(0, []), *[(12, list("012345"))] * 30]
+    assert sorted((row.n_hit, row.item_ids) for row in found) == wanted
+    corpus.assert_clashing_columns_kept(found)
+
+
 def test_covering_most_of_a_short_item_can_be_a_hit(spark):
     docs = corpus.documents(spark, [(1, "x b c d e x"), (2, "x b c d x")])
     found = with_contamination(docs, corpus.table(spark, [(1, "a b c d e")], ITEMS), 13, 0.8)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundcast.llm.documents import spare_name, text_bytes, with_fields
-from roundcast.operators.lookup import join_lookup, join_measured, measured_bytes
+from roundcast.operators.lookup import join_lookup, measured_bytes
 from roundcast.operators.ordered import with_position
-from roundcast.sources.scratch import checkpoint, stage
+from roundcast.sources.scratch import stage
 
 MESSAGES_PER_CHAT = 1000
 
@@ -63,7 +63,8 @@ def _passages(messages: DataFrame) -> DataFrame:
 
     lines, passage = F.col("lines"), F.col("passage")
     paragraphs = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(_PARAGRAPH), 0)
-    words = F.regexp_replace(passage, r"(?:^|\n)>* ", " ")
+    line_start = F.concat(F.lit("\n"), F.substring_index(passage, " ", 1))
+    words = F.replace(F.concat(F.lit("\n"), passage), line_start)
     return (
         messages.select("message", F.transform(_lines(F.col("text")), normalise).alias("lines"))
         .select("message", F.explode(F.array_union(paragraphs, lines)).alias("passage"))
@@ -81,8 +82,9 @@ def _parents(passages: DataFrame) -> DataFrame:
     """Each reply's ``parent``. A passage has one original, so common ones make no pairs."""
     content = ["digest", "length"]
     originals = passages.where("level = 0").groupBy(*content).agg(F.min("message").alias("parent"))
+    originals = stage(originals, "originals")
     votes = (
-        join_measured(passages.where("level > 0"), originals, content)
+        join_lookup(passages.where("level > 0"), originals, content, measured_bytes(originals))
         .where("parent < message AND parent.scope = message.scope")
         .groupBy("message", "level", "parent")
         .agg(F.sum("length").alias("length"))
@@ -93,7 +95,7 @@ def _parents(passages: DataFrame) -> DataFrame:
 
 def _with_roots(replies: DataFrame) -> DataFrame:
     """Add ``root`` and ``depth`` by pointer jumping, in passes that each double the reach."""
-    replies = checkpoint(replies.withColumns({"root": F.col("parent"), "depth": F.lit(1)}))
+    replies = stage(replies.withColumns({"root": F.col("parent"), "depth": F.lit(1)}), "replies")
     n_bytes, reach = measured_bytes(replies), 1
     while not replies.where(F.col("depth") == reach).isEmpty():
         above = replies.select("message", "root", "depth").toDF("root", "next_root", "steps")
@@ -102,7 +104,7 @@ def _with_roots(replies: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.coalesce("steps", F.lit(0)),
         }
         joined = join_lookup(replies, above, ["root"], n_bytes).withColumns(jumped)
-        replies, reach = checkpoint(joined.select(*replies.columns)), 2 * reach
+        replies, reach = stage(joined.select(*replies.columns), "replies"), 2 * reach
     return replies
 
 

@@ -7,16 +7,19 @@ Everything here is a DataFrame expression.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundcast.llm.documents import spare_name, text_bytes, with_fields
-from roundcast.operators.lookup import join_lookup, measured_bytes
-from roundcast.operators.ordered import with_position
+from roundcast.operators.lookup import join_lookup, join_measured, measured_bytes
+from roundcast.operators.ordered import BLOCK, with_position, with_previous, with_range_blocks
 from roundcast.sources.scratch import stage
 
 MESSAGES_PER_CHAT = 1000
+# A quote is paired with each holder of a passage up to this number. Results do not depend on it.
+RARE_HOLDERS = 8
 
+_VOTE = ("message", "parent", "passage", "length")
 _MARKS = r"^[ \t]*>[ \t>]*"
 # How the line that introduces a quote ends, in English, German, French and Spanish mail.
 _ATTRIBUTION = r"(?iu)(wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\s*:\s*$"
@@ -75,22 +78,120 @@ def _passages(messages: DataFrame) -> DataFrame:
             F.length(words).alias("length"),
             F.xxhash64("message.scope", words).alias("digest"),
         )
+        .distinct()
     )
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    """Each reply's ``parent``. A passage has one original, so common ones make no pairs."""
-    content = ["digest", "length"]
-    originals = passages.where("level = 0").groupBy(*content).agg(F.min("message").alias("parent"))
-    originals = stage(originals, "originals")
-    votes = (
-        join_lookup(passages.where("level > 0"), originals, content, measured_bytes(originals))
-        .where("parent < message AND parent.scope = message.scope")
-        .groupBy("message", "level", "parent")
-        .agg(F.sum("length").alias("length"))
+def _keyed(passages: DataFrame) -> DataFrame:
+    """Name each ``passage`` by its scope, its words and the quote level at which it stands."""
+    passage = F.struct("message.scope", "digest", "level").alias("passage")
+    return passages.select("message", passage, "length")
+
+
+def _sought(passages: DataFrame, holders: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message holds, at their level in the parent."""
+    n_bytes = measured_bytes(holders)
+
+    def recognised(quotes: DataFrame) -> DataFrame:
+        return join_lookup(quotes, holders, ["passage"], n_bytes).where("first < message")
+
+    quotes = passages.where("level > 0")
+    as_own = F.struct("message.scope", "digest", F.lit(0).alias("level"))
+    outermost = (
+        recognised(quotes.withColumn("passage", as_own))
+        .groupBy("message")
+        .agg(F.min("level").alias("outermost"))
     )
-    best = F.max(F.struct(-F.col("level"), "length", "parent"))
-    return votes.groupBy("message").agg(best["parent"].alias("parent"))
+    inner = quotes.join(outermost, "message").withColumn("level", F.expr("level - outermost"))
+    return recognised(_keyed(inner.where("level >= 0")))
+
+
+def _votes(candidates: DataFrame, sought: DataFrame, held: DataFrame) -> DataFrame:
+    """Every passage that a ``message`` seeks and its candidate ``parent`` holds."""
+    holdings = held.select(F.col("message").alias("parent"), "passage")
+    asked = candidates.distinct().join(sought, "message")
+    return asked.join(holdings, ["parent", "passage"], "left_semi").select(*_VOTE)
+
+
+def _scores(votes: DataFrame, *keys: str) -> DataFrame:
+    """The quoted length per level, as a ``score`` in which inner levels only settle ties."""
+    levels = votes.groupBy(*keys, "passage.level").agg(F.sum("length").alias("length"))
+    entry = F.struct((-F.col("level")).alias("rank"), "length")
+    return levels.groupBy(*keys).agg(F.sort_array(F.collect_list(entry), asc=False).alias("score"))
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    best = F.max(F.struct("score", "parent")).alias("best")
+    return scores.groupBy("message").agg(best).select("message", "best.*")
+
+
+def _deciding(common: DataFrame, best: DataFrame) -> DataFrame:
+    """The common passages of which a message must hold one to rival the ``best`` without rare ones.
+
+    Left out are a reply's most frequent passages, for as long as together they fall short of it.
+    """
+    reach = _scores(common, "message").withColumnRenamed("score", "reach")
+    undecided = best.join(reach, "message").where("reach >= score")
+    so_far = Window.partitionBy("message").orderBy(F.desc("n_holders"), "passage")
+    return (
+        common.where("passage.level = 0")
+        .join(undecided, "message")
+        .withColumn("together", F.sum("length").over(so_far))
+        .where(F.col("together") >= F.col("score")[0]["length"])
+        .select("message", "passage")
+    )
+
+
+def _latest_holders(quotes: DataFrame, held: DataFrame) -> DataFrame:
+    """Earlier holders of quoted passages: of those that hold the same set, only the latest."""
+    contents = F.sort_array(F.collect_list(F.struct("passage.digest", "passage.level")))
+    digests = held.groupBy("message").agg(F.md5(F.to_json(contents)).alias("contents"))
+    kind = F.struct("message.scope", "contents").alias("kind")
+    kinds = stage(digests.select("message", kind), "kinds")
+    index = held.join(kinds, "message").select("passage", "kind").distinct()
+    asking = quotes.join(index, "passage").select("message", "kind").distinct()
+    holding = kinds.withColumn("holder", F.col("message"))
+    # A null holder sorts first, so a message that both asks and holds does not find itself.
+    timeline, order = holding.unionByName(asking, allowMissingColumns=True), ["message", "holder"]
+    timeline = stage(with_range_blocks(timeline, "kind", *order), "holdings")
+    return (
+        with_previous(timeline, ["kind"], order, "holder", F.col(BLOCK))
+        .where("holder IS NULL AND previous IS NOT NULL")
+        .select("message", F.col("previous").alias("parent"))
+    )
+
+
+def _parents(passages: DataFrame) -> DataFrame:
+    """Each reply's ``parent``, the same as if it were compared with every earlier message.
+
+    All holders of a rare passage are candidates, and are credited with the common ones as well.
+    That settles most replies. The rest meet one holder for each different set of common passages
+    that could still win, however many messages have that set.
+    """
+    held = _keyed(passages)
+    counts = F.count("*").alias("n_holders"), F.min("message").alias("first")
+    holders = stage(held.groupBy("passage").agg(*counts), "holders")
+    sought = stage(_sought(passages, holders), "sought")
+    is_common = F.col("n_holders") > RARE_HOLDERS
+    common = sought.where(is_common)
+
+    sole = sought.where("n_holders = 1").withColumnRenamed("first", "parent")
+    shared = join_measured(held, holders.where("n_holders > 1").drop("first"), ["passage"])
+    shared = stage(shared.where("n_holders > 1"), "shared-passages")
+    few = shared.where(~is_common).select(F.col("message").alias("parent"), "passage")
+    paired = sought.where(~is_common).join(few, "passage").where("parent < message")
+    votes = sole.select(*_VOTE).union(paired.select(*_VOTE))
+    if common.isEmpty():
+        return _best(_scores(votes, "message", "parent")).drop("score")
+
+    held = shared.where(is_common)
+    rarest = F.min(F.struct("passage.level", "n_holders", "first"))["first"]
+    candidates = votes.select("message", "parent").union(common.groupBy("message").agg(rarest))
+    votes = votes.union(_votes(candidates, common, held))
+    best = stage(_best(_scores(votes, "message", "parent")), "best-parents")
+    rivals = _latest_holders(_deciding(common, best), held)
+    scores = _scores(_votes(rivals, common, held), "message", "parent")
+    return _best(best.unionByName(scores)).drop("score")
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
@@ -112,9 +213,11 @@ def with_threads(messages: DataFrame, order: Sequence[str], scope: Sequence[str]
     """Link each message with a ``text`` to the one that it quotes, and put threads in reply order.
 
     The ``order`` columns say which message came first, with nulls earliest and ties settled by a
-    hash of the text. Links stay within equal ``scope`` columns, such as a mailing list. A passage
-    belongs to the first message that has it as its own. A reply's parent is the earlier message
-    that it quotes most, at the outermost level where anything is recognised. The added columns:
+    hash of the text. Links stay within equal ``scope`` columns, such as a mailing list. A reply's
+    parent is the earlier message whose own text it quotes most, at the outermost level where
+    anything is recognised. A passage counts for every message that has it. Ties go to the message
+    whose quotes best match the reply's inner ones, level by level, and then to the latest.
+    The added columns:
 
     - ``own_text``: see `own_text`; empty for a null text;
     - ``parent``, ``root``: structs of ``scope``, ``order`` and a text hash; a root has no parent;

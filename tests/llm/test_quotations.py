@@ -1,5 +1,7 @@
 """Linking replies by their quotes. All messages are made up."""
 
+import random
+
 from roundcast.llm.quotations import as_chats, with_threads
 from tests.llm import corpus
 
@@ -68,5 +70,54 @@ def test_messages_that_tie_cannot_answer_each_other_in_a_circle(spark):
     assert sorted(row.depth for row in found) == [0, 1]
 
 
+def test_repeated_turns_and_shared_footers_keep_their_own_replies(spark):
+    footer = "Sent from a telephone with a footer longer than the message"
+    texts = [
+        "A",
+        "B\n> A",
+        "continue\n> B\n> > A",
+        "C\n> continue\n> > B",
+        "continue\n> C\n> > continue",
+        "D\n> continue\n> > C",
+        "late\n> continue\n> > B",
+        f"Lunch?\n\n{footer}",
+        f"Chess?\n\n{footer}",
+        f"Tea?\n\n{footer}",
+        f"Yes\n> Chess?\n>\n> {footer}",
+    ]
+    rows = [(n, None, "x", text) for n, text in enumerate(texts)]
+    found = places(with_threads(corpus.table(spark, rows, MESSAGES), ["sent"]).collect())
+    assert [found[n][0] for n in range(11)] == [None, 0, 1, 2, 3, 4, 2, None, None, None, 8]
+    assert found[10] == (8, 8, 1, 1)
+
+
+def test_parents_equal_those_from_comparing_all_pairs(spark, as_if_large):
+    rng = random.Random(0)
+    common, rare = ["a", "b", "cc", "dd", "e" * 9], [f"r{n}" for n in range(60)]
+
+    def draw():
+        return {*rng.sample(common, rng.randint(0, 3)), *rng.sample(rare, rng.randint(0, 1))}
+
+    mail = [[draw() for _ in range(3)] for _ in range(200)]
+
+    def parent(n):
+        def score(other, outer):
+            levels = zip(mail[n][outer:], mail[other], strict=False)
+            return [sum(len(line) + 1 for line in quoted & held) for quoted, held in levels]
+
+        for outer in (1, 2):
+            if holders := [other for other in range(n) if mail[n][outer] & mail[other][0]]:
+                return max((score(other, outer), other) for other in holders)[1]
+        return None
+
+    def text(levels):
+        return "\n\n".join(">" * n + line for n, lines in enumerate(levels) for line in lines)
+
+    rows = [(n, None, "x", text(levels)) for n, levels in enumerate(mail)]
+    threads = with_threads(corpus.table(spark, rows + rows[::7], MESSAGES), ["sent"])
+    found = places(threads.collect())
+    assert [found[n][0] for n in range(len(mail))] == [parent(n) for n in range(len(mail))]
+
+
 def test_no_messages(spark):
     assert with_threads(corpus.table(spark, [], MESSAGES), ["sent"]).collect() == []

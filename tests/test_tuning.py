@@ -9,6 +9,7 @@ from roundcast.evaluation.metrics import METRICS
 from roundcast.learning import jobs
 from roundcast.learning.model import WinModel, saved_version
 from roundcast.learning.search_space import DEFAULT_SPACE, Range, random_trials
+from roundcast.learning.training import Holdout, tune_and_compare
 from roundcast.learning.tuning import CrossValidation, adaptive_search, random_search
 from roundcast.plans import training
 from roundcast.sources.feature_csv import write_feature_csv
@@ -130,6 +131,22 @@ def test_training_job_saves_the_best_model_with_its_reports(spark, tiny_folder,
     assert spark.read.parquet(f"{version}/report").count() == 8
 
 
+@pytest.mark.parametrize(("fixed", "searched", "steps"), [({}, 20, 24), ({"n_rounds": 3}, 3, 3)])
+def test_the_winner_is_refitted_tree_by_tree_unless_the_space_says_otherwise(
+    spark, tiny_folder, fixed, searched, steps
+):
+    def strategy(folds, *settings):
+        landscape = KnownLandscape()
+        landscape.spark = folds.spark
+        return random_search(landscape, *settings)
+
+    space = {"n_estimators": 24, "max_depth": 1, "lambda_l2": 1.0} | fixed
+    holdout = Holdout.of(read_kills(spark, tiny_folder))
+    comparison = tune_and_compare(holdout, space, 1, strategy=strategy, with_baseline=False)
+    assert len(comparison.models["tuned"].model.parameters.round_sizes) == steps
+    assert comparison.search.table().first().n_rounds == searched
+
+
 def test_the_full_random_search_beats_backing_the_killer(spark, small_folder):
     kills = read_kills(spark, small_folder).toPandas()
     is_right = (kills["attacker_team_name"] == "T") == kills["t_won_round"]

@@ -109,14 +109,35 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _peer_groups(points: DataFrame, min_group_size: int) -> DataFrame:
-    """The ``group`` of each language and source. A language's small sources share one."""
-    is_pooled = F.col("count") < min_group_size
-    source = F.when(~is_pooled, F.col("source")).alias("source")
-    group = F.struct("lang", source, is_pooled.alias("is_pooled"))
-    sources = stage(points.groupBy("lang", "source").count().withColumn("group", group), "sources")
-    sizes = sources.groupBy("group").agg(F.sum("count").alias("size"))
-    large = join_measured(sources, sizes, ["group"]).where(F.col("size") >= min_group_size)
-    return large.select("lang", "source", "group")
+    """Per language and source, the ``group`` that judges it and all that it is a ``member_of``.
+
+    The judge is the first with enough points of: the source, its language's small sources together,
+    and the whole language. Failing those it is the corpus.
+    """
+
+    def group(kind: str, *keys: str) -> Column:
+        fields = (F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ("lang", "source"))
+        return F.struct(F.lit(kind).alias("kind"), *fields)
+
+    sources = stage(points.groupBy("lang", "source").count(), "sources")
+    is_large = F.col("count") >= min_group_size
+    sizes = sources.groupBy("lang").agg(
+        F.sum(F.when(~is_large, F.col("count"))).alias("in_pool"), F.sum("count").alias("in_lang")
+    )
+    language, corpus = group("language", "lang"), group("corpus")
+    judge = (
+        F.when(is_large, group("source", "lang", "source"))
+        .when(F.col("in_pool") >= min_group_size, group("pool", "lang"))
+        .when(F.col("in_lang") >= min_group_size, language)
+        .otherwise(corpus)
+    )
+    is_rare_language = F.col("in_lang") < min_group_size
+    needs_language = (F.col("in_pool") < min_group_size) & ~is_rare_language
+    needs_corpus = F.lit(not sizes.where(is_rare_language).isEmpty())
+    groups = F.array(judge, F.when(needs_language, language), F.when(needs_corpus, corpus))
+    member_of = F.array_distinct(F.array_compact(groups)).alias("member_of")
+    sized = join_measured(sources, sizes, ["lang"])
+    return sized.select("lang", "source", judge.alias("group"), member_of)
 
 
 def _verdicts(
@@ -131,11 +152,12 @@ def _verdicts(
     points = rows.where(~F.col("base_failed")).select("lang", "source", *features).distinct()
     points = stage(points, "distinct-statistics")
     groups = _peer_groups(points, min_group_size)
-    grouped = join_measured(points, groups, ["lang", "source"]).where("group IS NOT NULL")
-    grouped = stage(grouped.select("group", *features), "points")
+    grouped = join_measured(points, groups, ["lang", "source"])
+    grouped = stage(grouped.select(F.explode("member_of").alias("group"), *features), "points")
     estimates = robust_estimates(grouped, list(FEATURES.values()), support)
 
-    rows = join_measured(join_measured(rows, groups, ["lang", "source"]), estimates, ["group"])
+    rows = join_measured(rows, groups.drop("member_of"), ["lang", "source"])
+    rows = join_measured(rows, estimates, ["group"])
     is_outlier = F.col("distance") > chi_squared_quantile(1 - false_alarm_rate, len(FEATURES))
     kept = ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False))
     return with_squared_distance(rows, len(FEATURES)).withColumn("kept", kept)
@@ -154,8 +176,9 @@ def quality_verdicts(
     distance of its `FEATURES` from the robust estimate of its language and source is too great.
 
     Null is a language and a source like any other. Sources with fewer than ``min_group_size``
-    different documents are pooled by language. If the pool is too small as well, nothing can be
-    called unusual: its documents are kept, with a null distance. Ids play no part.
+    different documents are pooled by language. A pool that is too small as well is judged by its
+    whole language, or else by the corpus, so every text that passes the base rules has a distance.
+    Ids play no part.
     """
     return _verdicts(docs, false_alarm_rate, support, min_group_size).select(
         "key.doc_id", *COUNTS, "base_failed", "kept", F.sqrt("distance").alias("robust_distance")

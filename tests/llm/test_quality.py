@@ -66,6 +66,18 @@ def test_outliers_are_judged_by_their_own_language_and_source(spark):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_small_pools_are_judged_by_their_language_or_else_the_corpus(spark):
+    # Junk that is made up for the test.
+    junk = corpus.prose(7, 200).upper().replace(" ", "!! ")
+    good = [(n, corpus.prose(n, 80 + 7 * n), "en", "large") for n in range(45)]
+    good += [(50, corpus.prose(50, 200), "en", "small"), (51, corpus.prose(51, 200), None, None)]
+    bad = [(100 + n, junk, "en", "small") for n in range(40)] + [(200, junk, None, None)]
+    found = quality.quality_verdicts(corpus.documents(spark, good + bad)).collect()
+    assert not any(row.base_failed for row in found)
+    assert len(found) == len(good + bad) and None not in {row.robust_distance for row in found}
+    assert {row.doc_id for row in found if row.kept} == {row[0] for row in good}
+
+
 def test_no_documents(spark):
     assert quality.quality_verdicts(corpus.documents(spark, [])).collect() == []
 

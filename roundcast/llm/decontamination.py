@@ -1,16 +1,16 @@
 """Finding passages of test sets in training documents, and taking them out.
 
-The documents are streamed past a broadcast suffix automaton of the test items. If the items are too
-many for one, they are read once for each, and only the hits are stored in between.
+Tasks build suffix automata of the test items side by side and store them in the shared folder. The
+documents are read once, and each batch of them is taken past one automaton after the other.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +19,23 @@ from roundcast.llm.documents import (
     arrow_schema,
     cut_spans,
     merge_spans,
-    row_key,
-    spare_name,
     text_bytes,
     with_fields,
     with_text_results,
 )
 from roundcast.llm.suffix_automaton import WindowMatcher
-from roundcast.operators.lookup import join_measured
-from roundcast.operators.stacking import stack
-from roundcast.sources.scratch import stage
+from roundcast.sources.scratch import new_folder
+from roundcast.sources.shipping import ship_package
+from roundcast.sources.task_files import create_file, open_file
 
 WINDOW_WORDS = 13
 MAX_HIT_SHARE = 0.05
 # Test text per automaton, which takes about a hundred times as much memory.
 BYTES_PER_AUTOMATON = 2 * 1024 * 1024
 
+# Document text that is searched with one automaton before the next is loaded.
+_BYTES_PER_SEARCH = 32 * 1024 * 1024
+
 # Keeps digits, letters and all non-ASCII bytes, lowers A-Z, and turns the rest into spaces.
 _NORMALISED = bytes(
     byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in range(256)
@@ -54,59 +55,61 @@ def _byte_spans(text: bytes, word_spans: list[Span]) -> list[Span]:
     return [(int(edges[2 * start]), int(edges[2 * end - 1])) for start, end in word_spans]
 
 
-def _matchers(
+def _store_matchers(
     benchmark: DataFrame, window: int, item_coverage: float, bytes_per_automaton: int
-) -> Iterator[WindowMatcher]:
-    """Matchers for random parts of the test items, of which the driver holds one at a time."""
+) -> list[str]:
+    """Have tasks build a matcher for each random part of the test items, and give their paths."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 1
     n_parts = math.ceil(n_bytes / bytes_per_automaton)
     coverage = Fraction(str(item_coverage))
-    for part in range(n_parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        split = ((item_id, _words(bytes(text))) for item_id, text in rows)
-        yield WindowMatcher(
+    folder = new_folder(benchmark.sparkSession, "automata")
+    ship_package(benchmark.sparkSession)
+
+    def build(part: pa.Table) -> pa.Table:
+        split = ((row["item_id"], _words(row["text"])) for row in part.to_pylist())
+        matcher = WindowMatcher(
             [
                 (item_id, words, min(window, math.ceil(coverage * len(words))))
                 for item_id, words in split
                 if words
             ]
         )
+        path = f"{folder}/{part['part'][0].as_py()}.pickle"
+        with create_file(path) as file:
+            file.write(pickle.dumps(matcher))
+        return pa.table({"path": [path]})
+
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)))
+    stored = dealt.repartition(n_parts, "part").groupBy("part").applyInArrow(build, "path string")
+    return sorted(row.path for row in stored.collect())
+
 
+def _with_matches(docs: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add what all the stored matchers find. A task holds one of them at a time."""
+    loaded: dict[str, WindowMatcher] = {}
 
-def _with_matches(docs: DataFrame, matcher: Broadcast) -> DataFrame:
-    def search(text: bytes) -> tuple:
+    def load(path: str) -> WindowMatcher:
+        if path not in loaded:
+            loaded.clear()
+            with open_file(path) as file:
+                loaded[path] = pickle.loads(file.read())
+        return loaded[path]
+
+    def add_matches(path: str, text: bytes, so_far: tuple) -> tuple:
+        _, hits, known_ids, known_longest = so_far
         words = _words(text)
-        spans, item_ids, longest = matcher.value.search(words)
-        return len(words), merge_spans(spans), sorted(item_ids - {None}), longest
-
-    return with_text_results(docs, lambda texts: [search(text) for text in texts], _MATCHES)
-
-
-def _stored_hits(docs: DataFrame, matcher: WindowMatcher) -> DataFrame:
-    """What one matcher finds, by row ``key``. Clean documents and all texts are left out."""
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
-    matched = _with_matches(docs.select(row_key().alias("key"), "text"), shared)
-    hits = stage(matched.where(F.size("hits") > 0).drop("text", "n_words").distinct(), "hits")
-    shared.destroy()
-    return hits
-
-
-def _with_hits_added(matched: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
-    """Merge in `_stored_hits`, of which a document has at most one row per matcher."""
-    key, name = spare_name(), spare_name()
-    lists = (F.flatten(F.collect_list(column)).alias(column) for column in ("hits", "item_ids"))
-    merged = F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(name)
-    by_key = stack(stored).groupBy(F.col("key").alias(key)).agg(merged)
-    more = F.col(name)
-    item_ids = F.array_union("item_ids", more["item_ids"])
-    together = {
-        "hits": F.coalesce(F.concat("hits", more["hits"]), "hits"),
-        "item_ids": F.coalesce(F.sort_array(item_ids), "item_ids"),
-        "longest_match": F.greatest("longest_match", more["longest_match"]),
-    }
-    joined = join_measured(matched.withColumn(key, row_key()), by_key, [key])
-    return joined.withColumns(together).drop(key, name)
+        spans, item_ids, longest = load(path).search(words)
+        item_ids = sorted(item_ids.union(known_ids) - {None})
+        return len(words), merge_spans(hits + spans), item_ids, max(longest, known_longest)
+
+    def search(texts: list[bytes]) -> list[tuple]:
+        found = [(0 if paths else len(_words(text)), [], [], 0) for text in texts]
+        for path in paths:
+            found = [add_matches(path, *pair) for pair in zip(texts, found, strict=True)]
+        return found
+
+    return with_text_results(docs, search, _MATCHES, _BYTES_PER_SEARCH)
 
 
 def _remainder() -> Column:
@@ -150,11 +153,8 @@ def with_contamination(
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("the window must be positive and the item coverage in (0, 1]")
-    context = docs.sparkSession.sparkContext
-    matchers = _matchers(benchmark, window, item_coverage, bytes_per_automaton)
-    matched = _with_matches(docs, context.broadcast(next(matchers)))
-    if stored := [_stored_hits(docs, matcher) for matcher in matchers]:
-        matched = _with_hits_added(matched, stored)
+    paths = _store_matchers(benchmark, window, item_coverage, bytes_per_automaton)
+    matched = _with_matches(docs, paths)
 
     share, n_hit = Fraction(str(max_hit_share)), F.col("n_hit")
     is_covered = n_hit * share.denominator >= F.col("n_words") * share.numerator

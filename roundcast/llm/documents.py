@@ -46,10 +46,10 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Consecutive texts in lists of about `SLICE_BYTES`. A longer text stays whole."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Consecutive texts in lists of about ``slice_bytes``. A longer text stays whole."""
     lengths = pc.binary_length(texts).to_numpy()
-    slice_of = (np.cumsum(lengths) - lengths) // SLICE_BYTES
+    slice_of = (np.cumsum(lengths) - lengths) // slice_bytes
     _, starts, sizes = np.unique(slice_of, return_index=True, return_counts=True)
     for start, size in zip(starts, sizes, strict=True):
         yield texts.slice(start, size).to_pylist()
@@ -64,7 +64,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_text_results(
-    docs: DataFrame, compute: Callable[[list[bytes]], Sequence[tuple]], ddl: str
+    docs: DataFrame,
+    compute: Callable[[list[bytes]], Sequence[tuple]],
+    ddl: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns in ``ddl``, which ``compute`` gives as one tuple per text. No shuffle."""
     ship_package(docs.sparkSession)
@@ -74,7 +77,7 @@ def with_text_results(
     @F.arrow_udf(result)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in text_slices(batch):
+            for texts in text_slices(batch, slice_bytes):
                 yield pa.array(compute(texts), result_type)
 
     # Left deterministic, the function would be run a second time for any filter on its result.

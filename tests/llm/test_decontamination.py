@@ -73,6 +73,20 @@ def test_hits_of_several_automata_reach_every_copy_of_a_hot_row(spark, as_if_lar
     corpus.assert_clashing_columns_kept(found)
 
 
+def test_documents_are_read_once_for_any_number_of_automata(spark):
+    items = [(n, f"item{n} answer{n}") for n in range(6)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    docs = spark.sparkContext.parallelize(items, 2).map(counted).toDF("doc_id bigint, text string")
+    found = with_contamination(docs, corpus.table(spark, items, ITEMS), bytes_per_automaton=30)
+    assert sorted(row.item_ids for row in found.collect()) == [[str(n)] for n in range(6)]
+    assert reads.value == len(items)
+
+
 def test_covering_most_of_a_short_item_can_be_a_hit(spark):
     docs = corpus.documents(spark, [(1, "x b c d e x"), (2, "x b c d x")])
     found = with_contamination(docs, corpus.table(spark, [(1, "a b c d e")], ITEMS), 13, 0.8)

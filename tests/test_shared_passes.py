@@ -1,14 +1,17 @@
 """Boosting with shared passes, against separate fits and a plain recursive learner."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roundcast.learning import shared_passes
 from roundcast.learning.boosting import with_feature_vector, with_probability
-from roundcast.learning.grove import LEAF, Grove
+from roundcast.learning.grove import LEAF, Grove, Rows, Splits
+from roundcast.learning.histograms import add_rows
 from roundcast.learning.parameters import TreeParameters
 from roundcast.learning.shared_passes import BinnedRows, Fit
 from roundcast.learning.tree_tables import to_mllib_model
@@ -97,3 +100,47 @@ def test_trees_keep_to_their_leaves_features_and_learning_rate(binned):
     assert grove.usable[grove.tree[is_split], grove.feature[is_split]].all()
     assert (grove.usable.sum(axis=1) == 2).all() and 1 / 40 < grove.step < 0.2
     assert binned.fit(Fit(replace(parameters, learning_rate=0.01)))[0].step == 0.01
+
+
+def test_a_level_sends_the_rows_down_each_tree_once(monkeypatch):
+    monkeypatch.setattr("roundcast.learning.grove.NODES_PER_PART", 3)
+    parameters = TreeParameters(2, num_leaves=999, min_data_in_leaf=2, n_rounds=1)
+    grove = Grove.plant(parameters, 0, [np.arange(11)] * 4)
+    rows = Rows(VALUES.T.astype(np.uint8), LABELS, np.zeros(900), FOLDS != 1, [(900, 0)])
+    for _ in range(7):
+        summed = zip(grove.parts(), grove.histograms(rows), strict=True)
+        grove = grove.grown(Splits.joined([part.best_splits(own) for part, own in summed]))
+    with mock.patch.object(Grove, "_top", autospec=True, side_effect=Grove._top) as top:
+        assert len(list(grove.histograms(rows))) == grove.n_parts > 2
+    assert top.call_count == 2
+    leaves = grove.feature == LEAF
+    wanted = np.repeat(2 * grove.values()[leaves], grove.sums[0, leaves].astype(int))
+    assert np.sort(grove.log_odds(rows.bins)[rows.trains]) == pytest.approx(np.sort(wanted)[::2])
+
+
+@pytest.mark.parametrize("chosen", [None, np.arange(0, 60_000, 2)])
+def test_features_summed_jointly_get_their_own_sums(chosen):
+    generator, sizes = np.random.default_rng(1), (2, 300, 7, 3, 40)
+    columns = [
+        (generator.integers(0, size, 60_000, np.uint16), np.zeros((4, size), complex))
+        for size in sizes
+    ]
+    picked = np.arange(60_000) if chosen is None else chosen
+    weights, nodes = generator.normal(size=60_000) + 1j, generator.integers(0, 5, len(picked))
+    add_rows(columns, weights, chosen, nodes)
+    for bins, table in columns:
+        wanted = np.zeros((5, table.shape[1]), complex)
+        np.add.at(wanted, (nodes, bins[picked]), weights[picked])
+        assert table == pytest.approx(wanted[:4])
+
+
+def test_neither_the_tasks_nor_the_place_of_merging_change_a_model(rows, monkeypatch):
+    spread = checkpoint(rows.repartition(7))
+    fit = Fit(TreeParameters(4, max_depth=2, bagging_fraction=0.7, n_rounds=2), 1)
+    on_few_tasks = BinnedRows(spread).fit(fit)
+    monkeypatch.setattr(shared_passes, "_MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(shared_passes, "_MIN_TREE_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(shared_passes, "_MAX_UNSHUFFLED_CELLS", 0)
+    for wanted, found in zip(on_few_tasks, BinnedRows(spread).fit(fit), strict=True):
+        assert (found.feature == wanted.feature).all() and (found.cut == wanted.cut).all()
+        assert found.values() == pytest.approx(wanted.values())

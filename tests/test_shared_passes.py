@@ -6,9 +6,10 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from roundcast.learning import shared_passes
+from roundcast.learning import shared_passes, subtrees
 from roundcast.learning.boosting import with_feature_vector, with_probability
 from roundcast.learning.grove import LEAF, Grove, Rows, Splits
 from roundcast.learning.histograms import add_rows
@@ -144,3 +145,20 @@ def test_neither_the_tasks_nor_the_place_of_merging_change_a_model(rows, monkeyp
     for wanted, found in zip(on_few_tasks, BinnedRows(spread).fit(fit), strict=True):
         assert (found.feature == wanted.feature).all() and (found.cut == wanted.cut).all()
         assert found.values() == pytest.approx(wanted.values())
+
+
+@pytest.mark.parametrize(("num_leaves", "bagging_fraction"), [(25, 1.0), (999, 0.8)])
+def test_a_deep_tree_needs_fewer_jobs_than_levels(spark, monkeypatch, num_leaves, bagging_fraction):
+    generator = np.random.default_rng(2)
+    values = generator.random((20_000, 3))
+    labels = (np.sin(9 * values).sum(axis=1) > generator.normal(size=20_000)).astype(int)
+    table = pd.DataFrame({"features": values.tolist(), "label": labels, "fold": 0})
+    binned = BinnedRows(checkpoint(spark.createDataFrame(table).coalesce(2)))
+    fit = Fit(TreeParameters(1, 0.1, num_leaves, 8, 100, bagging_fraction=bagging_fraction))
+    with mock.patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as collect:
+        (found,) = binned.fit(fit)
+    monkeypatch.setattr(subtrees, "MAX_ROWS_PER_NODE", 0)
+    (wanted,) = binned.fit(fit)
+    assert collect.call_count <= 4 < wanted.depths[0]
+    assert (found.feature == wanted.feature).all() and (found.cut == wanted.cut).all()
+    assert found.values() == pytest.approx(wanted.values())

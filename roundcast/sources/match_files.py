@@ -4,6 +4,8 @@ Each file is JSON Lines. A line holds the columns of one event, player state, ro
 header and, under ``event``, the name of the table it belongs to::
 
     {"event": "round_start", "match_id": 7, "tick": 960, "round": 1}
+
+Or each file is Parquet with the same rows, which takes a small fraction of the space.
 """
 
 from collections.abc import Mapping
@@ -18,20 +20,25 @@ from roundcast.sources.schemas import TABLES, ddl, nan_to_null
 from roundcast.sources.tables import TELEMETRY_TABLES, Telemetry
 
 EVENT_TABLES = ("round_start", "round_end", "bomb_planted", "player_death")
+FILE_FORMATS = ("json", "parquet")
 _LINE_SCHEMA = {
     "event": "string",
     **{column: kind for table in TELEMETRY_TABLES for column, kind in TABLES[table].items()},
 }
 
 
-def read_match_files(spark: SparkSession, folder: str, suffix: str = RECORDING_SUFFIX) -> DataFrame:
+def read_match_files(
+    spark: SparkSession, folder: str, suffix: str = RECORDING_SUFFIX, file_format: str = "json"
+) -> DataFrame:
     """Every line of the files whose name ends in ``suffix``, with the ``file_name`` it is from.
 
     The suffix is case-sensitive. A folder without such files gives no rows.
     """
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
     files.require_path(spark, folder, "match folder")
     reader = spark.read.schema(ddl(_LINE_SCHEMA))
-    lines = reader.options(pathGlobFilter=f"*{suffix}", mode="FAILFAST").json(folder)
+    lines = reader.options(pathGlobFilter=f"*{suffix}", mode="FAILFAST").load(folder, file_format)
     # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return lines.withColumn("file_name", F.url_decode(encoded_name))

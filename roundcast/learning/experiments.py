@@ -58,7 +58,8 @@ def per_map_predictions(
             return own_rows.withColumn("probability", F.lit(EVEN_CHANCE))
         return WinModel.fit(training, parameters, codes).score(own_rows)
 
-    parts = fit_side_by_side(kills.sparkSession, n_rows, fit_and_score, [*common_maps, None])
+    model_maps = [*common_maps, None]
+    parts = fit_side_by_side(kills.sparkSession, n_rows, fit_and_score, model_maps, disjoint=True)
     return stack(parts).select("row_id", "model_map", "split", LABEL, "probability")
 
 

@@ -1,5 +1,6 @@
 """Large tables get MLlib's trees without MLlib's passes over the rows."""
 
+from threading import Barrier
 from unittest import mock
 
 import pytest
@@ -45,3 +46,9 @@ def test_a_large_table_with_a_missing_label_is_refused(rows):
     unlabelled = rows.selectExpr("* EXCEPT (won)", "if(row_id = 5, NULL, won) AS won")
     with pytest.raises(ValueError, match="1 rows have a label"):
         train_on_columns(unlabelled, COLUMNS, PARAMETERS)
+
+
+def test_fits_that_divide_a_large_table_among_them_run_at_once(spark):
+    meeting = Barrier(9, timeout=30)
+    places = boosting.fit_side_by_side(spark, 10**9, lambda _: meeting.wait(), range(9), True)
+    assert sorted(places) == list(range(9))

@@ -15,6 +15,8 @@ from roundcast.llm.repeats import with_repeats_removed
 from roundcast.llm.simhash import drop_near_duplicates
 from roundcast.sources.scratch import stage
 
+MIN_PASSAGE_WORDS = 50
+
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text beside a struct of the row, where no operator's output can replace a column."""
@@ -41,8 +43,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs more than once."""
-    cut = with_repeats_removed(_set_aside(docs), whole_characters=True)
+    """Cut out every passage that occurs more than once and is long in bytes or in words."""
+    cut = with_repeats_removed(_set_aside(docs), whole_characters=True, min_words=MIN_PASSAGE_WORDS)
     return _restore(cut, F.col("kept_bytes").cast("string"), F.size("repeats") > 0)
 
 

@@ -276,11 +276,16 @@ def _to_whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _is_long(passage: bytes, min_bytes: int, min_words: int) -> bool:
+    return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+
 def with_repeats_removed(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     whole_characters: bool = False,
     bucket_size: int = SUFFIXES_PER_BUCKET,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``, the maximal repeated byte spans, and ``kept_bytes``, the text without them.
 
@@ -288,11 +293,18 @@ def with_repeats_removed(
     the same document or another. All occurrences go. With ``whole_characters``, a character that
     is repeated in part goes too, so that what is kept is valid UTF-8.
 
+    With ``min_words``, a repeated passage of that many words goes too, however short they are.
+    Repeats are then sought down to the least length of such a passage, and a run of repeated bytes
+    goes if it has ``min_bytes`` bytes or ``min_words`` words.
+
     Every input row gives one row. Null, empty and short texts lose nothing. Ids may be null or
     repeated; a row that is there twice is a copy like any other.
     """
     if min_bytes < 1:
         raise ValueError(f"a repeat must be at least one byte long, not {min_bytes}")
+    if min_words is not None and min_words < 1:
+        raise ValueError(f"a repeat must be at least one word long, not {min_words}")
+    window = min_bytes if min_words is None else min(min_bytes, 2 * min_words - 1)
     ship_package(docs.sparkSession)
     remainder_type = pa.struct(arrow_schema(_REMAINDER))
 
@@ -301,6 +313,8 @@ def with_repeats_removed(
         rows = []
         for scalar, span_list in zip(texts, span_lists, strict=True):
             text, spans = scalar.as_py(), merge_spans(span_list.as_py() or [])
+            if window < min_bytes:
+                spans = [own for own in spans if _is_long(text[slice(*own)], min_bytes, min_words)]
             if whole_characters:
                 spans = merge_spans(_to_whole_characters(text, *span) for span in spans)
             rows.append((spans, cut_spans(text, spans) if spans else None))
@@ -308,7 +322,7 @@ def with_repeats_removed(
 
     key, spans = spare_name(), spare_name()
     found = (
-        _repeated_spans(docs, min_bytes, bucket_size)
+        _repeated_spans(docs, window, bucket_size)
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set(F.array("start", "end")).alias(spans))
     )

@@ -52,6 +52,13 @@ def test_editing_stages_keep_odd_rows_and_other_columns(spark, folder, name, pas
     assert_same_rows(found, wanted.collect())
 
 
+def test_passages_of_many_short_words_are_cut_and_shorter_ones_stay(spark, folder):
+    many, few = (" ".join(f"{mark}{i}" for i in range(n)) for mark, n in (("a", 51), ("b", 49)))
+    texts = [f"({many})", f"[{many}]", f"({few})", f"[{few}]"]
+    found = STAGES["suffix_array_dedup"](spark, corpus.documents(spark, enumerate(texts)), folder)
+    assert [row.text for row in found.orderBy("doc_id").collect()] == ["()", "[]", *texts[2:]]
+
+
 def test_no_documents(spark, folder):
     corpus.documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

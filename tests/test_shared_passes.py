@@ -162,3 +162,10 @@ def test_a_deep_tree_needs_fewer_jobs_than_levels(spark, monkeypatch, num_leaves
     assert collect.call_count <= 4 < wanted.depths[0]
     assert (found.feature == wanted.feature).all() and (found.cut == wanted.cut).all()
     assert found.values() == pytest.approx(wanted.values())
+
+
+def test_no_pass_has_to_decompress_the_rows(binned):
+    with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        binned.fit(Fit(TreeParameters(2, max_depth=1)))
+    levels = [call.args[1] for call in persist.call_args_list]
+    assert levels and all(level.deserialized and level.useDisk for level in levels)

@@ -1,5 +1,7 @@
 """The larger of two siblings gets its histogram by subtraction, and the trees stay the same."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,3 +53,19 @@ def test_subtraction_changes_no_tree_wherever_the_sums_meet(binned, monkeypatch,
     assert found.subtracts and (found.sums[0] == wanted.sums[0]).all()
     assert (found.feature == wanted.feature).all() and (found.cut == wanted.cut).all()
     assert found.values() == pytest.approx(wanted.values(), abs=1e-12)
+
+
+def test_subtracted_counts_and_curvatures_are_exact():
+    children, _, found = second_level()
+    (wanted,) = replace(children, donors=np.full(2, -1)).histograms(ROWS)
+    assert (found.cells == wanted.cells).all() and (found.sums[::2] == wanted.sums[::2]).all()
+    assert found.sums[1] == pytest.approx(wanted.sums[1], abs=1e-9)
+
+
+def test_weights_made_in_pieces_hold_for_certain_rows_too(monkeypatch):
+    monkeypatch.setattr(groves, "_ROWS_IN_CACHE", 7001)
+    rows = ROWS._replace(log_odds=np.append(ROWS.log_odds[:-2], [-1000, 1000]))
+    with np.errstate(over="raise", invalid="raise"):
+        (found,) = ROOT.histograms(rows)
+    (wanted,) = replace(ROOT, subtracts=False).histograms(rows)
+    assert found.sums == pytest.approx(wanted.sums)

@@ -69,3 +69,8 @@ def test_weights_made_in_pieces_hold_for_certain_rows_too(monkeypatch):
         (found,) = ROOT.histograms(rows)
     (wanted,) = replace(ROOT, subtracts=False).histograms(rows)
     assert found.sums == pytest.approx(wanted.sums)
+
+
+def test_first_order_trees_sum_no_curvatures():
+    (found,), (wanted,) = replace(ROOT, first_order=True).histograms(ROWS), ROOT.histograms(ROWS)
+    assert (found.sums[:2] == wanted.sums[:2]).all() and not found.sums[2].any()

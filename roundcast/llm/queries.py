@@ -58,15 +58,22 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    """How much of every document is repeated elsewhere, and a digest of the rest.
+
+    The last two columns count repeated passages of fifty words or more, including those that have
+    too few bytes to be removed.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     n_bytes = F.length(text_bytes()).cast("bigint")
-    return repeats.with_repeats_removed(docs).select(
+    n_words = F.aggregate("word_repeats", F.lit(0), lambda total, run: total + run.end - run.start)
+    return repeats.with_repeats_removed(docs, report_words=repeats.MIN_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.cast("bigint").alias("n_repeated_words"),
+        F.size("word_repeats").cast("bigint").alias("n_word_spans"),
     )
 
 

@@ -11,25 +11,31 @@ Sorting all suffixes would move hundreds of times the corpus. Far fewer give the
    whole length of a repeat.
 
 Hashes only choose what to sort. Every removed byte has been compared with its twin.
+
+Windows of a number of words are found by the same steps, with anchors at the starts of words.
 """
 
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundcast.llm.arrays import factorize
 from roundcast.llm.documents import (
+    Span,
     arrow_schema,
     cut_spans,
     merge_spans,
     row_key,
     spare_name,
     text_bytes,
+    text_slices,
     with_fields,
 )
 from roundcast.llm.suffix_sort import (
@@ -43,21 +49,26 @@ from roundcast.sources.scratch import stage
 from roundcast.sources.shipping import ship_package
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 
 _MAX_ANCHOR_BYTES = 32
+_MAX_WORD_BYTES = 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE_BITS = 18
 _STRETCHES_PER_BATCH = 10_000
+_WORD_SLICE_BYTES = 64 * 1024
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 
 _KEY = "key struct<doc_id: bigint, content: bigint>"
 _ANCHORS = f"{_KEY}, start int, anchor int, end int, meeting bigint, is_shared boolean"
 _STRETCHES = f"{_KEY}, start int, before binary, suffix binary, repeated_to int"
 _COMPARED = (
     f"{_KEY}, serial bigint, start int, repeated_to int, n_before int, mirrored binary, "
-    "anchor_bytes binary, depths array<int>, edge_depths array<int>"
+    "anchor_bytes binary, least_depth int, depths array<int>, edge_depths array<int>"
 )
 _SPANS = f"{_KEY}, start int, end int"
-_REMAINDER = "repeats array<struct<start: int, end: int>>, kept_bytes binary"
+_RUNS = "array<struct<start: int, end: int>>"
+_REMAINDER = f"repeats {_RUNS}, kept_bytes binary"
 
 
 def _anchor_width(min_bytes: int) -> int:
@@ -91,20 +102,105 @@ def _stretches_of(text: bytes, min_bytes: int) -> Iterator[np.ndarray]:
         yield np.vstack([places, hashes[anchors].view(np.int64)])
 
 
-def _shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+class _ByteWindows:
+    """Strings of ``size`` bytes, compared as they stand."""
+
+    def __init__(self, size: int) -> None:
+        self.size = self.min_bytes = size
+        self.anchor_bytes = _anchor_width(size)
+
+    def comparable(self, text: bytes) -> bytes:
+        return text
+
+    def stretches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers, and the stretches that lie in those rows."""
+        for row, text in enumerate(texts):
+            for part in _stretches_of(text.as_py(), self.size):
+                yield np.full(part.shape[1], row), part
+
+    def first_end(self, stretch: bytes) -> int:
+        return self.size
+
+
+def _word_digest(word: bytes) -> bytes:
+    """Stands in for a long word. The tab keeps it apart from every real one."""
+    return b"\t" + b64encode(blake2b(word, digest_size=12).digest())
+
+
+def _spaces(text: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+
+
+def _word_codes(text: bytes, spaces: np.ndarray) -> bytes:
+    """One hash byte for each word between two spaces. Letters count in pairs, so order matters."""
+    letters = np.frombuffer(text, np.uint8)
+    pairs = (letters[:-1] * 167 ^ letters[1:]) * (letters[1:] * 2 + 1)
+    return np.diff(np.cumsum(pairs, dtype=np.uint8)[spaces[1:] - 1], prepend=np.uint8(0)).tobytes()
+
+
+class _WordWindows:
+    """Runs of ``size`` whole words, whatever white space lies between them."""
+
+    def __init__(self, size: int) -> None:
+        self.size = size
+        self.min_bytes = 2 * size + 1
+        self.anchor_bytes = 2 * _anchor_width(size) + 1
+
+    def comparable(self, text: bytes) -> bytes:
+        """Each word between single spaces. Digests of long ones bound the width of a sorted row."""
+        text = b" %b " % text.translate(_TO_SPACES)
+        letters = np.frombuffer(text, np.uint8)
+        in_word = letters != ord(" ")
+        text = b" " + letters[1:][in_word[1:] | in_word[:-1]].tobytes()
+        spaces, parts, done = _spaces(text), [], 0
+        for word in np.flatnonzero(spaces[1:] - spaces[:-1] > _MAX_WORD_BYTES + 1):
+            start, end = spaces[word] + 1, spaces[word + 1]
+            parts += text[done:start], _word_digest(text[start:end])
+            done = end
+        return b"".join([*parts, text[done:]])
+
+    def stretches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers, and stretches of those rows' comparable texts, from space to space.
+
+        Several texts are hashed as one, and each stretch is cut back to the text of its anchor.
+        """
+        first_row = 0
+        for group in text_slices(texts, _WORD_SLICE_BYTES):
+            parts = [b" ", *(self.comparable(text)[1:] for text in group)]
+            joined, offsets = b"".join(parts), np.cumsum(list(map(len, parts))) - 1
+            spaces = _spaces(joined)
+            edges, codes = np.searchsorted(spaces, offsets), _word_codes(joined, spaces)
+            for starts, anchors, ends, hashes in _stretches_of(codes, self.size):
+                rows = np.searchsorted(edges, anchors, "right") - 1
+                starts, ends = np.maximum(starts, edges[rows]), np.minimum(ends, edges[rows + 1])
+                places = np.array([spaces[starts], spaces[anchors], spaces[ends] + 1])
+                fits = ends - starts >= self.size
+                yield first_row + rows[fits], np.vstack([places - offsets[rows], hashes])[:, fits]
+            first_row += len(group)
+
+    def first_end(self, stretch: bytes) -> int:
+        """Where the first window of a stretch ends."""
+        return len(stretch) - len(stretch.split(b" ", self.size + 1)[-1])
+
+    def runs(self, text: bytes, spans: list[Span]) -> list[Span]:
+        """The maximal runs of whole words in spans of the comparable text, as word positions."""
+        places = np.searchsorted(_spaces(self.comparable(text)), spans).tolist()
+        return merge_spans((start, end - 1) for start, end in places if end - start > self.size)
+
+
+_Windows = _ByteWindows | _WordWindows
+
+
+def _shared_anchors(texts: DataFrame, windows: _Windows) -> DataFrame:
     """Per document, the ``places`` of the stretches whose anchor bytes are not unique."""
     schema = arrow_schema(_ANCHORS)
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                (row, part)
-                for row, text in enumerate(batch["text"])
-                for part in _stretches_of(text.as_py(), min_bytes)
-            ]
+            found = [(rows, part) for rows, part in windows.stretches(batch["text"]) if len(rows)]
             if not found:
                 continue
-            rows = np.concatenate([np.full(part.shape[1], row) for row, part in found])
+            rows = np.concatenate([rows for rows, _ in found])
             *places, hashes = np.hstack([part for _, part in found])
             # Equal anchors in a batch know of each other. Only one of them goes to meet those
             # of other batches, and the rest are scattered, so no passage makes a hot key.
@@ -123,7 +219,7 @@ def _shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _candidate_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _candidate_suffixes(texts: DataFrame, windows: _Windows) -> DataFrame:
     """Each stretch that may hold a repeat, as the bytes ``before`` its anchor and the ``suffix``.
 
     Periodic text gives the same stretch many times in a row. The first stands for all of them,
@@ -139,6 +235,7 @@ def _candidate_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
         for batch in batches:
             for document in zip(batch["key"], batch["text"], batch["places"], strict=True):
                 key, text, places = (value.as_py() for value in document)
+                text = windows.comparable(text)
                 previous, reach = None, 0
                 for start, anchor, end in places:
                     stretch = text[start:anchor], text[anchor:end]
@@ -152,7 +249,7 @@ def _candidate_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
                     previous, reach = stretch, end
         yield as_batch(rows)
 
-    marked = texts.join(_shared_anchors(texts, min_bytes).hint("shuffle_hash"), "key")
+    marked = texts.join(_shared_anchors(texts, windows).hint("shuffle_hash"), "key")
     stretches = marked.mapInArrow(cut_stretches, _STRETCHES)
     return stage(stretches.withColumn("serial", F.monotonically_increasing_id()), "suffixes")
 
@@ -173,50 +270,53 @@ def _set_bits(bits: int, least: int) -> list[int]:
     return places
 
 
-def _compare_forwards(bucket: pa.Table, min_bytes: int) -> pa.Table:
+def _compare_forwards(bucket: pa.Table, windows: _Windows) -> pa.Table:
     """Sort a bucket of stretches, mark the equal ones and find where other repeats can end.
 
     ``depths`` are the lengths that a suffix shares with others in the bucket, and ``edge_depths``
     those it shares with the bucket's two splitters. One of several equal stretches is enough to
-    compare with others, so only that one is ``mirrored``.
+    compare with others, so only that one is ``mirrored``. No window ends before ``least_depth``.
     """
     tails, heads = bucket["suffix"].to_pylist(), bucket["before"].to_pylist()
-    suffixes, befores = Strings.of(tails), Strings.of(heads)
-    serials = bucket["serial"].to_numpy().astype(np.uint64)
-    digits = np.column_stack([suffixes.digits(), befores.digits(), serials])
-    order = multikey_quicksort(digits)
-    digits = digits[order, :-1]
-    is_copy = np.append(False, (digits[1:] == digits[:-1]).all(axis=1))
-    is_repeated = is_copy | np.append(is_copy[1:], False)
-
-    distinct = order[~is_copy]
-    common = suffixes.common_prefixes(distinct)
-    to_first = np.minimum.accumulate(np.append(suffixes.lengths[distinct[0]], common))
-    to_last = np.minimum.accumulate(np.append(suffixes.lengths[distinct[-1]], common[::-1]))[::-1]
+    firsts: dict[tuple[bytes, bytes], int] = {}
+    first_equal = np.empty(len(bucket), np.int64)
+    for row in np.argsort(bucket["serial"].to_numpy()).tolist():
+        first_equal[row] = firsts.setdefault((heads[row], tails[row]), row)
+    is_repeated = np.bincount(first_equal)[first_equal] > 1
+
+    suffixes = Strings.of([tail for _, tail in firsts])
+    order = multikey_quicksort(suffixes.digits())
+    distinct = np.fromiter(firsts.values(), np.int64)[order]
+    common = suffixes.common_prefixes(order)
+    to_first = np.minimum.accumulate(np.append(suffixes.lengths[order[0]], common))
+    to_last = np.minimum.accumulate(np.append(suffixes.lengths[order[-1]], common[::-1]))[::-1]
     earlier, later = _shared_with_earlier(common), _shared_with_earlier(common[::-1])[::-1]
-    mirrored, depths, edge_depths = ([None] * len(bucket) for _ in range(3))
+    mirrored, least_depths, depths, edge_depths = ([None] * len(bucket) for _ in range(4))
     for place, row in enumerate(distinct.tolist()):
-        least = min_bytes - len(heads[row])
+        stretch = heads[row] + tails[row]
+        least = least_depths[row] = windows.first_end(stretch) - len(heads[row])
         depths[row] = _set_bits(earlier[place] | later[place], least)
         edge_depths[row] = [int(to_first[place]), int(to_last[place])]
         if depths[row] or max(edge_depths[row]) >= least:
-            mirrored[row] = (heads[row] + tails[row])[::-1]
+            mirrored[row] = stretch[::-1]
 
-    ends = bucket["start"].to_numpy() + befores.lengths + suffixes.lengths
-    repeated_to = pa.array(ends, pa.int32(), mask=~is_repeated[np.argsort(order)])
+    n_before, n_after = (pc.binary_length(bucket[name]).to_numpy() for name in ("before", "suffix"))
+    ends = bucket["start"].to_numpy() + n_before + n_after
+    repeated_to = pa.array(ends, pa.int32(), mask=~is_repeated)
     columns = {
         **{name: bucket[name] for name in ("key", "serial", "start")},
         "repeated_to": pc.coalesce(bucket["repeated_to"], repeated_to),
-        "n_before": befores.lengths,
+        "n_before": n_before,
         "mirrored": pa.array(mirrored, pa.binary()),
-        "anchor_bytes": pc.binary_slice(bucket["suffix"], 0, _anchor_width(min_bytes)),
+        "anchor_bytes": pc.binary_slice(bucket["suffix"], 0, windows.anchor_bytes),
+        "least_depth": pa.array(least_depths, pa.int32()),
         "depths": pa.array(depths, pa.list_(pa.int32())),
         "edge_depths": pa.array(edge_depths, pa.list_(pa.int32())),
     }
     return pa.table(columns).filter(pc.invert(bucket["is_lent"]))
 
 
-def _mirrored_suffixes(compared: DataFrame, min_bytes: int) -> DataFrame:
+def _mirrored_suffixes(compared: DataFrame, windows: _Windows) -> DataFrame:
     """The text read backwards from each place where a repeat can ``end``.
 
     What two suffixes in different buckets share, some suffix with their anchor bytes shares with a
@@ -224,7 +324,7 @@ def _mirrored_suffixes(compared: DataFrame, min_bytes: int) -> DataFrame:
     """
     crossing = (
         compared.select("anchor_bytes", F.explode("edge_depths").alias("depth"))
-        .where(F.col("depth") >= _anchor_width(min_bytes))
+        .where(F.col("depth") >= windows.anchor_bytes)
         .groupBy("anchor_bytes")
         .agg(F.collect_set("depth").alias("crossing"))
     )
@@ -234,7 +334,7 @@ def _mirrored_suffixes(compared: DataFrame, min_bytes: int) -> DataFrame:
     return (
         join_measured(compared.where(F.col("mirrored").isNotNull()), crossing, ["anchor_bytes"])
         .withColumn("depth", F.explode(depths))
-        .where(length >= min_bytes)
+        .where(F.col("depth") >= F.col("least_depth"))
         .select(
             "key",
             "serial",
@@ -255,18 +355,30 @@ def _compare_backwards(bucket: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table({"key": bucket["key"].take(rows), "start": ends - longest, "end": ends})
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, windows: _Windows, bucket_size: int) -> DataFrame:
     """Overlapping byte spans, by row key, that together cover exactly the repeated windows."""
     texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
-    forwards = partial(_compare_forwards, min_bytes=min_bytes)
-    backwards = partial(_compare_backwards, min_bytes=min_bytes)
-    candidates = _candidate_suffixes(texts, min_bytes)
+    forwards = partial(_compare_forwards, windows=windows)
+    backwards = partial(_compare_backwards, min_bytes=windows.min_bytes)
+    candidates = _candidate_suffixes(texts, windows)
     compared = stage(map_suffix_buckets(candidates, forwards, _COMPARED, bucket_size), "compared")
     whole = compared.select("key", "start", F.col("repeated_to").alias("end")).dropna(subset="end")
-    mirrored = _mirrored_suffixes(compared, min_bytes)
+    mirrored = _mirrored_suffixes(compared, windows)
     return whole.unionByName(map_suffix_buckets(mirrored, backwards, _SPANS, bucket_size))
 
 
+def _word_runs(spans: str, windows: _WordWindows) -> Column:
+    """The runs of words in ``text`` that a column of repeated spans stands for."""
+    runs_type = arrow_schema(f"runs {_RUNS}").field("runs").type
+
+    @F.arrow_udf(_RUNS)
+    def runs(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), own.as_py()) for text, own in zip(texts, span_lists, strict=True))
+        return pa.array([windows.runs(text, own) if own else [] for text, own in rows], runs_type)
+
+    return runs.asNondeterministic()(F.when(F.col(spans).isNotNull(), text_bytes()), spans)
+
+
 def _to_whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     """Widen a span so that neither end lies inside a UTF-8 character."""
     while start > 0 and text[start] & 0xC0 == 0x80:
@@ -286,6 +398,7 @@ def with_repeats_removed(
     whole_characters: bool = False,
     bucket_size: int = SUFFIXES_PER_BUCKET,
     min_words: int | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``, the maximal repeated byte spans, and ``kept_bytes``, the text without them.
 
@@ -297,13 +410,19 @@ def with_repeats_removed(
     Repeats are then sought down to the least length of such a passage, and a run of repeated bytes
     goes if it has ``min_bytes`` bytes or ``min_words`` words.
 
+    With ``report_words``, ``word_repeats`` is added: the maximal runs of words that are covered by
+    a sequence of that many words which also starts anywhere else. Words lie between ASCII white
+    space and are numbered from 0; those of over 16 bytes are compared by a 96-bit digest. This
+    takes a second search and does not change what is cut.
+
     Every input row gives one row. Null, empty and short texts lose nothing. Ids may be null or
     repeated; a row that is there twice is a copy like any other.
     """
     if min_bytes < 1:
         raise ValueError(f"a repeat must be at least one byte long, not {min_bytes}")
-    if min_words is not None and min_words < 1:
-        raise ValueError(f"a repeat must be at least one word long, not {min_words}")
+    for n_words in (min_words, report_words):
+        if n_words is not None and n_words < 1:
+            raise ValueError(f"a repeat must be at least one word long, not {n_words}")
     window = min_bytes if min_words is None else min(min_bytes, 2 * min_words - 1)
     ship_package(docs.sparkSession)
     remainder_type = pa.struct(arrow_schema(_REMAINDER))
@@ -320,13 +439,21 @@ def with_repeats_removed(
             rows.append((spans, cut_spans(text, spans) if spans else None))
         return pa.array(rows, remainder_type)
 
-    key, spans = spare_name(), spare_name()
-    found = (
-        _repeated_spans(docs, window, bucket_size)
-        .groupBy(F.col("key").alias(key))
-        .agg(F.collect_set(F.array("start", "end")).alias(spans))
-    )
-    marked = docs.withColumn(key, row_key()).join(found.hint("shuffle_hash"), key, "left")
+    key, spans, word_spans = spare_name(), spare_name(), spare_name()
+
+    def found(windows: _Windows, name: str) -> DataFrame:
+        return (
+            _repeated_spans(docs, windows, bucket_size)
+            .groupBy(F.col("key").alias(key))
+            .agg(F.collect_set(F.array("start", "end")).alias(name))
+            .hint("shuffle_hash")
+        )
+
+    marked = docs.withColumn(key, row_key()).join(found(_ByteWindows(window), spans), key, "left")
+    if report_words is not None:
+        words = _WordWindows(report_words)
+        marked = marked.join(found(words, word_spans), key, "left")
+        marked = marked.withColumn("word_repeats", _word_runs(word_spans, words)).drop(word_spans)
     # Only the texts that lose something make the trip to Python.
     to_cut = F.when(F.col(spans).isNotNull(), text_bytes())
     cut = with_fields(marked, remainder.asNondeterministic()(to_cut, spans)).drop(key, spans)

@@ -26,6 +26,31 @@ def without_repeats(texts, size):
         yield np.frombuffer(text, np.uint8)[~removed].tobytes(), n_runs
 
 
+def repeated_word_runs(texts, size):
+    """Each text's maximal runs of words in windows that occur twice."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[i : i + size] for i in range(len(words) - size + 1)] for words in split]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(split, windows, strict=True):
+        repeated = np.zeros(len(words), int)
+        for start in (start for start, window in enumerate(own) if counts[window] > 1):
+            repeated[start : start + size] = 1
+        edges = np.flatnonzero(np.diff(repeated, prepend=0, append=0)).tolist()
+        yield tuple(zip(edges[::2], edges[1::2], strict=True))
+
+
+def assert_words_like_brute_force(spark, rows, size, **options):
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    found = with_repeats_removed(docs, report_words=size, **options).collect()
+    ids, texts = zip(*rows, strict=True)
+    kept = [own for own, _ in without_repeats(texts, 400)]
+    results = Counter(
+        (row.doc_id, bytes(row.kept_bytes), tuple(map(tuple, row.word_repeats))) for row in found
+    )
+    assert results == Counter(zip(ids, kept, repeated_word_runs(texts, size), strict=True))
+    corpus.assert_clashing_columns_kept(found)
+
+
 def assert_like_brute_force(spark, rows, size, **options):
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     found = with_repeats_removed(docs, size, **options).collect()
@@ -82,11 +107,54 @@ def test_no_documents(spark):
     assert with_repeats_removed(corpus.documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("size", [1, 9, 50])
+def test_shared_words_across_many_bucket_boundaries(spark, size):
+    rng = random.Random(size)
+    source = rng.choices(["a", "aa", "ab", "ba", "é" * 9, "é" * 9 + "a"], k=120)
+
+    def fragment():
+        start = rng.randrange(len(source))
+        words = [*source[start : start + rng.randint(size // 2, size + 8)], str(rng.randrange(99))]
+        return "".join(word + rng.choice([" ", " ", "\n", "\t "]) for word in words)
+
+    texts = ["".join(fragment() for _ in range(rng.randint(1, 4))) for _ in range(60)]
+    assert_words_like_brute_force(spark, list(enumerate([*texts, "z"])), size, bucket_size=40)
+
+
+def test_words_of_odd_rows_exact_counts_and_very_long_words(spark):
+    enough, too_few, glued = corpus.prose(1, 50), corpus.prose(2, 49), corpus.prose(3, 50)
+    before, after = corpus.prose(5, 30), corpus.prose(6, 30)
+    texts = [
+        corpus.prose(4, 200),
+        *(f"{n} {passage} {n}" for n in range(2) for passage in (enough, too_few)),
+        *(glued, f"x{glued}", f"{glued}x"),
+        *(f"{n} {before} {'z' * 20_000}{n // 2} {after}" for n in range(3)),
+        "q " * 50,
+        "w " * 51,
+        f"< {'a b ' * 3000}>",
+    ]
+    assert_words_like_brute_force(spark, corpus.with_odd_rows(texts), 50)
+
+
+def test_query_counts_repeated_words_that_are_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(55))
+    texts = [f"{corpus.prose(n, 80)} <{n} {passage} {n}> {corpus.prose(-n, 9)}" for n in (1, 2)]
+    docs = corpus.documents(spark, enumerate([*texts, corpus.prose(3, 200), None]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    counts = found.select("doc_id", "n_removed", "n_repeated_words", "n_word_spans")
+    assert sorted(counts.collect()) == [(0, 0, 55, 1), (1, 0, 55, 1), (2, 0, 0, 0), (3, 0, 0, 0)]
+
+
 def test_query_on_the_sample(spark, tiny_folder):
     docs = queries.read_table(spark, tiny_folder, "documents").collect()
     wanted = without_repeats([doc.text for doc in docs], 400)
     sizes = [len(doc.text.encode()) for doc in docs]
+    word_counts = [
+        (sum(end - start for start, end in runs), len(runs))
+        for runs in repeated_word_runs([doc.text for doc in docs], 50)
+    ]
     assert sorted(queries.repeated_passages(spark, tiny_folder).collect()) == sorted(
-        (doc.doc_id, size, size - len(kept), n_runs, hashlib.sha256(kept).hexdigest())
-        for doc, size, (kept, n_runs) in zip(docs, sizes, wanted, strict=True)
+        (doc.doc_id, size, size - len(kept), n_runs, hashlib.sha256(kept).hexdigest(), *counts)
+        for doc, size, (kept, n_runs), counts in zip(docs, sizes, wanted, word_counts, strict=True)
     )

player_movement: sort states once, in small tasks after the shuffle

Symptom: player_movement spilled to disk once its file splits were full, because each scan task held all of its rows.
Evidence: the collect_set that packed each block's states fell back to sorting the whole split, and its output was read and sorted twice more. On 11.6 million states, too few to spill, a scan task held 168 MB of execution memory by the event log.
Fix: the scan passes states straight to the shuffle, which deals blocks to at least three tasks per split. One window pairs them there, and only the first and last state of each block are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1576 s, shuffle 4.11 -> 3.60 GB, spill 1.82 -> 0.00 GB, read 2.41 -> 2.64 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6541 -> 5810 s, shuffle 25.70 -> 22.82 GB, spill 13.58 -> 0.31 GB, read 14.41 -> 15.63 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 1276 -> 1276 MB; with hot keys, at 1 GB of input CPU 1609 -> 1525 s, shuffle 4.11 -> 3.60 GB, spill 2.28 -> 0.00 GB, read 2.41 -> 2.64 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,6 @@ from roundcast.functions import game
 from roundcast.operators.ordered import consecutive_states, with_running_sums
 from roundcast.operators.quantiles import exact_quantiles
 from roundcast.operators.temporal import MOMENT
-from roundcast.sources.scratch import stage
 from roundcast.sources.tables import Telemetry
 
 
@@ -127,15 +126,16 @@ def movement(ticks: DataFrame) -> DataFrame:
     """
     is_moving = F.col("is_alive") & game.is_live() & game.has_position()
     spot = F.when(is_moving, F.struct("round_start_time", *game.AXES, "last_place_name"))
-    pairs = consecutive_states(ticks.withColumn("spot", spot), ["match_id", "steamid"], ["spot"])
     earlier, later = F.col("earlier.spot"), F.col("later.spot")
-    steps = pairs.where(earlier["round_start_time"] == later["round_start_time"]).select(
-        "steamid",
+    measures = F.struct(
         game.distance("earlier.spot.", "later.spot.").alias("distance"),
         game.seconds_between("earlier.tick", "later.tick").alias("seconds"),
         (earlier["last_place_name"] != later["last_place_name"]).alias("changes_place"),
     )
-    steps = stage(steps, "steps").withColumn("speed", F.col("distance") / F.col("seconds"))
+    step = F.when(earlier["round_start_time"] == later["round_start_time"], measures)
+    steps = consecutive_states(
+        ticks.withColumn("spot", spot), ["match_id", "steamid"], ["spot"], step
+    ).withColumn("speed", F.col("distance") / F.col("seconds"))
     totals = steps.groupBy("steamid").agg(
         F.count("*").alias("steps"),
         F.sum("distance").alias("distance"),

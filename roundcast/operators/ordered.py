@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roundcast.sources.scratch import checkpoint
+from roundcast.sources.scratch import checkpoint, stage
 
 BLOCK = "_block"
 # About two minutes of play: a round or two.
 TICKS_PER_BLOCK = 8192
+# States take far more room in a sort than in their files, so several tasks share each file split.
+SORTS_PER_SPLIT = 3
 
 
 def tick_block() -> Column:
@@ -110,21 +112,49 @@ def with_previous(
     return rows.join(carried, "_cell", "left").select(*names, previous)
 
 
-def consecutive_states(states: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _dealt_by_block(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `BLOCK`, and deal whole blocks to a number of tasks that grows with the input."""
+    least = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(least, SORTS_PER_SPLIT * states.rdd.getNumPartitions())
+    return states.withColumn(BLOCK, tick_block()).repartition(n_tasks, *keys, BLOCK)
+
+
+def consecutive_states(
+    states: DataFrame, keys: Sequence[str], columns: Sequence[str], step: Column | None = None
+) -> DataFrame:
     """Pair each state of a series with the next, as structs ``earlier`` and ``later``.
 
-    A series has one state per tick, which may be repeated. So the distinct states of a block
-    are bounded by its length, and they are packed together before the only large shuffle.
+    A series has one state per tick, which may be repeated. The pairs are stored, so they are cheap
+    to read again. With ``step``, a struct computed from ``earlier`` and ``later``, its fields take
+    the place of those two, and pairs for which it is null are left out.
+
+    States are sorted only once, after the shuffle. The first and last state of each block are
+    stored beside its pairs, to make the pairs across blocks.
     """
-    run = F.col("run")
-    runs = states.groupBy(*keys, tick_block().alias(BLOCK)).agg(
-        F.sort_array(F.collect_set(F.struct("tick", *columns))).alias("run")
+    fields = ["tick", *columns]
+    step = F.struct("earlier", "later") if step is None else step
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*fields)
+    neighbours = _dealt_by_block(states.select(*keys, *fields), keys).select(
+        "*",
+        F.struct(*(F.lag(name).over(in_block).alias(name) for name in fields)).alias("earlier"),
+        F.lag(F.lit(False), default=True).over(in_block).alias("is_first"),
+        F.lead(F.lit(False), default=True).over(in_block).alias("is_last"),
+    )
+    # Added after the window, so that the sort does not hold each state twice.
+    neighbours = neighbours.withColumn("later", F.struct(*fields))
+    is_pair = ~F.col("is_first") & (F.col("earlier") != F.col("later"))
+    edge = F.when(F.col("is_first") | F.col("is_last"), F.struct(BLOCK, "later"))
+    found = neighbours.select(*keys, F.when(is_pair, step).alias("step"), edge.alias("edge"))
+    inside_blocks = stage(found.dropna(how="all", subset=["step", "edge"]), "steps")
+
+    in_series = Window.partitionBy(*keys).orderBy(BLOCK, "later")
+    across_blocks = (
+        inside_blocks.where(F.col("edge").isNotNull())
+        .select(*keys, "edge.*")
+        .withColumn("earlier", F.lag("later").over(in_series))
+        .withColumn("same_block", F.lag(BLOCK).over(in_series).eqNullSafe(F.col(BLOCK)))
+        .where(F.col("earlier").isNotNull() & ~F.col("same_block"))
+        .select(*keys, step.alias("step"))
     )
-    n_pairs = F.size(run) - 1
-    pairs = F.arrays_zip(F.slice(run, 1, n_pairs), F.slice(run, 2, n_pairs))
-    inside_blocks = runs.select(*keys, F.inline(pairs).alias("earlier", "later"))
-
-    edges = runs.select(*keys, BLOCK, run[0].alias("later"), F.element_at(run, -1).alias("last"))
-    end_of_previous = F.lag("last").over(Window.partitionBy(*keys).orderBy(BLOCK))
-    across_blocks = edges.select(*keys, end_of_previous.alias("earlier"), "later")
-    return inside_blocks.unionByName(across_blocks.where(F.col("earlier").isNotNull()))
+    steps = inside_blocks.drop("edge").union(stage(across_blocks, "steps"))
+    return steps.where(F.col("step").isNotNull()).select(*keys, "step.*")

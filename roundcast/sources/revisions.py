stream_alive_counts: merge a keyed table's batches with one shuffle

Symptom: stream_alive_counts shuffled 225 MB for 74 MB of player states.
Evidence: every fourth batch merges the stored folders. That shuffled the rows by key (47 MB) and then dealt them out again at random (112 MB), which parts similar rows so that they compress badly.
Fix: a table with a key writes the merged rows where the shuffle by key left them. Tables without a key are still rebalanced, as that is their only shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 1116 s, shuffle 3.39 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.54 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2676 -> 2471 s, shuffle 8.82 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 1.57 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 976 -> 634 s, shuffle 3.39 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.54 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -91,7 +91,10 @@ class RevisionTable:
         run = [part for part in self._cover() if part.revision - part.span >= revision - span]
         if len(run) > 1:
             merged_span = revision - run[-1].revision + run[-1].span
-            self._write(self._read(run).hint("rebalance"), f"merged{merged_span}", revision)
+            rows = self._read(run)
+            # Resolving a key shuffles the rows, which already gathers them into few files.
+            gathered = rows if self.key else rows.hint("rebalance")
+            self._write(gathered, f"merged{merged_span}", revision)
 
     def _read(self, cover: Sequence[_Folder]) -> DataFrame:
         folders = [folder.path for folder in cover]

stream_alive_counts: shuffle new and stored ticks once to join them

Symptom: stream_alive_counts still shuffled 113 MB for 74 MB of player states, with each batch's ticks crossing twice.
Evidence: a checkpoint between the aggregate and the join lost the partitioning by tick, so a 13 MB batch was shuffled for another 11 MB. In batches of over 1,000 matches the stored rows were also shuffled by match, for a semi-join that the join by tick makes needless.
Fix: only the batch's match ids are checkpointed, from a second read of five columns. The aggregate feeds the join directly, and stored rows are filtered at the scan only. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 1116 s, shuffle 3.39 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.54 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2676 -> 2471 s, shuffle 8.82 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 1.57 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 976 -> 634 s, shuffle 3.39 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.54 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -41,17 +41,20 @@ def write_table(rows: DataFrame, path: str) -> None:
     files.replacing_writer(rows, path).parquet(path)
 
 
-def match_filter(matches: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def match_filter(matches: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps a table's rows of the given distinct ``match_id`` values.
 
     The ids, or for a large batch their range, reach the scan as a plain filter, so that files and
-    row groups of other matches are skipped rather than read and dropped.
+    row groups of other matches are skipped rather than read and dropped. Unless ``exact``, other
+    matches inside that range may stay, which spares a shuffle if a join will drop them anyway.
     """
     listed = [row.match_id for row in matches.take(MAX_LISTED_MATCHES + 1)]
     if len(listed) <= MAX_LISTED_MATCHES:
         is_listed = F.col("match_id").isin(listed)
         return lambda rows: rows.where(is_listed)
     in_range = F.col("match_id").between(*matches.agg(F.min("match_id"), F.max("match_id")).first())
+    if not exact:
+        return lambda rows: rows.where(in_range)
     return lambda rows: rows.where(in_range).join(matches, "match_id", "left_semi")
 
 

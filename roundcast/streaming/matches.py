@@ -60,8 +60,10 @@ def follow_alive_counts(ticks: DataFrame, path: str, interval: str | None = None
 
     def revise(batch: DataFrame) -> DataFrame:
         ids = (players.alias(name) for name, players in present.items())
-        arrived = checkpoint(batch.groupBy(*MOMENT).agg(*ids))
-        stored = match_filter(arrived.select("match_id").distinct())(table.read())
+        # Not checkpointed: that would lose the partitioning by tick, which the join can use as is.
+        arrived = batch.groupBy(*MOMENT).agg(*ids)
+        matches = checkpoint(batch.select("match_id").distinct())
+        stored = match_filter(matches, exact=False)(table.read())
         earlier = stored.select(*MOMENT, F.struct(*present).alias("earlier"))
         merged = {
             name: F.coalesce(F.array_union(name, f"earlier.{name}"), name) for name in present
@@ -69,7 +71,9 @@ def follow_alive_counts(ticks: DataFrame, path: str, interval: str | None = None
         joined = arrived.join(earlier, MOMENT, "left")
         return joined.withColumns(merged).withColumns(counts).select(*columns)
 
-    return keep_current(ticks.where(game.is_live()), table, interval, revise)
+    # A batch is read twice, and Spark cannot prune its columns once it has been handed over.
+    states = ticks.where(game.is_live()).select(*MOMENT, "steamid", "is_alive", "team_num")
+    return keep_current(states, table, interval, revise)
 
 
 def follow_rounds(

@@ -1,10 +1,15 @@
 """How often rows are shuffled on their way into a stored table."""
 
+import re
+
 import pytest
 
 from roundcast.sources import files
 from roundcast.sources.revisions import MERGE_FAN_IN, RevisionTable
+from roundcast.streaming.feeds import read_feed
+from roundcast.streaming.matches import follow_alive_counts
 from tests.compare import assert_same_rows
+from tests.made_up import add_file
 
 
 @pytest.fixture
@@ -34,3 +39,44 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, written_plans, key):
     latest = [(None, 2), (1, 3), (1, 3), (2, None), (2, None)]
     assert_same_rows(table.read(), latest if key else [row for rows in batches for row in rows])
     assert written_plans[-1].count("Exchange") == 1
+
+
+def state(match_id, tick, steamid, **changes):
+    """A made-up living player of T, outside warm-up."""
+    fixed = {"is_warmup_period": False, "is_alive": True, "team_num": 2}
+    return {"match_id": match_id, "tick": tick, "steamid": steamid} | fixed | changes
+
+
+def counts_after(spark, folder, *states):
+    """Resume the stream of alive counts with one more batch of states."""
+    feed = read_feed(spark, add_file(folder, "player_ticks", list(states)), "player_ticks")
+    return follow_alive_counts(feed, f"{folder}/counts")
+
+
+def test_new_and_stored_ticks_are_each_shuffled_once(spark, tmp_path, as_if_large, written_plans):
+    counts_after(spark, tmp_path, state(1, 0, 1), state(2, 0, 1)).result()
+    counts_after(spark, tmp_path, state(2, 0, 2), state(3, 0, 1)).result()
+    live = counts_after(spark, tmp_path, state(1, 0, 2), state(3, 64, 1))
+    wanted = [(1, 0, 2, 2, 0), (2, 0, 2, 2, 0), (3, 0, 1, 1, 0), (3, 64, 1, 1, 0)]
+    assert_same_rows(live.result(), wanted)
+
+    (changes,) = tmp_path.glob("counts/changes-0000000002-*")
+    assert_same_rows(spark.read.parquet(str(changes)).select("match_id", "tick"), [(1, 0), (3, 64)])
+    assert len(re.findall(r"Exchange hashpartitioning\(match_id#\w+, tick", written_plans[-1])) == 2
+    assert written_plans[-1].count("Exchange") == 2
+
+
+def test_alive_counts_over_odd_batches(spark, tmp_path, as_if_large):
+    first = [
+        state(1, 0, 1),
+        state(1, 0, 2, is_alive=None),
+        state(1, 0, 3, team_num=None),
+        state(1, 0, None),
+        state(2, None, 1),
+        state(None, 0, 1),
+    ]
+    no_live_rows = [state(1, 0, 4, is_warmup_period=None), state(1, 64, 4, is_warmup_period=True)]
+    late = [state(1, 0, 1), state(1, 0, 5, team_num=3), state(2, None, 1), state(None, 0, 1)]
+    for batch in (first * 2, no_live_rows, [], late):
+        counts = counts_after(spark, tmp_path, *batch).result()
+    assert_same_rows(counts, [(1, 0, 4, 1, 1), (2, None, 1, 1, 0), (None, 0, 1, 1, 0)])
